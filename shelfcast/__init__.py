@@ -1,3 +1,10 @@
 """Hierarchical retail sales analytics and forecasting on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the helpers that they call, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,7 +2,6 @@
 
 import atexit
 import shutil
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -10,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast.schema import InputError
 
-# Tables of keys and numbers with up to this many rows fit into a few tens of megabytes.
-BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 32 << 20
+# What that allows for tables of a few keys and numbers.
+BROADCAST_ROWS = BROADCAST_BYTES // 128
 # The limit for lists that do not grow with the number of series, such as calendar days.
 COLLECT_ROWS = 100_000
 CONCURRENT_JOBS = 4
@@ -111,8 +111,3 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

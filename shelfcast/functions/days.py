@@ -1,5 +1,6 @@
 """Day labels such as `d_17`, which name the columns of wide tables and key the calendar."""
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 
@@ -24,6 +25,11 @@ def day_number(label: Column) -> Column:
     return F.when(label.rlike(rf"\A{DAY_LABEL}\z"), F.substring(label, 3, 9).try_cast("int"))
 
 
+def constant(values: Sequence, kind: str) -> Column:
+    """A constant array of that type, built in one call to Spark instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), kind)
+
+
 def int_array(values: Sequence[int]) -> Column:
-    """A constant array, built in one call to Spark instead of one per element."""
-    return F.from_json(F.lit(str(list(values))), "array<int>")
+    """A constant array of integers."""
+    return constant(values, "array<int>")

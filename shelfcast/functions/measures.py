@@ -16,18 +16,6 @@ def mean_squared_difference(left: Column, right: Column) -> Column:
     return F.try_divide(squares, F.size(left))
 
 
-def first_nonzero_position(values: Column) -> Column:
-    """The position, from 1, of the first element other than 0, or null."""
-    position = F.array_position(F.transform(values, lambda x: x != 0), True)
-    return F.nullif(position, F.lit(0)).cast("int")
-
-
-def mean_squared_step(values: Column, start: Column) -> Column:
-    """The mean squared change between neighbours from position `start` on, null without any."""
-    steps = F.greatest(F.size(values) - start, F.lit(0))
-    return mean_squared_difference(F.slice(values, start + 1, steps), F.slice(values, start, steps))
-
-
 def scaled_error(mse: Column, scale: Column) -> Column:
     """The root of `mse / scale`: infinite for an error on a flat history, null for 0 / 0."""
     return F.when((scale == 0) & (mse > 0), float("inf")).otherwise(

@@ -6,7 +6,6 @@ combination of the calendar factors. A pass over those sets every series' level
 number per cell, from which the calendar factors follow.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import prod
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, collect_bounded, small_frame
+from shelfcast.functions.days import constant
 
 CALENDAR_FACTORS = ("weekday", "month", "year")
 # The calendar factors are balanced against each other this often between two passes.
@@ -96,7 +96,7 @@ def expected_sales(
 
 def _level(cell_factors: np.ndarray) -> Column:
     """The level at which a series' expected total equals its actual one."""
-    lookup = F.from_json(F.lit(json.dumps(cell_factors.tolist())), "array<double>")
+    lookup = constant(cell_factors.tolist(), "array<double>")
     at_level_one = F.aggregate("cells", F.lit(0.0), lambda s, c: s + c["days"] * lookup[c["cell"]])
     return F.when(F.col("units") > 0, F.col("units") / at_level_one).otherwise(0.0)
 

@@ -4,11 +4,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from shelfcast.cluster import ship_with_tasks
 from shelfcast.schema import HORIZON
 
-ship_with_tasks(__name__)
-
 BASE_DEMAND = 0.05
 SALES_WEIGHTS = {"sold_shift_1": 0.2, "sold_shift_7": 0.2, "rmean_s1_w28": 0.35, "rmean_s7_w28": 0.2}
 PRICE_SENSITIVITY = 0.05

@@ -1,24 +1,27 @@
 """Checks that show what the raw tables and handed-in forecasts lack."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small
-from shelfcast.functions.days import day_label
+from shelfcast.functions.days import day_label, int_array
 from shelfcast.operators.forecasts import Forecasts
+from shelfcast.operators.panel import PricedSales
 from shelfcast.operators.reshape import require_days
 from shelfcast.schema import PRICE_KEY, SERIES_KEY
 
 
-def count_defects(cells: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per check with its count `n`. `cells` is `PackedSales.series_days`.
+def count_defects(priced_sales: PricedSales, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per check with its count `n`.
 
-    Sales and prices are each reduced to a row per store and item before they meet.
+    Sales and prices are each reduced to a row of counts per store and item before they meet.
     """
-    sales = cells.groupBy("id", *SERIES_KEY).agg(
-        F.expr("count_if(sold is null) as null_cells"),
-        F.expr("count_if(sold > 0) as selling_days"),
-        F.expr("count_if(sold > 0 and not priced) as lost_days"),
+    sales = priced_sales.with_priced_slots().selectExpr(
+        "id",
+        *SERIES_KEY,
+        "size(filter(cells, x -> x is null)) as null_cells",
+        "size(filter(cells, x -> x > 0)) as selling_days",
+        "size(filter(slots, slot -> cells[slot] > 0)) as selling_panel_days",
     )
     weeks = calendar.selectExpr("wm_yr_wk", "true as known_week").distinct()
     priced = (
@@ -37,7 +40,7 @@ def count_defects(cells: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
         "null_sales_cells": "sum(null_cells)",
         "series_never_sold": "count_if(selling_days = 0)",
         "series_without_price": "count_if(price_rows is null)",
-        "sales_outside_panel": "sum(lost_days)",
+        "sales_outside_panel": "sum(selling_days - selling_panel_days)",
         "repeated_price_rows": "sum(copies)",
         "null_prices": "sum(null_prices)",
         "prices_of_unknown_series": "sum(price_rows) filter (where id is null)",
@@ -49,14 +52,20 @@ def count_defects(cells: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
     return counts.unpivot([], list(checks), "check_name", "n")
 
 
-def find_gaps(cells: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """Each run of consecutive days that is not `priced`, with its kind and the units it loses."""
-    run = F.col("d") - F.row_number().over(Window.partitionBy("id").orderBy("d"))
-    leading, trailing = F.min("d") == first_day, F.max("d") == last_day
+def find_gaps(priced_sales: PricedSales) -> DataFrame:
+    """Each run of consecutive days outside the panel, with its kind and the units it loses.
+
+    Within such a run, a day's number minus its rank among the series' lost days is constant.
+    """
+    days = priced_sales.days
+    lost = F.array_except(int_array(range(len(days))), "slots")
+    leading, trailing = F.min("d") == days[0], F.max("d") == days[-1]
     kind = F.when(leading & trailing, "whole").when(leading, "leading").when(trailing, "trailing")
     return (
-        cells.where("not priced")
-        .select("id", "d", "sold", run.alias("run"))
+        priced_sales.with_priced_slots()
+        .select("id", "cells", F.posexplode(lost).alias("rank", "slot"))
+        .withColumn("d", int_array(days)[F.col("slot")])
+        .selectExpr("id", "d", "cells[slot] as sold", "d - rank as run")
         .groupBy("id", "run")
         .agg(
             F.min("d").alias("first_day"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.hierarchy import level_columns, with_groups
-from shelfcast.operators.windows import Lag, Rolling, with_features
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.windows import Lag, Rolling
 from shelfcast.schema import BENEFIT_FLAGS, GROUP_KEY, Level
 
 WEEK = 7
@@ -15,13 +16,15 @@ BASELINE_WEEKS = 4
 SKETCH_BITS = 14
 
 
-def price_changes(panel: DataFrame, rows: int = WEEK) -> DataFrame:
+def price_changes(histories: Histories, rows: int = WEEK) -> DataFrame:
     """Each price change with the mean sales of the `rows` rows before it and from it on."""
-    before = {"old_price": Lag("sell_price", 1), "mean_before": Rolling("sold", rows, 1)}
-    trailing = with_features(
-        panel.select("id", "d", "sold", "sell_price"), before | {"recent": Rolling("sold", rows, 0)}
+    changes = histories.rows(
+        {
+            "old_price": Lag("sell_price", 1),
+            "mean_before": Rolling("sold", rows, 1),
+            "mean_after": Rolling("sold", rows, 1 - rows),
+        }
     )
-    changes = with_features(trailing, {"mean_after": Lag("recent", 1 - rows)})
     sales_change = F.try_divide("mean_after", "mean_before") - 1
     price_change = F.try_divide("sell_price", "old_price") - 1
     return changes.where("sell_price != old_price").select(
@@ -35,18 +38,20 @@ def price_changes(panel: DataFrame, rows: int = WEEK) -> DataFrame:
     )
 
 
-def event_uplift(panel: DataFrame) -> DataFrame:
+def event_uplift(histories: Histories, calendar: DataFrame) -> DataFrame:
     """Per event and category: units against the same weekday of the four weeks before."""
-    series = Window.partitionBy("id").orderBy("d")
+    names = F.array_distinct(F.array("event_name_1", "event_name_2"))
+    events = calendar.select("d", F.explode(names).alias("event_name")).dropna()
+    # The baseline needs exact days, not row offsets, so each event row searches its own series.
+    whole = histories.with_series(histories.series.withColumn("own", F.struct("d", "sold")))
     earlier = [
-        F.sum("sold").over(series.rangeBetween(-WEEK * week, -WEEK * week))
+        F.expr(f"double(get(own.sold, int(array_position(own.d, d - {WEEK * week})) - 1))")
         for week in range(1, BASELINE_WEEKS + 1)
     ]
-    names = F.array_distinct(F.array("event_name_1", "event_name_2"))
     return (
-        panel.withColumn("baseline", sum(earlier) / BASELINE_WEEKS)
-        .where("sold + baseline is not null and coalesce(event_name_1, event_name_2) is not null")
-        .withColumn("event_name", F.explode(F.array_compact(names)))
+        whole.dated_rows(events)
+        .withColumn("baseline", sum(earlier) / BASELINE_WEEKS)
+        .where("sold + baseline is not null")
         .groupBy("event_name", "cat_id")
         .agg(
             F.count("*").alias("n_rows"),

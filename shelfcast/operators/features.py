@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import broadcast_if_small
 from shelfcast.functions.calendar import NO_EVENT, date_parts, has_event
-from shelfcast.operators.selection import day_range, drawn
-from shelfcast.operators.windows import Difference, Feature, Lag, Rolling, with_features
+from shelfcast.operators.histories import Histories, first_sale, first_sale_position
+from shelfcast.operators.selection import complete, day_range, drawn
+from shelfcast.operators.windows import Difference, Feature, Lag, Rolling
 from shelfcast.schema import CUTOFF, EVENT_COLUMNS, FLAG_COLUMNS, HIERARCHY_COLUMNS, HORIZON
 
 # The (rows, shift) frames of the global model. No shift is below the horizon, so every forecast
@@ -75,30 +75,29 @@ def horizon_target_set(column: str, horizon: int = HORIZON) -> dict[str, Feature
     return {f"target_{step}": Lag(column, -step) for step in range(horizon)}
 
 
-def mask_holdout(panel: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
+def mask_holdout(histories: Histories, cutoff: int = CUTOFF) -> Histories:
     """Hide `sold` from the cutoff on and keep it as `target_sold`. Both can then hold forecasts."""
-    sold = F.col("sold").cast("double")
-    return panel.withColumns({"target_sold": sold, "sold": F.when(F.col("d") < cutoff, sold)})
+    hidden = F.expr(f"zip_with(d, sold, (day, units) -> double(if(day < {cutoff}, units, null)))")
+    columns = {"target_sold": F.col("sold").cast("array<double>"), "sold": hidden}
+    return histories.with_series(histories.series.withColumns(columns))
 
 
-def trim_pre_launch(rows: DataFrame) -> DataFrame:
+def trim_pre_launch(histories: Histories) -> Histories:
     """Add `first_sale` and drop the days before it. A series that never sold stays whole."""
-    series = Window.partitionBy("id").orderBy("d")
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_sale = F.min(F.when(F.col("sold") > 0, F.col("d"))).over(whole_series)
-    return rows.withColumn("first_sale", first_sale).where("d >= coalesce(first_sale, d)")
+    launched = histories.with_series(histories.series.withColumn("first_sale", first_sale()))
+    return launched.skip(F.greatest(first_sale_position(), F.lit(0)))
 
 
-def training_view(panel: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
+def training_view(histories: Histories, cutoff: int = CUTOFF) -> Histories:
     """The panel as a model may see it. Masking comes first, so no launch leaks from the holdout."""
-    return trim_pre_launch(mask_holdout(panel, cutoff))
+    return trim_pre_launch(mask_holdout(histories, cutoff))
 
 
 def day_features(calendar: DataFrame) -> DataFrame:
-    """Per calendar day: its date fields, filled events, and whether it or the next day has one."""
+    """Per calendar day: date fields, flags, filled events, and whether it or the next has one."""
     parts = [part.alias(name) for name, part in date_parts(F.col("date")).items()]
     days = (
-        calendar.select("d", *parts, *EVENT_COLUMNS)
+        calendar.select("d", *parts, *EVENT_COLUMNS, *FLAG_COLUMNS)
         .fillna(NO_EVENT, list(EVENT_COLUMNS))
         .withColumn("has_event", has_event(F.col("event_type_1"), F.col("event_type_2")))
     )
@@ -106,20 +105,13 @@ def day_features(calendar: DataFrame) -> DataFrame:
     return days.join(eves, "d", "left").fillna(0, ["event_tomorrow"])
 
 
-def with_day_features(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach `day_features`, which are computed once per day instead of once per row."""
-    days = day_features(calendar)
-    replaced = [name for name in days.columns if name != "d"]
-    return rows.drop(*replaced).join(broadcast_if_small(days, calendar.count()), "d")
-
-
-def global_feature_rows(panel: DataFrame) -> DataFrame:
+def global_feature_rows(histories: Histories) -> DataFrame:
     """Every row's sales and price, with the global model's means of them."""
-    return with_features(panel.select("id", "d", "sold", "sell_price"), GLOBAL_FEATURES)
+    return histories.rows(GLOBAL_FEATURES).selectExpr("id", "d", "sold", *GLOBAL_NUMBERS)
 
 
 def direct_training_rows(
-    panel: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON
+    histories: Histories, calendar: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON
 ) -> DataFrame:
     """Origins with complete inputs, each with a target per horizon and a `subset`.
 
@@ -128,8 +120,9 @@ def direct_training_rows(
     'train'.
     """
     targets = horizon_target_set("sold", horizon)
-    rows = with_features(training_view(panel, cutoff), DIRECT_FEATURES | targets)
-    all_targets = " and ".join(f"{name} is not null" for name in targets)
+    all_targets = {"all_targets": Rolling("sold", horizon, 1 - horizon, "count")}
+    view = training_view(histories, cutoff)
+    rows = view.dated_rows(calendar, DIRECT_FEATURES | targets | all_targets)
     subset = (
         F.when(F.col("d") == cutoff, "forecast")
         .when(F.col("d") > cutoff - 2 * horizon, "valid")
@@ -137,35 +130,35 @@ def direct_training_rows(
     )
     return (
         day_range(rows, cutoff - DIRECT_HISTORY_DAYS, cutoff)
-        .dropna(subset=list(DIRECT_NUMBERS))
-        .where(f"d = {cutoff} or {all_targets}")
+        .where(complete(DIRECT_NUMBERS) & ((F.col("d") == cutoff) | complete(all_targets)))
         .select("id", "d", *DIRECT_CATEGORIES, *DIRECT_NUMBERS, *targets, subset.alias("subset"))
     )
 
 
-def recursive_feature_rows(panel: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
-    """The recursive model's training days with its features. Earlier days are not looked at."""
-    recent = day_range(training_view(panel, cutoff), cutoff - RECURSIVE_HISTORY_DAYS, cutoff - 1)
-    return with_features(recent, RECURSIVE_FEATURES)
+def recursive_view(histories: Histories, cutoff: int = CUTOFF) -> Histories:
+    """The recent days that the recursive model learns from. Earlier days are not looked at."""
+    return training_view(histories, cutoff).since(cutoff - RECURSIVE_HISTORY_DAYS)
 
 
 def recursive_training_rows(
-    panel: DataFrame,
+    histories: Histories,
     calendar: DataFrame,
     cutoff: int = CUTOFF,
     valid_share: float = 0.1,
     seed: int = 42,
 ) -> DataFrame:
-    """The complete rows of `recursive_feature_rows`, drawn into the `subset` 'train' or 'valid'."""
+    """The recursive model's complete rows, each drawn into the `subset` 'train' or 'valid'."""
     needed = [*RECURSIVE_FEATURES, "target_sold"]
-    rows = with_day_features(recursive_feature_rows(panel, cutoff).dropna(subset=needed), calendar)
+    rows = recursive_view(histories, cutoff).dated_rows(day_features(calendar), RECURSIVE_FEATURES)
     subset = F.when(drawn(valid_share, seed), "valid").otherwise("train")
-    return rows.select("id", "d", *RECURSIVE_CATEGORIES, *needed, subset.alias("subset"))
+    usable = rows.where((F.col("d") < cutoff) & complete(needed))
+    return usable.select("id", "d", *RECURSIVE_CATEGORIES, *needed, subset.alias("subset"))
 
 
-def next_sales_features(history: DataFrame) -> DataFrame:
+def next_sales_features(histories: Histories) -> DataFrame:
     """Per series: its `last_day`, and the recursive sales features of the row that comes next."""
-    upcoming = history.groupBy("id").agg((F.max("d") + 1).alias("d"), F.max("d").alias("last_day"))
-    rows = history.select("id", "d", "sold").unionByName(upcoming, allowMissingColumns=True)
-    described = with_features(rows, RECURSIVE_SALES_FEATURES).where("last_day is not null")
-    return described.select("id", "last_day", *RECURSIVE_SALES_FEATURES)
+    extended = histories.series.selectExpr(
+        "id", "array_max(d) as last_day", "d || array(null) as d", "sold || array(null) as sold"
+    )
+    rows = histories.with_series(extended).rows(RECURSIVE_SALES_FEATURES)
+    return rows.where("d is null").select("id", "last_day", *RECURSIVE_SALES_FEATURES)

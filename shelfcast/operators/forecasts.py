@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import distinct_values
 from shelfcast.functions.days import day_label
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, pivot_days, require_days
-from shelfcast.operators.windows import Lag, with_features
+from shelfcast.operators.windows import Lag
 from shelfcast.schema import HORIZON, ID_COLUMNS, ROW_KEY
 
 # Forecasters are people or models. Far more names than this mean that the column is wrong.
@@ -59,10 +60,9 @@ class Forecasts:
         return Forecasts(wide, [*self.forecasters, *other.forecasters])
 
 
-def seasonal_naive(panel: DataFrame, days: Sequence[int], lag: int = HORIZON) -> Forecasts:
+def seasonal_naive(histories: Histories, days: Sequence[int], lag: int = HORIZON) -> Forecasts:
     """The benchmark forecast: every row repeats the sales of `lag` rows earlier."""
-    rows = with_features(panel.select(*ID_COLUMNS, "d", "sold"), {"forecast": Lag("sold", lag)})
-    return Forecasts.from_rows(rows, days, "benchmark")
+    return Forecasts.from_rows(histories.rows({"forecast": Lag("sold", lag)}), days, "benchmark")
 
 
 def splice_forecasts(history: DataFrame, forecasts: Forecasts, cutoff: int) -> DataFrame:

@@ -1,21 +1,30 @@
 """Sums from series up to every group of the hierarchy.
 
-Copying each daily row to twelve levels would multiply the panel by twelve. The days are packed
-into blocks of columns first, so that a block of a series travels as one row. Each task sums its
-blocks before the shuffle, and a group as large as the grand total arrives as a few rows per task.
+Copying each daily row to twelve levels would multiply the panel by twelve. Whole histories are
+added as vectors instead. Each task sums its own series before the shuffle, so even the grand total
+arrives as one vector per task, and with many tasks those are merged in further salted steps.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import OrderedDict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched, groupby
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from shelfcast.cluster import small_frame
-from shelfcast.operators.reshape import fail_on_repeated_day
+from shelfcast.functions import arrays
+from shelfcast.operators.histories import Histories
 from shelfcast.schema import GROUP_KEY, LEVELS, Level
 
-# Days per block, shared among the measures. Much wider rows fall out of Spark's generated code.
-BLOCK_CELLS = 32
+# A task keeps running sums for as many groups as fit into this, and sends on the longest unused.
+OPEN_SUMS_BYTES = 64 << 20
+# The most partial sums of one group that any task has to add.
+FAN_IN = 256
+PARTIAL_SCHEMA = "level_id int, group_key string, vector binary"
 
 
 def level_columns(levels: Sequence[Level]) -> list[str]:
@@ -40,89 +49,117 @@ def with_groups(rows: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
 def roll_up(
     rows: DataFrame, values: Sequence[str], levels: Sequence[Level] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum `values` per group of every level, and per value of `by`. Nulls add 0."""
+    """Sum a few columns per group of every level, and per value of `by`. Nulls add 0."""
     sums = [F.expr(f"coalesce(sum({value}), 0) as {value}") for value in values]
     return with_groups(rows, levels).groupBy(*by, *GROUP_KEY).agg(*sums)
 
 
-def daily_totals(
-    panel: DataFrame,
-    measures: Sequence[str],
-    levels: Sequence[Level] = LEVELS,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Per group and day with any row: `n_series` and the sum of each measure. Nulls add 0.
-
-    With `partitions`, the result is partitioned by group, ready for windows over its days.
-    """
-    inputs = {"n_series": "1", **{measure: measure for measure in measures}}
-    width = max(BLOCK_CELLS // len(measures), 1)
-    slotted = panel.selectExpr("*", f"int(d div {width}) as block", f"d % {width} as slot")
-    blocks = _group_blocks(slotted, inputs, width, levels)
-    if partitions:
-        blocks = blocks.repartition(partitions, *GROUP_KEY)
-    days = blocks.selectExpr(*GROUP_KEY, "block", *measures, "posexplode(n_series) as (slot, n)")
-    return days.where("n > 0").selectExpr(
-        *GROUP_KEY,
-        f"block * {width} + slot as d",
-        "n as n_series",
-        *[f"{measure}[slot] as {measure}" for measure in measures],
-    )
-
-
-def group_series(
-    panel: DataFrame,
-    value: str,
-    days: Sequence[int],
+def roll_up_vectors(
+    histories: Histories,
+    columns: Sequence[str],
+    to_vectors: Callable[[pa.RecordBatch], np.ndarray],
+    from_sums: Callable[[np.ndarray], Mapping[str, pa.Array]],
+    schema: str,
     levels: Sequence[Level] = LEVELS,
-    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per group, whose array `series` has its sum of `value` for each of `days`.
+    """One row per group of every level, made from the sum of its series' vectors.
 
-    Days without rows are 0. `totals` names further row values to sum over all days in the same
-    pass. A series that has a day twice fails the job.
+    `to_vectors` turns a batch of the series' `columns` into a vector each. `from_sums` turns a
+    matrix with a row per group into the further output columns, which `schema` declares.
     """
-    totals = totals or {}
-    slots = small_frame(
-        panel.sparkSession,
-        [(day, *divmod(position, BLOCK_CELLS)) for position, day in enumerate(days)],
-        "d int, block int, slot int",
-    )
-    slotted = panel.join(F.broadcast(slots), "d")
-    blocks = _group_blocks(slotted, {"cells": value}, BLOCK_CELLS, levels, totals)
-    groups = blocks.groupBy(*GROUP_KEY).agg(
-        F.expr("map_from_entries(collect_list(struct(block, cells))) as blocks"),
-        *[F.sum(name).alias(name) for name in totals],
+    keys = f"array({', '.join(map(group_key, levels))}) as group_keys"
+    sums = histories.series.selectExpr(keys, *dict.fromkeys(columns)).mapInArrow(
+        partial(_sum_in_task, to_vectors=to_vectors), PARTIAL_SCHEMA
     )
-    filled = F.transform(
-        F.sequence(F.lit(0), F.lit(len(days) // BLOCK_CELLS)),
-        lambda block: F.coalesce(F.col("blocks")[block], F.array_repeat(F.lit(0), BLOCK_CELLS)),
-    )
-    series = F.slice(F.flatten(filled), 1, len(days))
-    return groups.select(*GROUP_KEY, series.alias("series"), *totals)
+    senders = histories.partitions
+    while senders > FAN_IN:
+        senders = -(-senders // FAN_IN)
+        salted = sums.withColumn("salt", F.spark_partition_id() % senders)
+        sums = _merge(salted, [*GROUP_KEY, "salt"], histories.partitions, _as_bytes, PARTIAL_SCHEMA)
+    schema = f"level_id int, group_key string, {schema}"
+    return _merge(sums, GROUP_KEY, histories.partitions, from_sums, schema)
 
 
-def _group_blocks(
-    slotted: DataFrame,
-    inputs: Mapping[str, str],
-    width: int,
+def daily_sums(
+    histories: Histories,
+    measures: Sequence[str],
     levels: Sequence[Level],
-    totals: Mapping[str, Column] | None = None,
+    from_sums: Callable[[np.ndarray], Mapping[str, pa.Array]],
+    schema: str,
 ) -> DataFrame:
-    """Per group and block: an array of `width` sums for each input, and the sums of `totals`."""
-    totals = totals or {}
-    cells = {name: [f"{name}_{slot}" for slot in range(width)] for name in inputs}
-    series_blocks = slotted.groupBy(*level_columns([("id",), *levels]), "block").agg(
-        F.expr("count(*) = bit_count(bit_or(shiftleft(1L, slot))) as once"),
-        *[
-            F.expr(f"sum(if(slot = {slot}, {inputs[name]}, null)) as {cell}")
-            for name in inputs
-            for slot, cell in enumerate(cells[name])
-        ],
-        *[F.sum(column).alias(name) for name, column in totals.items()],
-    )
-    checked = series_blocks.where(fail_on_repeated_day(F.col("once"), ["id"]))
-    every_cell = [cell for name in inputs for cell in cells[name]]
-    sums = roll_up(checked, [*every_cell, *totals], levels, by=["block"])
-    arrays = [f"array({', '.join(cells[name])}) as {name}" for name in inputs]
-    return sums.selectExpr(*GROUP_KEY, "block", *arrays, *totals)
+    """`roll_up_vectors` for sums by measure, group and day. A row count precedes the measures."""
+    axis = np.array(histories.days, np.int32)
+
+    def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
+        return arrays.on_axis(batch["d"], axis, [1, *[arrays.flat(batch[m]) for m in measures]])
+
+    def by_measure(sums: np.ndarray) -> Mapping[str, pa.Array]:
+        return from_sums(sums.reshape(len(sums), 1 + len(measures), len(axis)).swapaxes(0, 1))
+
+    return roll_up_vectors(histories, ["d", *measures], to_vectors, by_measure, schema, levels)
+
+
+def group_histories(
+    histories: Histories, measures: Sequence[str], levels: Sequence[Level] = LEVELS
+) -> Histories:
+    """Per group, the days on which it has rows, with `n_series` and the sum of each measure."""
+    axis = np.array(histories.days, np.int32)
+    types = {"n_series": "bigint"}
+    for name in measures:
+        whole = isinstance(histories.series.schema[name].dataType.elementType, IntegralType)
+        types[name] = "bigint" if whole else "double"
+
+    def packed(sums: np.ndarray) -> dict[str, pa.Array]:
+        present = sums[0] > 0
+        columns = {"d": np.broadcast_to(axis, present.shape)[present]}
+        for (name, kind), values in zip(types.items(), sums, strict=True):
+            columns[name] = values[present].astype(np.int64 if kind == "bigint" else np.float64)
+        return {name: arrays.nested(flat, present.sum(axis=1)) for name, flat in columns.items()}
+
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"d": "int", **types}.items())
+    return histories.with_series(daily_sums(histories, measures, levels, packed, schema))
+
+
+def _sum_in_task(batches: Iterable[pa.RecordBatch], to_vectors) -> Iterator[pa.RecordBatch]:
+    def partial_sums() -> Iterator[tuple]:
+        running = OrderedDict()
+        for chunk in arrays.chunks(batches):
+            for keys, vector in zip(chunk["group_keys"].to_pylist(), to_vectors(chunk), strict=True):
+                for group in enumerate(keys, 1):
+                    if group in running:
+                        running[group] += vector
+                        running.move_to_end(group)
+                    else:
+                        running[group] = vector.copy()
+                while len(running) * vector.nbytes > OPEN_SUMS_BYTES:
+                    yield running.popitem(last=False)
+        yield from running.items()
+
+    return _as_batches(partial_sums(), _as_bytes)
+
+
+def _merge(sums: DataFrame, by: Sequence[str], partitions: int, from_sums, schema: str) -> DataFrame:
+    """Add up each group's vectors as they stream past, so that none is held longer than needed."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in arrays.chunks(batches) for row in chunk.to_pylist())
+        totals = (
+            (group, sum(np.frombuffer(row["vector"]) for row in parts))
+            for group, parts in groupby(rows, lambda row: (row["level_id"], row["group_key"]))
+        )
+        return _as_batches(totals, from_sums)
+
+    grouped = sums.repartition(partitions, *by).sortWithinPartitions(*GROUP_KEY)
+    return grouped.mapInArrow(add_up, schema)
+
+
+def _as_batches(sums: Iterable[tuple], from_sums) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(sums, arrays.CHUNK_ROWS):
+        groups, vectors = zip(*chunk)
+        level_ids, keys = zip(*groups)
+        columns = from_sums(np.stack(vectors))
+        yield pa.record_batch({"level_id": np.int32(level_ids), "group_key": keys, **columns})
+
+
+def _as_bytes(sums: np.ndarray) -> dict[str, list[bytes]]:
+    return {"vector": [vector.tobytes() for vector in sums]}

@@ -1,15 +1,20 @@
 """Rolling statistics of each hierarchy group's daily sums, and their way back onto panel rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import broadcast_if_small, stage
-from shelfcast.operators.hierarchy import daily_totals, group_key
-from shelfcast.operators.windows import Rolling, with_features
-from shelfcast.schema import GROUP_KEY, HORIZON, LEVELS, SERIES_KEY, Level
+from shelfcast.cluster import BROADCAST_BYTES, checkpoint, small_frame
+from shelfcast.functions import arrays
+from shelfcast.operators.hierarchy import daily_sums, group_histories, group_key
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.windows import Feature, Rolling
+from shelfcast.schema import GROUP_KEY, HORIZON, LEVELS, Level
 
 
 @dataclass(frozen=True)
@@ -38,22 +43,57 @@ class LevelWindows:
         return [name for level in self.levels for name in self.features(level)]
 
 
-def level_statistics(panel: DataFrame, windows: LevelWindows, partitions: int) -> DataFrame:
-    """The features of every group and day. The grand total, too, has only one row per day."""
-    totals = daily_totals(panel, windows.inputs, windows.levels, partitions)
+def level_statistics(histories: Histories, windows: LevelWindows) -> DataFrame:
+    """The features of every group on every day on which it has rows."""
     features = windows.features()
-    return with_features(totals, features, GROUP_KEY).select(*GROUP_KEY, "d", *features)
-
-
-def with_level_statistics(panel: DataFrame, windows: LevelWindows, partitions: int) -> DataFrame:
-    """Give every panel row the features of its group on each level."""
-    statistics = stage(level_statistics(panel, windows, partitions))
-    sizes = dict(statistics.groupBy("level_id").count().collect())
-    rows = panel
-    for level_id, level in sorted(enumerate(windows.levels, 1), key=lambda x: -sizes.get(x[0], 0)):
-        side = statistics.where(F.col("level_id") == level_id).drop("level_id")
-        side = side.toDF("group_key", "d", *windows.features(level))
-        rows = rows.withColumn("group_key", F.expr(group_key(level))).join(
-            broadcast_if_small(side, sizes.get(level_id, 0)), ["group_key", "d"], "left"
+    groups = group_histories(histories, windows.inputs, windows.levels)
+    return groups.rows(features).selectExpr(*GROUP_KEY, "d", *features)
+
+
+def rows_with_level_statistics(
+    histories: Histories, windows: LevelWindows, features: Mapping[str, Feature] | None = None
+) -> DataFrame:
+    """`histories.rows(features)`, each with the statistics of its group on every level.
+
+    A series is joined to each of its groups once, and its days then look their values up. The
+    levels with the fewest groups, where the largest groups are, are broadcast as far as they fit.
+    """
+    groups = checkpoint(_statistics_on_axis(histories, windows))
+    counts = sorted(groups.groupBy("level_id").count().collect(), key=lambda row: row["count"])
+    group_bytes = 8 * len(histories.days) * len(windows.features())
+    sizes = accumulate(row["count"] * group_bytes for row in counts)
+    small = [row.level_id for row, size in zip(counts, sizes) if size <= BROADCAST_BYTES]
+
+    series, lookups = histories.series, []
+    for level_id, level in sorted(enumerate(windows.levels, 1), key=lambda x: x[0] in small):
+        side = groups.where(F.col("level_id").isin(small) == (level_id in small)).selectExpr(
+            "concat(level_id, '/', group_key) as _group", f"statistics as _level_{level_id}"
         )
-    return rows.select(*panel.columns, *windows.columns())
+        side = F.broadcast(side) if level_id in small else side.hint("merge")
+        keyed = series.withColumn("_group", F.expr(f"concat('{level_id}/', {group_key(level)})"))
+        series = keyed.join(side, "_group")
+        lookups += [
+            f"_level_{level_id}.cells[_slot * {len(windows.features())} + {n}] as {name}"
+            for n, name in enumerate(windows.features(level))
+        ]
+    slots = small_frame(series.sparkSession, enumerate(histories.days), "_slot int, d int")
+    rows = histories.with_series(series).rows(features).join(F.broadcast(slots), "d")
+    return rows.selectExpr(*histories.series.columns, *(features or ()), *lookups)
+
+
+def _statistics_on_axis(histories: Histories, windows: LevelWindows) -> DataFrame:
+    """Per group, `statistics.cells` holds all features of the first day, then of the next, and on."""
+    frames = [(1 + windows.inputs.index(f.column), f) for f in windows.features().values()]
+
+    def statistics(sums: np.ndarray) -> dict[str, pa.Array]:
+        present = sums[0] > 0
+        lengths, (group, day) = present.sum(axis=1), present.nonzero()
+        cells = np.full((*present.shape, len(frames)), np.nan)
+        for n, (measure, frame) in enumerate(frames):
+            ending = arrays.trailing(sums[measure][present], lengths, frame.rows, frame.statistic)
+            cells[group, day, n] = arrays.shifted(ending, group, frame.shift)
+        lists = arrays.nested(cells, [cells[0].size] * len(cells))
+        return {"statistics": pa.StructArray.from_arrays([lists], ["cells"])}
+
+    schema = "statistics struct<cells array<double>>"
+    return daily_sums(histories, windows.inputs, windows.levels, statistics, schema)

@@ -15,74 +15,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import fsum
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, collect_bounded
-from shelfcast.functions import measures
+from shelfcast.functions import arrays, measures
 from shelfcast.functions.days import day_label, int_array
 from shelfcast.operators.forecasts import Forecasts
-from shelfcast.operators.hierarchy import group_series, level_columns, roll_up
+from shelfcast.operators.hierarchy import level_columns, roll_up_vectors, with_groups
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.reshape import pivot_days
 from shelfcast.schema import CUTOFF, GROUP_KEY, LEVELS, Level
 
 WEIGHT_DAYS = 28
-
-
-@dataclass(frozen=True)
-class Period:
-    """The panel's days on either side of a cutoff, and the revenue that the weights share."""
-
-    training: Sequence[int]
-    holdout: Sequence[int]
-    total_revenue: float
-
-    @classmethod
-    def at(cls, revenue_by_day: Mapping[int, float], cutoff: int, horizon: int | None = None):
-        """Split the days at `cutoff`, leaving out those beyond the `horizon` if one is given."""
-        days = sorted(day for day in revenue_by_day if horizon is None or day < cutoff + horizon)
-        training = [day for day in days if day < cutoff]
-        recent = [day for day in training if day > training[-1] - WEIGHT_DAYS]
-        return cls(training, days[len(training) :], fsum(revenue_by_day[day] for day in recent))
-
-    def recent_revenue(self, target: str) -> Column:
-        """A panel row's revenue if it counts towards the weights."""
-        last = max(self.training, default=0)
-        return F.when(F.col("d").between(last - WEIGHT_DAYS + 1, last), measures.revenue(target))
-
-    def weight(self, revenue: str) -> Column:
-        """A group's weight. Every level shares out the same total, so no join is needed."""
-        return F.try_divide(revenue, F.lit(self.total_revenue)).alias("weight")
-
-    def specification(self, groups: DataFrame, revenue: str = "revenue") -> DataFrame:
-        """Turn the result of `group_series` into `first_day`, `scale`, `weight` and `actuals`."""
-        split = len(self.training)
-        groups = groups.select(
-            *GROUP_KEY,
-            self.weight(revenue),
-            F.slice("series", 1, split).alias("history"),
-            F.slice("series", split + 1, len(self.holdout)).alias("actuals"),
-        ).withColumn("start", measures.first_nonzero_position(F.col("history")))
-        scale = measures.mean_squared_step(F.col("history"), F.coalesce("start", F.lit(1)))
-        first_day = F.get(int_array(self.training), F.col("start") - 1)
-        return groups.select(
-            *GROUP_KEY, first_day.alias("first_day"), scale.alias("scale"), "weight", "actuals"
-        )
-
-
-def revenue_by_day(panel: DataFrame, target: str = "sold") -> dict[int, float]:
-    """Every day of the panel with its total revenue."""
-    days = panel.groupBy("d").agg(F.coalesce(F.sum(measures.revenue(target)), F.lit(0.0)))
-    return dict(collect_bounded(days, "days in the panel"))
-
-
-def revenue_weights(
-    panel: DataFrame, cutoff: int = CUTOFF, levels: Sequence[Level] = LEVELS
-) -> DataFrame:
-    """Each group's recent `revenue` and its `weight`, without the cost of the scales."""
-    period = Period.at(revenue_by_day(panel), cutoff)
-    revenue = F.sum(period.recent_revenue("sold")).alias("revenue")
-    series = panel.groupBy(*level_columns([("id",), *levels])).agg(revenue)
-    return roll_up(series, ["revenue"], levels).select("*", period.weight("revenue"))
+SPECIFICATION = "first_day int, scale double, revenue double, weight double, actuals array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -96,35 +44,32 @@ class Metric:
     @classmethod
     def prepare(
         cls,
-        panel: DataFrame,
+        panel: Histories | DataFrame,
         cutoff: int = CUTOFF,
         levels: Sequence[Level] = LEVELS,
-        horizon: int | None = None,
         target: str = "sold",
     ) -> "Metric":
-        """Derive the metric from a panel that holds both training and holdout days."""
-        period = Period.at(revenue_by_day(panel, target), cutoff, horizon)
-        days = [*period.training, *period.holdout]
-        groups = group_series(panel, target, days, levels, {"revenue": period.recent_revenue(target)})
-        return cls(period.specification(groups), period.holdout, levels)
+        """Derive the metric from a packed or long panel with both training and holdout days."""
+        if isinstance(panel, DataFrame):
+            ids = level_columns([("id",), *levels])
+            panel = Histories.from_rows(panel, [target, "sell_price"], ids).checkpointed()
+        return metrics_at(panel, [cutoff], None, levels, target)[cutoff]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Metric":
         """The metric whose `table` was saved."""
-        row = table.select("settings").first()
-        return cls(table.drop("settings"), **(json.loads(row.settings) if row else {"days": []}))
+        return cls(table, **json.loads(table.schema["actuals"].metadata["settings"]))
 
     def table(self) -> DataFrame:
-        """The metric as one table, to be saved. Parquet stores the constant `settings` once."""
+        """The metric as one table, to be saved. Its days and levels travel in the schema."""
         settings = json.dumps({"days": list(self.days), "levels": self.levels})
-        return self.specification.withColumn("settings", F.lit(settings))
+        return self.specification.withMetadata("actuals", {"settings": settings})
 
     def against(self, sales: DataFrame, days: Sequence[int]) -> "Metric":
         """The same scales and weights, with the actuals that these sales rows give for `days`."""
-        groups = group_series(sales, "sold", days, self.levels)
-        actuals = F.coalesce("series", F.array_repeat(F.lit(0), len(days)))
-        joined = self.specification.join(groups, list(GROUP_KEY), "left")
-        return Metric(joined.withColumn("actuals", actuals).drop("series"), days, self.levels)
+        moved = Metric(self.specification.drop("actuals"), days, self.levels)
+        wide = pivot_days(sales, "sold", days)
+        return Metric(moved._with_sums(moved.specification, wide, "actuals"), days, self.levels)
 
     def errors(self, forecasts: Forecasts) -> DataFrame:
         """Per forecaster, group and holdout day: `actual`, `forecast` and their difference."""
@@ -151,15 +96,11 @@ class Metric:
 
     def level_scores(self, forecasts: Forecasts) -> DataFrame:
         """Per forecaster and level. Groups without weight or rmsse are skipped, not made up for."""
-        term = F.when(F.col("weight") > 0, F.col("weight") * F.col("rmsse"))
-        return (
-            self.group_scores(forecasts)
-            .groupBy("forecaster", "level_id")
-            .agg(
-                F.count("*").alias("n_groups"),
-                F.count(term).alias("n_scored"),
-                F.coalesce(F.sum(term), F.lit(0.0)).alias("score"),
-            )
+        terms = self.group_scores(forecasts).selectExpr("*", "if(weight > 0, weight * rmsse, null) term")
+        return terms.groupBy("forecaster", "level_id").agg(
+            F.count("*").alias("n_groups"),
+            F.count("term").alias("n_scored"),
+            F.coalesce(F.sum("term"), F.lit(0.0)).alias("score"),
         )
 
     def scorecard(self, forecasts: Forecasts) -> DataFrame:
@@ -174,26 +115,90 @@ class Metric:
 
     def _aligned(self, forecasts: Forecasts) -> DataFrame:
         """The specification for each forecaster, with the array `forecasts` beside `actuals`."""
-        labels = [day_label(day) for day in self.days]
-        cells = [f"double({name if name in forecasts.wide.columns else 0}) {name}" for name in labels]
-        wide = forecasts.wide.selectExpr("forecaster", *level_columns(self.levels), "1 n", *cells)
-        sums = roll_up(wide, ["n", *labels], self.levels, by=["forecaster"])
         expected = self.specification.withColumn("forecaster", forecasts.each_forecaster())
-        filled = ", ".join(f"coalesce({name}, 0)" for name in labels)
-        return expected.join(sums, ["forecaster", *GROUP_KEY], "left").selectExpr(
-            *expected.columns, f"cast(array({filled}) as array<double>) as forecasts"
-        )
-
+        return self._with_sums(expected, forecasts.wide, "forecasts", by=["forecaster"])
 
-def rolling_metrics(
-    panel: DataFrame, cutoffs: Sequence[int], horizon: int, levels: Sequence[Level] = LEVELS
+    def _with_sums(
+        self, groups: DataFrame, wide: DataFrame, name: str, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give each group the array of its daily sums of the wide rows. What is missing adds 0."""
+        labels = [day_label(day) for day in self.days]
+        cells = [f"coalesce(sum({label}), 0)" if label in wide.columns else "0" for label in labels]
+        key = [*by, *GROUP_KEY]
+        array = F.expr(f"cast(array({', '.join(cells)}) as array<double>) as {name}")
+        sums = with_groups(wide, self.levels).groupBy(*key).agg(array)
+        zeros = F.array_repeat(F.lit(0.0), len(labels))
+        return groups.join(sums.hint("merge"), key, "left").withColumn(name, F.coalesce(name, zeros))
+
+
+def metrics_at(
+    histories: Histories,
+    cutoffs: Sequence[int],
+    horizon: int | None,
+    levels: Sequence[Level] = LEVELS,
+    target: str = "sold",
 ) -> dict[int, Metric]:
-    """The metric at each of several cutoffs, from a single roll-up of the panel."""
-    days = revenue_by_day(panel)
-    periods = {cutoff: Period.at(days, cutoff, horizon) for cutoff in cutoffs}
-    revenues = {f"revenue_{cutoff}": periods[cutoff].recent_revenue("sold") for cutoff in cutoffs}
-    groups = checkpoint(group_series(panel, "sold", sorted(days), levels, revenues))
+    """The metric at each cutoff, from one roll-up. `horizon` limits each one's holdout days.
+
+    A series' vector is its units on every day of the panel, then its recent revenue per cutoff.
+    """
+    totals = F.coalesce(F.sum(measures.revenue(target)), F.lit(0.0))
+    revenue_by_day = dict(collect_bounded(histories.rows().groupBy("d").agg(totals), "panel days"))
+    axis = np.array(sorted(revenue_by_day), np.int32)
+    periods = {f"at_{cutoff}": _Period.at(revenue_by_day, cutoff, horizon) for cutoff in cutoffs}
+
+    def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
+        units = arrays.flat(batch[target])
+        dense = arrays.on_axis(batch["d"], axis, [units, units * arrays.flat(batch["sell_price"])])
+        recent = [dense[:, 1, period.recent].sum(axis=1) for period in periods.values()]
+        return np.column_stack([dense[:, 0], *recent])
+
+    def from_sums(sums: np.ndarray) -> dict[str, pa.Array]:
+        units, revenues = sums[:, : len(axis)], sums[:, len(axis) :].T
+        return {name: periods[name].specify(units, r) for name, r in zip(periods, revenues)}
+
+    schema = ", ".join(f"{name} struct<{SPECIFICATION}>" for name in periods)
+    inputs = ["d", target, "sell_price"]
+    groups = roll_up_vectors(histories, inputs, to_vectors, from_sums, schema, levels)
+    groups = checkpoint(groups) if len(periods) > 1 else groups
     return {
-        cutoff: Metric(period.specification(groups, f"revenue_{cutoff}"), period.holdout, levels)
-        for cutoff, period in periods.items()
+        cutoff: Metric(groups.select(*GROUP_KEY, f"{name}.*"), periods[name].holdout, levels)
+        for cutoff, name in zip(cutoffs, periods, strict=True)
     }
+
+
+@dataclass(frozen=True)
+class _Period:
+    """The panel's days on either side of a cutoff, and the `recent` ones that set the weights."""
+
+    training: Sequence[int]
+    holdout: Sequence[int]
+    recent: slice
+    total_revenue: float
+
+    @classmethod
+    def at(cls, revenue_by_day: Mapping[int, float], cutoff: int, horizon: int | None) -> "_Period":
+        days = sorted(day for day in revenue_by_day if horizon is None or day < cutoff + horizon)
+        training = [day for day in days if day < cutoff]
+        recent = slice(sum(day <= training[-1] - WEIGHT_DAYS for day in training), len(training))
+        total = fsum(revenue_by_day[day] for day in training[recent])
+        return cls(training, days[len(training) :], recent, total)
+
+    def specify(self, units: np.ndarray, revenue: np.ndarray) -> pa.StructArray:
+        """The `SPECIFICATION` of groups. Every level shares out the same total revenue."""
+        split, width = len(self.training), len(self.holdout)
+        history, actuals = units[:, :split], units[:, split : split + width]
+        launched = np.logical_or.accumulate(history != 0, axis=1)
+        start, never_sold = split - launched.sum(axis=1), ~launched.any(axis=1)
+        counted = launched[:, :-1] | never_sold[:, None]
+        with np.errstate(invalid="ignore"):
+            scale = (np.diff(history) ** 2).sum(axis=1, where=counted) / counted.sum(axis=1)
+            weight = revenue / self.total_revenue
+        columns = {
+            "first_day": pa.array(np.int32([*self.training, 0])[start], mask=never_sold),
+            "scale": pa.array(scale, from_pandas=True),
+            "revenue": pa.array(revenue),
+            "weight": pa.array(weight, from_pandas=True),
+            "actuals": arrays.nested(actuals, [width] * len(units)).cast(pa.list_(pa.int64())),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -1,106 +1,130 @@
 """The daily panel: one row per series and priced day, with its calendar fields and price.
 
-The panel has about a thousand rows per series, so it is joined and partitioned while each series
-is still a few packed rows. The daily rows then come out grouped by `id`, and windows and
-aggregates over a series need no further shuffle.
+Wide sales and weekly prices meet while a series is still one row. That takes one shuffle of each,
+and the daily rows only come into being afterwards.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import broadcast_if_small, checkpoint
-from shelfcast.functions.days import int_array
-from shelfcast.operators.reshape import STRIP_DAYS, day_strips, require_days
-from shelfcast.schema import (
-    CALENDAR_COLUMNS,
-    PANEL_COLUMNS,
-    PRICE_KEY,
-    SERIES_COLUMNS,
-    SERIES_KEY,
-)
+from shelfcast.cluster import broadcast_if_small, small_frame
+from shelfcast.functions.days import constant, day_label, int_array
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.reshape import day_strips, require_days
+from shelfcast.operators.selection import on_days
+from shelfcast.schema import ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, SERIES_COLUMNS, SERIES_KEY
 
 
 @dataclass(frozen=True)
-class PackedSales:
-    """Sales and prices in packed form.
+class PricedSales:
+    """Every series with all its cells, priced or not.
 
-    `strips` has a row per series and strip of days, with its `cells` and a map of weekly `prices`.
-    `weeks` has a row per strip that lists its weeks, and each week's days. It holds one entry per
-    day column of the sales table, which bounds it for broadcasting.
+    `series` has the ids, `cells` in the order of `days`, and `priced`: the `first` and `last` cell
+    and the `sell_price` of each run of days that has a price row. `weeks` maps the days that the
+    calendar knows to their week.
     """
 
-    strips: DataFrame
-    weeks: DataFrame
+    series: DataFrame
+    days: Sequence[int]
+    weeks: Mapping[int, int]
     partitions: int
 
-    def checkpointed(self) -> "PackedSales":
-        """Read and join the raw tables now, so that each later pass only has to unpack."""
-        return replace(self, strips=checkpoint(self.strips))
-
-    def series_weeks(self) -> DataFrame:
-        """A row per strip of a series and week in it: `priced`, `sell_price` and its `days`."""
-        return (
-            self.strips.repartition(self.partitions, "id")
-            .join(F.broadcast(self.weeks), "strip")
-            .selectExpr("0 as constant_id", *SERIES_COLUMNS, "cells", "prices", "inline(weeks)")
-            .selectExpr(
-                "*",
-                "coalesce(map_contains_key(prices, wm_yr_wk), false) as priced",
-                "try_element_at(prices, wm_yr_wk) as sell_price",
-            )
+    def with_priced_slots(self) -> DataFrame:
+        """The series with `slots`, the positions of the cells that belong to the panel."""
+        slots = F.expr("flatten(transform(priced, run -> sequence(run.first, run.last)))")
+        return self.series.withColumn("slots", slots)
+
+    def histories(self) -> Histories:
+        """The panel in packed form."""
+        days = int_array(self.days)
+        prices = "transform(priced, run -> array_repeat(run.sell_price, run.last - run.first + 1))"
+        packed = self.with_priced_slots().where("size(priced) > 0").select(
+            *ID_COLUMNS,
+            F.transform("slots", lambda slot: days[slot]).alias("d"),
+            F.expr("transform(slots, slot -> cells[slot]) as sold"),
+            F.expr(f"flatten({prices}) as sell_price"),
+        )
+        return Histories(packed, sorted(self.weeks), self.partitions)
+
+    def weekly(self) -> DataFrame:
+        """Per series and calendar week: `first_day`, `known_days`, `units` and `sell_price`."""
+        weeks = {}
+        for slot, day in enumerate(self.days):
+            if day in self.weeks:
+                week = {"wm_yr_wk": self.weeks[day], "first_day": day, "slots": []}
+                weeks.setdefault(week["wm_yr_wk"], week)["slots"].append(slot)
+        layout = "array<struct<wm_yr_wk bigint, first_day int, slots array<int>>>"
+        rows = self.series.selectExpr(
+            "id", "cells", "map_from_arrays(priced.first, priced.sell_price) as prices"
+        ).select("*", F.inline(constant(list(weeks.values()), layout)))
+        return rows.selectExpr(
+            "id",
+            "wm_yr_wk",
+            "first_day",
+            "size(filter(slots, slot -> cells[slot] is not null)) as known_days",
+            "aggregate(slots, 0L, (units, slot) -> units + coalesce(cells[slot], 0)) as units",
+            "prices[slots[0]] as sell_price",
         )
-
-    def series_days(self) -> DataFrame:
-        """The panel's columns for every sales cell. `priced` marks those in the panel."""
-        days = self.series_weeks().selectExpr("*", "inline(days)")
-        return days.withColumn("sold", F.expr("cells[slot]")).selectExpr(*PANEL_COLUMNS, "priced")
-
-    def panel(self) -> DataFrame:
-        """The cells whose day is in the calendar and whose week has a price row."""
-        return self.series_days().where("priced").drop("priced")
 
 
-def pack_sales(
+def price_sales(
     sales: DataFrame, calendar: DataFrame, prices: DataFrame, partitions: int, first_day: int = 1
-) -> PackedSales:
-    """Join wide sales to their prices. Copies of a price row collapse before the shuffle."""
+) -> PricedSales:
+    """Join wide sales to their prices. Day columns before `first_day` are not even read."""
     days = require_days(sales, first_day)
-    slots = _calendar_slots(calendar, days)
-    strip_weeks = slots.select("wm_yr_wk", "strip").distinct()
-    price_maps = (
-        prices.join(F.broadcast(strip_weeks), "wm_yr_wk")
-        .groupBy(*SERIES_KEY, "strip")
-        .agg(F.expr("map_from_entries(collect_set(struct(wm_yr_wk, sell_price))) as prices"))
+    weeks = dict(on_days(calendar, days).select("d", "wm_yr_wk").collect())
+    runs = []
+    for week, members in groupby(enumerate(days), lambda member: weeks.get(member[1])):
+        slots = [slot for slot, _ in members]
+        runs.append((week, slots[0], slots[-1]))
+    run_table = small_frame(sales.sparkSession, runs, "wm_yr_wk bigint, first int, last int")
+
+    # The set drops copies of a price before the shuffle, and holds at most one entry per run.
+    priced = (
+        prices.where(F.col("wm_yr_wk").between(*_span(weeks.values())))
+        .join(F.broadcast(run_table), "wm_yr_wk")
+        .groupBy(*SERIES_KEY)
+        .agg(F.expr("sort_array(collect_set(struct(first, last, sell_price))) as priced"))
     )
-    # Both sides grow with the series and are much larger in memory than on disk.
-    strips = day_strips(sales, SERIES_COLUMNS, days).join(
-        price_maps.hint("merge"), [*SERIES_KEY, "strip"], "left"
+    cells = (
+        day_strips(sales, SERIES_COLUMNS, days)
+        .repartition(partitions, *SERIES_KEY)
+        .groupBy(*SERIES_COLUMNS)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(strip, cells))).cells) as cells"))
     )
-    day_fields = ", ".join(name for name in CALENDAR_COLUMNS if name != "wm_yr_wk")
-    weeks = (
-        slots.groupBy("strip", "wm_yr_wk")
-        .agg(F.expr(f"sort_array(collect_list(struct(d, slot, {day_fields}))) as days"))
-        .groupBy("strip")
-        .agg(F.expr("sort_array(collect_list(struct(days, wm_yr_wk))) as weeks"))
+    # Neither side may be broadcast: both are far larger in memory than their files suggest.
+    series = cells.join(priced.hint("merge"), list(SERIES_KEY), "left").selectExpr(
+        "0 as constant_id", *SERIES_COLUMNS, "cells", "coalesce(priced, array()) as priced"
     )
-    return PackedSales(strips, weeks, partitions)
+    return PricedSales(series, days, weeks, partitions)
+
+
+def panel_rows(histories: Histories, calendar: DataFrame) -> DataFrame:
+    """The long panel."""
+    return histories.dated_rows(calendar).selectExpr(*PANEL_COLUMNS)
+
+
+def extended(
+    histories: Histories, days: range, series: DataFrame, calendar: DataFrame, prices: DataFrame
+) -> Histories:
+    """Continue all `series`, even those without history, by the priced ones of some later days."""
+    blank = series.selectExpr("*", *[f"int(null) as {day_label(day)}" for day in days])
+    future = price_sales(blank, calendar, prices, histories.partitions).histories()
+    both = histories.series.alias("past").join(future.series.alias("next"), list(ID_COLUMNS), "full")
+    joined = [f"nvl(past.{name}, array()) || nvl(next.{name}, array()) {name}" for name in future.arrays]
+    packed = both.selectExpr(*ID_COLUMNS, *joined).repartition(histories.partitions, "id")
+    return Histories(packed, sorted({*histories.days, *days}), histories.partitions)
 
 
 def join_panel(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """The panel of sales that are long already. `prices` must have one row per key."""
     dated = sales.join(broadcast_if_small(calendar), "d")
-    return dated.join(prices, list(PRICE_KEY)).select(*PANEL_COLUMNS)
+    return dated.join(prices, list(PRICE_KEY)).selectExpr(*PANEL_COLUMNS)
 
 
-def _calendar_slots(calendar: DataFrame, days: Sequence[int]) -> DataFrame:
-    """A row per day column: its strip, its slot there, and its calendar fields if it has any."""
-    columns = calendar.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(int_array(days)).alias("position", "d")
-    )
-    known = calendar.where(F.array_contains(int_array(days), F.col("d")))
-    return columns.join(F.broadcast(known), "d", "left").selectExpr(
-        "*", f"int(position div {STRIP_DAYS}) as strip", f"position % {STRIP_DAYS} as slot"
-    )
+def _span(values) -> tuple[int, int]:
+    return min(values, default=1), max(values, default=0)

@@ -1,12 +1,13 @@
 """Choosing rows: by day, by chance, by recency and by position."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, collect_bounded, small_frame
+from shelfcast.functions.days import int_array
 from shelfcast.schema import ROW_KEY
 
 DRAW_STEPS = 1_000_000
@@ -22,11 +23,25 @@ def day_range(rows: DataFrame, first: int, last: int) -> DataFrame:
     return rows.where(F.col("d").between(first, last))
 
 
+def on_days(calendar: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The calendar rows of `days`. They cannot outnumber the list, so they may be broadcast."""
+    return calendar.where(F.array_contains(int_array(days), F.col("d")))
+
+
 def trailing_days(rows: DataFrame, days: int) -> DataFrame:
     """The rows of the last `days` days, counted from the latest day of the whole table."""
     return rows.where(F.col("d") > rows.agg(F.max("d")).scalar() - days)
 
 
+def complete(columns: Iterable[str]) -> Column:
+    """True for rows that have a value in each of these columns.
+
+    This is a test per column. One test over dozens of computed columns, as `dropna` makes, sends
+    Spark's constraint propagation into an exponential search.
+    """
+    return F.expr(" and ".join(f"{name} is not null" for name in columns))
+
+
 def drawn(share: float, seed: int) -> Column:
     """True for a random `share` of rows. A row's draw depends on its key and the seed alone."""
     return F.pmod(F.xxhash64(*ROW_KEY, F.lit(seed)), F.lit(DRAW_STEPS)) < share * DRAW_STEPS

@@ -1,16 +1,12 @@
-"""Lags, differences and rolling statistics along each series.
+"""Descriptions of lags, differences and rolling statistics along a series.
 
-Positions count rows, so missing days are stepped over, and a result is null unless every value it
-needs exists. A window partition is one series, which has at most one row per calendar day.
+Positions count rows, so missing days are stepped over, and a feature is null unless every value it
+needs exists. `Histories.rows` computes them, and so does the day-by-day forecast.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-# Rounding noise below this magnitude is reported as 0.
-NOISE = 1e-6
+from shelfcast.functions.arrays import STATISTICS
 
 
 @dataclass(frozen=True)
@@ -42,24 +38,12 @@ class Rolling:
     def __post_init__(self):
         if self.statistic not in STATISTICS:
             raise ValueError(f"unknown statistic {self.statistic}; use {', '.join(STATISTICS)}")
-        if self.rows < 1 or self.shift < 0:
-            raise ValueError("a rolling frame needs at least one row and a shift of 0 or more")
+        if self.rows < 1:
+            raise ValueError("a rolling frame needs at least one row")
 
 
 Feature = Lag | Difference | Rolling
 
-_FROM_RUNNING_TOTALS = ("count", "sum", "mean")
-_FRAME_AGGREGATES = {
-    "min": "min",
-    "max": "max",
-    "median": "collect_list",
-    "var": "var_samp",
-    "std": "var_samp",
-    "skew": "skewness",
-    "kurt": "kurtosis",
-}
-STATISTICS = (*_FROM_RUNNING_TOTALS, *_FRAME_AGGREGATES)
-
 
 def reach(feature: Feature) -> int:
     """How many rows back the earliest value lies that a feature uses."""
@@ -70,75 +54,3 @@ def reach(feature: Feature) -> int:
             return shift + rows
         case Rolling(rows=rows, shift=shift):
             return shift + rows - 1
-
-
-def with_features(
-    rows: DataFrame, features: Mapping[str, Feature], key: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Add a double column per feature, with one sort for all of them.
-
-    Spark adds up a sliding frame anew for every row. Counts, sums and means are therefore taken
-    as differences of running totals, which cost the same for 365 rows as for 3.
-    """
-    series = _SeriesWindows(key)
-    results = [f"double({series.value(feature)}) as {name}" for name, feature in features.items()]
-    frame = rows
-    for columns in (series.running, series.framed):
-        frame = frame.selectExpr("*", *[f"{sql} as {name}" for sql, name in columns.items()])
-    return frame.selectExpr(*rows.columns, *results)
-
-
-class _SeriesWindows:
-    """The window columns that a set of features needs, each named once however often it is used."""
-
-    def __init__(self, key: Sequence[str]):
-        self._order = f"partition by {', '.join(key)} order by d"
-        self.running: dict[str, str] = {}
-        self.framed: dict[str, str] = {}
-
-    def value(self, feature: Feature) -> str:
-        """The feature as an SQL expression over the window columns."""
-        match feature:
-            case Lag(column, rows):
-                return self._lag(column, rows)
-            case Difference(column, rows, shift):
-                return f"{self._lag(column, shift)} - {self._lag(column, shift + rows)}"
-            case Rolling():
-                complete = f"{self._total('count', feature)} = {feature.rows}"
-                return f"if({complete}, {self._statistic(feature)}, null)"
-
-    def _statistic(self, rolling: Rolling) -> str:
-        n = rolling.rows
-        if rolling.statistic == "mean":
-            return f"{self._total('sum', rolling)} / {n}"
-        if rolling.statistic in _FROM_RUNNING_TOTALS:
-            return self._total(rolling.statistic, rolling)
-        frame = f"rows between {rolling.shift + n - 1} preceding and {rolling.shift} preceding"
-        value = self._over(f"{_FRAME_AGGREGATES[rolling.statistic]}({rolling.column})", frame)
-        if rolling.statistic in ("min", "max"):
-            return value
-        if rolling.statistic == "median":
-            middle = f"slice(sort_array({value}), {(n + 1) // 2}, {2 - n % 2})"
-            return f"aggregate({middle}, 0d, (total, x) -> total + x) / {2 - n % 2}"
-        # Spark's skewness and kurtosis describe a population. These are their sample forms.
-        moment = {
-            "var": value,
-            "std": f"sqrt({value})",
-            "skew": f"try_divide({value} * sqrt({n * (n - 1)}), {n - 2})",
-            "kurt": f"try_divide(({value} * {n + 1} + 6) * {n - 1}, {(n - 2) * (n - 3)})",
-        }[rolling.statistic]
-        return f"if(abs({moment}) < {NOISE}, 0, {moment})"
-
-    def _total(self, function: str, rolling: Rolling) -> str:
-        sql = f"{function}({rolling.column}) over ({self._order} rows unbounded preceding)"
-        running = self.running.setdefault(sql, f"_running_{len(self.running)}")
-        end = self._lag(running, rolling.shift)
-        before_start = self._lag(running, rolling.shift + rolling.rows)
-        return f"({end} - coalesce({before_start}, 0))"
-
-    def _lag(self, column: str, rows: int) -> str:
-        return self._over(f"lag({column}, {rows})") if rows else column
-
-    def _over(self, call: str, frame: str = "") -> str:
-        sql = f"{call} over ({self._order} {frame})"
-        return self.framed.setdefault(sql, f"_framed_{len(self.framed)}")

@@ -9,12 +9,13 @@ from shelfcast.sources.inputs import RetailData
 
 def price_change_response(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every price change and compare the week before it with the week after."""
-    return demand.price_changes(RetailData(spark, input_dir).panel())
+    return demand.price_changes(RetailData(spark, input_dir).histories())
 
 
 def event_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each event moves each category's sales against the four weeks before."""
-    return demand.event_uplift(RetailData(spark, input_dir).panel())
+    data = RetailData(spark, input_dir)
+    return demand.event_uplift(data.histories(), data.calendar)
 
 
 def benefit_day_uplift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,30 +7,27 @@ In the output folder they keep the panel, the metric and the models for reuse, a
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import concurrently, ship_with_tasks, small_frame, stage, union_all
-from shelfcast.functions.days import day_label
+from shelfcast.cluster import concurrently, small_frame, union_all
 from shelfcast.models.effects import expected_sales, fit_effects
+from shelfcast.models.rules import fading_demand, smoothed_demand
 from shelfcast.models.training import Model
 from shelfcast.models.workflows import Outcome, Workflows
 from shelfcast.operators import features
 from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.level_features import LevelWindows
-from shelfcast.operators.panel import pack_sales
+from shelfcast.operators.panel import extended
 from shelfcast.operators.recursion import Predictor, forecast_directly, forecast_recursively
 from shelfcast.operators.reshape import require_days
-from shelfcast.operators.selection import time_split
-from shelfcast.operators.windows import with_features
-from shelfcast.plans.panel import saved_panel
+from shelfcast.operators.selection import complete, time_split
+from shelfcast.plans.panel import saved_histories
 from shelfcast.plans.scoring import saved_metric
 from shelfcast.schema import CUTOFF, HORIZON, LOOK_BACK_DAYS, ROW_KEY
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
 from shelfcast.sources.submission import submission_rows, write_submission
 from shelfcast.sources.tables import Workspace
-from shelfcast.models.rules import fading_demand, smoothed_demand
 
 
 def global_forecast_job(
@@ -203,7 +200,7 @@ def recursive_forecast_fixed(
     predictor: Predictor = smoothed_demand,
 ) -> DataFrame:
     """Roll a given one-day predictor forward, feeding each forecast back as sales."""
-    history = features.training_view(RetailData(spark, input_dir).panel(), cutoff)
+    history = features.training_view(RetailData(spark, input_dir).histories(), cutoff).rows()
     days = range(cutoff, cutoff + horizon)
     return forecast_recursively(history, predictor, features.RECURSIVE_FEATURES, days, look_back)
 
@@ -215,17 +212,18 @@ def direct_forecast_fixed(
     predictors: Sequence[str] = fading_demand(),
 ) -> DataFrame:
     """Forecast every day from the cutoff day's features, with an SQL expression per horizon."""
-    history = features.training_view(RetailData(spark, input_dir).panel(), cutoff)
-    origins = with_features(history, features.DIRECT_FEATURES).where(F.col("d") == cutoff)
-    complete = origins.dropna(subset=list(features.DIRECT_NUMBERS))
-    return forecast_directly(complete, [F.expr(predictor) for predictor in predictors])
+    history = features.training_view(RetailData(spark, input_dir).histories(), cutoff)
+    rows = history.rows(features.DIRECT_FEATURES)
+    origins = rows.where((F.col("d") == cutoff) & complete(features.DIRECT_NUMBERS))
+    return forecast_directly(origins, [F.expr(predictor) for predictor in predictors])
 
 
 def poisson_effects_fit(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Fit sales as a product of series, weekday, month and year factors, and forecast with them."""
-    training, holdout = time_split(RetailData(spark, input_dir).shared_panel, cutoff)
+    data = RetailData(spark, input_dir)
+    training, holdout = time_split(data.histories().checkpointed().dated_rows(data.calendar), cutoff)
     effects = fit_effects(training)
     workspace = Workspace(spark, output_dir)
     report = small_frame(spark, [(effects.rounds, effects.converged)], "rounds int, converged boolean")
@@ -255,24 +253,20 @@ class _Run:
         self.spark = spark
         self.data = data = RetailData(spark, input_dir)
         self.workspace = Workspace(spark, output_dir, rebuild)
-        self.inputs = data.signature(*PANEL_TABLES)
-        self.panel = saved_panel(data, self.workspace)
+        histories = saved_histories(data, self.workspace)
         if cutoff is None:
             cutoff = require_days(data.sales)[-1] + 1
-            self.panel = self.panel.unionByName(self._unsold_days(range(cutoff, cutoff + HORIZON)))
+            future = range(cutoff, cutoff + HORIZON)
+            histories = extended(histories, future, data.series, data.calendar, data.prices)
+            histories = histories.checkpointed()
+        inputs = data.signature(*PANEL_TABLES)
         self.workflows = Workflows(
-            self.panel.repartition(data.partitions, "id"),
-            data.calendar,
-            self.workspace,
-            self.inputs,
-            data.partitions,
-            cutoff,
-            max_rounds,
+            histories, data.calendar, self.workspace, inputs, cutoff, max_rounds
         )
 
     def with_actuals(self, forecasts: DataFrame) -> DataFrame:
         """Forecast rows with their ids, and with the panel's sales and price where it has a row."""
-        _, holdout = time_split(self.panel, self.workflows.cutoff)
+        _, holdout = time_split(self.workflows.histories.rows(), self.workflows.cutoff)
         actuals = holdout.select(*ROW_KEY, "sold", "sell_price")
         return forecasts.join(self.data.series, "id").join(actuals, list(ROW_KEY), "left")
 
@@ -302,8 +296,8 @@ class _Run:
         return rows.select(*ROW_KEY, *keep, "sold", "forecast", wrmsse)
 
     def _metric(self):
-        cutoff = self.workflows.cutoff
-        return saved_metric(self.workspace, self.inputs, lambda: self.panel, cutoff)
+        cutoff, histories = self.workflows.cutoff, self.workflows.histories
+        return saved_metric(self.data, self.workspace, cutoff, histories=histories)
 
     def _report(self, name: str, models: Mapping[str, Model]) -> None:
         for report in (Model.learning_curves, Model.importance) if models else ():
@@ -311,9 +305,3 @@ class _Run:
                 report(model).withColumn("segment", F.lit(segment)) for segment, model in models.items()
             )
             self.workspace.table(f"reports/{name}/{report.__name__}").save(rows.coalesce(1))
-
-    def _unsold_days(self, days: range) -> DataFrame:
-        """Panel rows without sales for the priced ones of `days`."""
-        data = self.data
-        blank = data.series.selectExpr("*", *[f"int(null) as {day_label(day)}" for day in days])
-        return pack_sales(blank, data.calendar, data.prices, data.partitions).panel()

@@ -85,10 +85,10 @@ QUALIFY row_number() OVER (PARTITION BY store_id, item_id, wm_yr_wk {_LAST_LINE}
 DELIVERED_PRICES = f"SELECT * EXCLUDE (file_name, line_no) FROM ({WINNING_PRICE_LINES})"
 
 DELIVERED_PANEL = f"""
+WITH s AS MATERIALIZED ({DELIVERED_SALES}), c AS MATERIALIZED ({DELIVERED_CALENDAR}),
+    p AS MATERIALIZED ({DELIVERED_PRICES})
 SELECT s.*, c.* EXCLUDE (d), sell_price
-FROM ({DELIVERED_SALES}) s
-JOIN ({DELIVERED_CALENDAR}) c ON c.d = 'd_' || s.d
-JOIN ({DELIVERED_PRICES}) USING (store_id, item_id, wm_yr_wk)"""
+FROM s JOIN c ON c.d = 'd_' || s.d JOIN p USING (store_id, item_id, wm_yr_wk)"""
 
 REJECTED_LINES = " UNION ALL ".join(
     f"""SELECT '{kind}' AS file_kind, file_name, line_no, reason, line_text

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import small_frame
 from shelfcast.functions.measures import revenue
 from shelfcast.operators import audit, reshape
+from shelfcast.operators.histories import Histories, first_sale
 from shelfcast.operators.narrowing import narrowed, profile_numbers
+from shelfcast.operators.panel import panel_rows
 from shelfcast.operators.selection import first_rows, time_split, trailing_days
 from shelfcast.schema import CUTOFF, HORIZON, ID_COLUMNS
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
@@ -18,6 +20,13 @@ def saved_panel(data: RetailData, workspace: Workspace) -> DataFrame:
     return workspace.materialize("panel", data.signature(*PANEL_TABLES), data.panel)
 
 
+def saved_histories(data: RetailData, workspace: Workspace) -> Histories:
+    """Like `saved_panel`, in the packed form that the model jobs work on."""
+    inputs = data.signature(*PANEL_TABLES)
+    series = workspace.materialize("packed_panel", inputs, lambda: data.histories().series)
+    return Histories(series, data.calendar_days, data.partitions)
+
+
 def base_panel(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, rebuild: bool = False
 ) -> DataFrame:
@@ -29,7 +38,8 @@ def narrow_types(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, narrow_doubles: bool = False
 ) -> DataFrame:
     """Save the panel with the narrowest lossless types, and report each numeric column's range."""
-    panel = RetailData(spark, input_dir).shared_panel
+    data = RetailData(spark, input_dir)
+    panel = panel_rows(data.histories().checkpointed(), data.calendar)
     profile = profile_numbers(panel, narrow_doubles)
     Workspace(spark, output_dir).table("narrow_panel").save(narrowed(panel, profile))
     return small_frame(
@@ -56,55 +66,49 @@ def holdout_wide_view(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, horizon: int = HORIZON
 ) -> DataFrame:
     """Lay the panel's holdout sales out with a column per day, as forecasts are exchanged."""
-    holdout = RetailData(spark, input_dir).panel(first_day=cutoff)
+    holdout = RetailData(spark, input_dir).histories(first_day=cutoff).rows()
     return reshape.pivot_days(holdout, "sold", range(cutoff, cutoff + horizon))
 
 
 def weekly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total every series' units and revenue per retail week, whether or not it is priced."""
-    cells = RetailData(spark, input_dir).packed().series_days()
-    weeks = cells.where("wm_yr_wk is not null").groupBy("id", "wm_yr_wk")
-    return weeks.agg(
-        F.min("d").alias("first_day"),
-        F.count("sold").cast("int").alias("known_days"),
-        F.expr("coalesce(sum(sold), 0) as units"),
-        F.max("sell_price").alias("sell_price"),
-    ).withColumn("revenue", revenue("units"))
+    weeks = RetailData(spark, input_dir).priced_sales().weekly()
+    return weeks.withColumn("revenue", revenue("units"))
 
 
 def trailing_revenue(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, days: int = HORIZON
 ) -> DataFrame:
     """Give every series' daily revenue over the panel's last training days."""
-    training, _ = time_split(RetailData(spark, input_dir).shared_panel, cutoff)
+    panel = RetailData(spark, input_dir).histories().checkpointed().rows()
+    training, _ = time_split(panel, cutoff)
     return trailing_days(training, days).select(*ID_COLUMNS, "d", revenue().alias("revenue"))
 
 
 def series_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the panel's series with their hierarchy, life span and first sale."""
-    series = RetailData(spark, input_dir).panel().groupBy(*ID_COLUMNS)
-    return series.agg(
-        F.min("d").alias("first_day"),
-        F.max("d").alias("last_day"),
-        F.count("*").alias("panel_rows"),
-        F.min(F.when(F.col("sold") > 0, F.col("d"))).alias("first_sale"),
+    series = RetailData(spark, input_dir).histories().series
+    return series.select(
+        *ID_COLUMNS,
+        F.array_min("d").alias("first_day"),
+        F.array_max("d").alias("last_day"),
+        F.size("d").cast("bigint").alias("panel_rows"),
+        first_sale().alias("first_sale"),
     )
 
 
 def trial_slice(spark: SparkSession, input_dir: str, rows: int = 1_000_000) -> DataFrame:
     """Take the panel's first rows by day and id, as a repeatable slice for trial runs."""
-    panel = RetailData(spark, input_dir).shared_panel
+    panel = RetailData(spark, input_dir).histories().checkpointed().rows()
     return first_rows(panel.select(*ID_COLUMNS, "d", "sold", "sell_price"), rows)
 
 
 def input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the defects of sales and prices, and their mismatches with each other and the calendar."""
     data = RetailData(spark, input_dir)
-    return audit.count_defects(data.packed().series_days(), data.calendar, data.prices)
+    return audit.count_defects(data.priced_sales(), data.calendar, data.prices)
 
 
 def panel_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every stretch of days that a series loses from the panel, and the units lost with it."""
-    data = RetailData(spark, input_dir)
-    days = reshape.require_days(data.sales)
-    return audit.find_gaps(data.packed().series_days(), days[0], days[-1])
+    return audit.find_gaps(RetailData(spark, input_dir).priced_sales())

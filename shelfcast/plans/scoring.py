@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, concurrently, union_all
-from shelfcast.operators import metric
 from shelfcast.operators.audit import forecast_problems
 from shelfcast.operators.forecasts import Forecasts, seasonal_naive, splice_forecasts
-from shelfcast.operators.metric import Metric
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.metric import Metric, metrics_at
 from shelfcast.schema import CUTOFF, GROUP_KEY, HORIZON, LEVELS, LOOK_BACK_DAYS, Level
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
 from shelfcast.sources.submission import submission_rows, write_submission
@@ -18,13 +18,19 @@ from shelfcast.sources.tables import Workspace
 
 
 def saved_metric(
-    workspace: Workspace, inputs, panel, cutoff: int, levels: Sequence[Level] = LEVELS
+    data: RetailData,
+    workspace: Workspace,
+    cutoff: int,
+    levels: Sequence[Level] = LEVELS,
+    histories: Histories | None = None,
 ) -> Metric:
-    """The workspace's metric. `panel` is called only if the inputs or parameters have changed."""
-    table = workspace.materialize(
-        "metric_spec", [inputs, cutoff, levels], lambda: Metric.prepare(panel(), cutoff, levels).table()
-    )
-    return Metric.from_table(table)
+    """The workspace's metric, prepared first unless it stems from the same files and parameters."""
+
+    def build() -> DataFrame:
+        return Metric.prepare(histories or data.histories().checkpointed(), cutoff, levels).table()
+
+    inputs = [data.signature(*PANEL_TABLES), cutoff, levels]
+    return Metric.from_table(workspace.materialize("metric_spec", inputs, build))
 
 
 def forecast_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +43,7 @@ def apply_forecast(
 ) -> DataFrame:
     """Splice each forecaster's values into recent history, in place of the holdout's sales."""
     data = RetailData(spark, input_dir)
-    return splice_forecasts(data.panel(first_day=cutoff - look_back), data.forecasts, cutoff)
+    return splice_forecasts(data.histories(cutoff - look_back).rows(), data.forecasts, cutoff)
 
 
 def validate_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,14 +65,15 @@ def revenue_weights(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, levels: Sequence[Level] = LEVELS
 ) -> DataFrame:
     """Weight every group by its share of its level's revenue in the last 28 training days."""
-    return metric.revenue_weights(RetailData(spark, input_dir).shared_panel, cutoff, levels)
+    prepared = _prepared(RetailData(spark, input_dir), cutoff, levels)
+    return prepared.specification.select(*GROUP_KEY, "revenue", "weight")
 
 
 def naive_scale(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, levels: Sequence[Level] = LEVELS
 ) -> DataFrame:
     """Compute every group's mean squared day-to-day change in sales since it first sold."""
-    prepared = Metric.prepare(RetailData(spark, input_dir).shared_panel, cutoff, levels)
+    prepared = _prepared(RetailData(spark, input_dir), cutoff, levels)
     return prepared.specification.select(*GROUP_KEY, "first_day", "scale")
 
 
@@ -80,7 +87,7 @@ def metric_spec(
 ) -> DataFrame:
     """Save scales, weights and holdout actuals, so that later scoring needs no sales history."""
     data, workspace = RetailData(spark, input_dir), Workspace(spark, output_dir, rebuild)
-    saved = _saved_metric_of(data, workspace, cutoff, levels)
+    saved = saved_metric(data, workspace, cutoff, levels)
     return saved.specification.select(*GROUP_KEY, "scale", "weight", "actuals")
 
 
@@ -94,25 +101,25 @@ def score_forecasts(
 ) -> DataFrame:
     """Score each forecaster by WRMSSE, against the saved specification if it is up to date."""
     data, workspace = RetailData(spark, input_dir), Workspace(spark, output_dir, rebuild)
-    return _saved_metric_of(data, workspace, cutoff, levels).score(data.forecasts)
+    return saved_metric(data, workspace, cutoff, levels).score(data.forecasts)
 
 
 def forecast_errors(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Line up each forecaster's values and the actual sales for every group and holdout day."""
     data = RetailData(spark, input_dir)
-    return Metric.prepare(data.shared_panel, cutoff).errors(data.forecasts)
+    return _prepared(data, cutoff).errors(data.forecasts)
 
 
 def group_rmsse(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Give each forecaster's root mean squared scaled error on every group."""
     data = RetailData(spark, input_dir)
-    return Metric.prepare(data.shared_panel, cutoff).group_scores(data.forecasts).drop("weight")
+    return _prepared(data, cutoff).group_scores(data.forecasts).drop("weight")
 
 
 def level_scores(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Break each forecaster's score down by hierarchy level."""
     data = RetailData(spark, input_dir)
-    return Metric.prepare(data.shared_panel, cutoff).level_scores(data.forecasts)
+    return _prepared(data, cutoff).level_scores(data.forecasts)
 
 
 def top_error_groups(
@@ -122,7 +129,7 @@ def top_error_groups(
     data = RetailData(spark, input_dir)
     ranking = Window.partitionBy("forecaster", "level_id").orderBy(F.desc("contribution"), "group_key")
     return (
-        Metric.prepare(data.shared_panel, cutoff)
+        _prepared(data, cutoff)
         .group_scores(data.forecasts)
         .where("weight > 0 and rmsse > 0")
         .withColumn("contribution", F.col("weight") * F.col("rmsse"))
@@ -158,7 +165,7 @@ def approx_error_quantiles(spark: SparkSession, input_dir: str, cutoff: int = CU
 
 def lag28_level_scores(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Score the benchmark forecast "same as 28 days ago" on every level."""
-    panel = RetailData(spark, input_dir).shared_panel
+    panel = RetailData(spark, input_dir).histories().checkpointed()
     prepared = Metric.prepare(panel, cutoff)
     scores = prepared.scorecard(seasonal_naive(panel, prepared.days))
     return scores.select("level_id", "score", "wrmsse")
@@ -168,12 +175,12 @@ def rolling_origin_backtest(
     spark: SparkSession, input_dir: str, last_cutoff: int = CUTOFF, periods: int = 4
 ) -> DataFrame:
     """Score the benchmark forecast on successive 28-day periods, each with its own metric."""
-    panel = RetailData(spark, input_dir).shared_panel
+    panel = RetailData(spark, input_dir).histories().checkpointed()
     cutoffs = [last_cutoff - HORIZON * back for back in reversed(range(periods))]
     benchmark = seasonal_naive(panel, range(cutoffs[0], last_cutoff + HORIZON))
     metrics, wide = concurrently(
         spark,
-        lambda: metric.rolling_metrics(panel, cutoffs, HORIZON),
+        lambda: metrics_at(panel, cutoffs, HORIZON),
         lambda: checkpoint(benchmark.wide),
     )
     return union_all(
@@ -190,7 +197,7 @@ def blended_forecast_score(spark: SparkSession, input_dir: str, cutoff: int = CU
     # Longer than any forecaster's name, so that it is none of them.
     blend = f"blend of {max(data.forecasts.forecasters, key=len, default='')}"
     field = data.forecasts.joined_by(data.forecasts.blend(blend))
-    scores = Metric.prepare(data.shared_panel, cutoff).level_scores(field)
+    scores = _prepared(data, cutoff).level_scores(field)
     is_blend = F.col("forecaster") == blend
     levels = scores.groupBy("level_id").agg(
         F.max(F.when(is_blend, F.col("score"))).alias("blend_score"),
@@ -201,8 +208,5 @@ def blended_forecast_score(spark: SparkSession, input_dir: str, cutoff: int = CU
     )
 
 
-def _saved_metric_of(
-    data: RetailData, workspace: Workspace, cutoff: int, levels: Sequence[Level]
-) -> Metric:
-    inputs = data.signature(*PANEL_TABLES)
-    return saved_metric(workspace, inputs, lambda: data.shared_panel, cutoff, levels)
+def _prepared(data: RetailData, cutoff: int, levels: Sequence[Level] = LEVELS) -> Metric:
+    return Metric.prepare(data.histories().checkpointed(), cutoff, levels)

@@ -5,10 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.cluster import distinct_values
 from shelfcast.functions.calendar import parse_date
 from shelfcast.functions.days import day_number, days_of
 from shelfcast.operators.forecasts import Forecasts
-from shelfcast.operators.panel import PackedSales, pack_sales
+from shelfcast.operators.histories import Histories
+from shelfcast.operators.panel import PricedSales, panel_rows, price_sales
 from shelfcast.schema import (
     EVENT_COLUMNS,
     FLAG_COLUMNS,
@@ -107,6 +109,11 @@ class RetailData:
         typed = {"d": day_number(F.col("d")), "date": parse_date(F.col("date"))}
         return self.read("retail_calendar").withColumns(typed)
 
+    @cached_property
+    def calendar_days(self) -> list[int]:
+        """The calendar's day numbers, in order."""
+        return distinct_values(self.calendar, "d")
+
     @cached_property
     def prices(self) -> DataFrame:
         """Weekly prices as delivered, copies included."""
@@ -124,22 +131,21 @@ class RetailData:
 
     @cached_property
     def partitions(self) -> int:
-        """How many tasks the daily rows need. Spark would size them by the far smaller input."""
-        by_size = self.locate("unit_sales").size() // SALES_BYTES_PER_TASK
-        return max(by_size, self.spark.sparkContext.defaultParallelism)
+        """How many tasks the daily rows need, in whole waves over the cluster's cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return cores * (1 + self.locate("unit_sales").size() // (cores * SALES_BYTES_PER_TASK))
 
-    def packed(self, first_day: int = 1) -> PackedSales:
-        """Sales and prices side by side. Day columns before `first_day` are not even read."""
-        return pack_sales(self.sales, self.calendar, self.prices, self.partitions, first_day)
+    def priced_sales(self, first_day: int = 1) -> PricedSales:
+        """Every series' cells from `first_day` on, beside its prices."""
+        return price_sales(self.sales, self.calendar, self.prices, self.partitions, first_day)
 
-    def panel(self, first_day: int = 1) -> DataFrame:
-        """The daily panel, for a job that passes over it once."""
-        return self.packed(first_day).panel()
+    def histories(self, first_day: int = 1) -> Histories:
+        """The packed panel from `first_day` on."""
+        return self.priced_sales(first_day).histories()
 
-    @cached_property
-    def shared_panel(self) -> DataFrame:
-        """The daily panel, for a job that passes over it several times."""
-        return self.packed().checkpointed().panel()
+    def panel(self) -> DataFrame:
+        """The long panel."""
+        return panel_rows(self.histories(), self.calendar)
 
     def _read_csv(self, table: str, path: str) -> DataFrame:
         """Read clean CSV files by their header. A bad line fails the job."""

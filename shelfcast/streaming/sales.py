@@ -12,12 +12,12 @@ from shelfcast.operators.features import RECURSIVE_SALES_FEATURES, next_sales_fe
 from shelfcast.operators.feeds import REPORT_ORDER
 from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.hierarchy import roll_up
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, require_days, tail_days
 from shelfcast.operators.selection import day_range
 from shelfcast.operators.windows import reach
 from shelfcast.plans.scoring import saved_metric
 from shelfcast.schema import GROUP_KEY, HORIZON, ROW_KEY, SERIES_COLUMNS
-from shelfcast.sources.inputs import PANEL_TABLES
 from shelfcast.streaming.runner import StreamJob
 
 # A report counts as late from this many days after the day it is about.
@@ -94,7 +94,9 @@ def stream_series_features(
         reporting = job.intake.take_reports(batch).select("id")
         reports = job.intake.reports.read().select(*ROW_KEY, "sold", *REPORT_ORDER)
         rows = reports.unionByName(stored, allowMissingColumns=True).join(reporting, "id", "semi")
-        table.apply(next_sales_features(feeds.current_reports(rows)))
+        current = feeds.current_reports(rows)
+        histories = Histories.from_rows(current, ["sold"], ["id"], job.data.calendar_days)
+        table.apply(next_sales_features(histories))
 
     return job.run(job.feed("daily_reports"), update, table)
 
@@ -111,8 +113,7 @@ def stream_forecast_monitor(
     data, table = job.data, job.workspace.table("scores")
     stored_days = require_days(data.sales)
     cutoff = stored_days[-1] + 1
-    inputs = data.signature(*PANEL_TABLES)
-    metric = saved_metric(job.workspace, inputs, lambda: data.shared_panel, cutoff)
+    metric = saved_metric(data, job.workspace, cutoff)
     repeated = [f"{day_label(day)} as {day_label(day + HORIZON)}" for day in stored_days[-HORIZON:]]
     wide = data.sales.selectExpr("'benchmark' forecaster", "0 constant_id", *SERIES_COLUMNS, *repeated)
 
