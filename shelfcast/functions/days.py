@@ -25,7 +25,7 @@ def day_number(label: Column) -> Column:
     return F.when(label.rlike(rf"\A{DAY_LABEL}\z"), F.substring(label, 3, 9).try_cast("int"))
 
 
-def constant(values: Sequence, kind: str) -> Column:
+def constant(values: Iterable, kind: str) -> Column:
     """A constant array of that type, built in one call to Spark instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), kind)
 

@@ -6,7 +6,7 @@ and the daily rows only come into being afterwards.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import broadcast_if_small, small_frame
 from shelfcast.functions.days import constant, day_label, int_array
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.reshape import day_strips, require_days
+from shelfcast.operators.reshape import day_strips, fail_on_repeated_day, require_days
 from shelfcast.operators.selection import on_days
 from shelfcast.schema import ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, SERIES_COLUMNS, SERIES_KEY
 
+MASK_BITS = 64
+RUN_FIELDS = "first int, last int, sell_price double"
+
 
 @dataclass(frozen=True)
 class PricedSales:
@@ -74,31 +77,28 @@ class PricedSales:
 def price_sales(
     sales: DataFrame, calendar: DataFrame, prices: DataFrame, partitions: int, first_day: int = 1
 ) -> PricedSales:
-    """Join wide sales to their prices. Day columns before `first_day` are not even read."""
+    """Join wide sales to their prices. Day columns before `first_day` are not even read.
+
+    A series with two rows, or with two different prices for a week, fails the job.
+    """
     days = require_days(sales, first_day)
     weeks = dict(on_days(calendar, days).select("d", "wm_yr_wk").collect())
-    runs = []
-    for week, members in groupby(enumerate(days), lambda member: weeks.get(member[1])):
-        slots = [slot for slot, _ in members]
-        runs.append((week, slots[0], slots[-1]))
-    run_table = small_frame(sales.sparkSession, runs, "wm_yr_wk bigint, first int, last int")
-
-    # The set drops copies of a price before the shuffle, and holds at most one entry per run.
-    priced = (
-        prices.where(F.col("wm_yr_wk").between(*_span(weeks.values())))
-        .join(F.broadcast(run_table), "wm_yr_wk")
-        .groupBy(*SERIES_KEY)
-        .agg(F.expr("sort_array(collect_set(struct(first, last, sell_price))) as priced"))
-    )
     cells = (
         day_strips(sales, SERIES_COLUMNS, days)
         .repartition(partitions, *SERIES_KEY)
         .groupBy(*SERIES_COLUMNS)
-        .agg(F.expr("flatten(sort_array(collect_list(struct(strip, cells))).cells) as cells"))
+        .agg(
+            F.expr("flatten(sort_array(collect_list(struct(strip, cells))).cells) as cells"),
+            F.expr("count_if(strip = 0) as copies"),
+        )
     )
+    priced = _priced_runs(prices, [weeks.get(day) for day in days], partitions)
+    once = F.expr("copies = 1 and size(array_distinct(priced.first)) <=> size(priced)")
     # Neither side may be broadcast: both are far larger in memory than their files suggest.
-    series = cells.join(priced.hint("merge"), list(SERIES_KEY), "left").selectExpr(
-        "0 as constant_id", *SERIES_COLUMNS, "cells", "coalesce(priced, array()) as priced"
+    series = (
+        cells.join(priced.hint("merge"), list(SERIES_KEY), "left")
+        .where(fail_on_repeated_day(once, ["id"]))
+        .selectExpr("0 as constant_id", *SERIES_COLUMNS, "cells", "nvl(priced, array()) as priced")
     )
     return PricedSales(series, days, weeks, partitions)
 
@@ -126,5 +126,27 @@ def join_panel(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
     return dated.join(prices, list(PRICE_KEY)).selectExpr(*PANEL_COLUMNS)
 
 
-def _span(values) -> tuple[int, int]:
-    return min(values, default=1), max(values, default=0)
+def _priced_runs(prices: DataFrame, cell_weeks: Sequence[int | None], partitions: int) -> DataFrame:
+    """Per store and item, `priced`: the runs of cells whose week has a price row.
+
+    A price mostly holds for many weeks. Its rows, copies included, collapse before the shuffle into
+    one bit mask for every 64 runs.
+    """
+    runs = []
+    for week, members in groupby(range(len(cell_weeks)), cell_weeks.__getitem__):
+        slots = list(members)
+        word, bit = divmod(len(runs), MASK_BITS)
+        runs.append({"week": week, "word": word, "bit": bit, "first": slots[0], "last": slots[-1]})
+    places = [(run["week"], run["word"], run["bit"]) for run in runs]
+    bits = small_frame(prices.sparkSession, places, "wm_yr_wk bigint, word int, bit int")
+    masks = (
+        prices.join(F.broadcast(bits), "wm_yr_wk")
+        .groupBy(*SERIES_KEY, "sell_price", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit)) as mask"))
+    )
+    words = constant(batched(runs, MASK_BITS), "array<array<struct<bit int, first int, last int>>>")
+    held = F.filter(words[F.col("word")], lambda run: F.bit_get("mask", run["bit"]) == 1)
+    with_price = F.transform(held, lambda run: F.struct(run["first"], run["last"], "sell_price"))
+    ordered = F.sort_array(F.flatten(F.collect_list(with_price)))
+    series = masks.repartition(partitions, *SERIES_KEY).groupBy(*SERIES_KEY)
+    return series.agg(ordered.cast(f"array<struct<{RUN_FIELDS}>>").alias("priced"))
