@@ -95,7 +95,14 @@ class Histories:
                     return back(frames[replace(feature, shift=0)], shift)
 
         series = _with_trailing(self.series, frames) if frames else self.series
-        return series.selectExpr("*", "posexplode(d) as (_row, _day)").selectExpr(
+        # From a plain explode or a nullable array, Spark would infer filters, push them down and
+        # compute every array a second time to test them.
+        safe = [
+            f"nvl({name}, array()) as {name}" if kind.startswith("array") else name
+            for name, kind in series.dtypes
+        ]
+        exploded = series.selectExpr(*safe).selectExpr("*", "posexplode_outer(d) as (_row, _day)")
+        return exploded.where("_row is not null").selectExpr(
             *[f"{name}[_row] as {name}" if name in lists else name for name in columns],
             *[f"{value(feature)} as {name}" for name, feature in features.items()],
         )

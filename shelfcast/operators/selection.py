@@ -1,13 +1,12 @@
 """Choosing rows: by day, by chance, by recency and by position."""
 
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, collect_bounded, small_frame
-from shelfcast.functions.days import int_array
 from shelfcast.schema import ROW_KEY
 
 DRAW_STEPS = 1_000_000
@@ -24,8 +23,13 @@ def day_range(rows: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def on_days(calendar: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The calendar rows of `days`. They cannot outnumber the list, so they may be broadcast."""
-    return calendar.where(F.array_contains(int_array(days), F.col("d")))
+    """The calendar rows of the sorted `days`. That list bounds them, so they may be broadcast.
+
+    The test is by ranges, because Spark copies it to the other side of any join on `d`.
+    """
+    runs = [list(run) for _, run in groupby(enumerate(days), lambda entry: entry[1] - entry[0])]
+    ranges = [f"d between {run[0][1]} and {run[-1][1]}" for run in runs]
+    return calendar.where(" or ".join(ranges) or "false")
 
 
 def trailing_days(rows: DataFrame, days: int) -> DataFrame:
