@@ -23,6 +23,8 @@ BROADCAST_ROWS = BROADCAST_BYTES // 128
 # The limit for lists that do not grow with the number of series, such as calendar days.
 COLLECT_ROWS = 100_000
 CONCURRENT_JOBS = 4
+# A stored cell takes about a byte, so this much of a wide table is some million daily rows.
+WIDE_BYTES_PER_TASK = 4 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None):
@@ -74,6 +76,15 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def task_count(spark: SparkSession, stored_bytes: int) -> int:
+    """How many tasks it takes to unpack stored wide rows, in whole waves over the cluster's cores.
+
+    Spark would go by the size of the wide rows, which is a tiny part of that of the daily rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * (1 + stored_bytes // (cores * WIDE_BYTES_PER_TASK))
+
+
 def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
     """Broadcast a join side whose row count allows it. A larger one is joined by shuffle."""
     rows = frame.count() if rows is None else rows

@@ -3,7 +3,7 @@
 These helpers run inside tasks on Arrow batches. They turn nulls into NaN and back.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,55 +16,90 @@ NOISE = 1e-6
 CHUNK_ROWS = 32
 
 
-def chunks(batches: Iterable) -> Iterator:
-    """Arrow batches or arrays, cut into pieces of at most `CHUNK_ROWS` rows."""
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into pieces of at most `CHUNK_ROWS` rows."""
     for batch in batches:
         yield from (batch.slice(start, CHUNK_ROWS) for start in range(0, len(batch), CHUNK_ROWS))
 
 
-def flat(lists: pa.ListArray) -> np.ndarray:
-    """All elements of a list column, one list after the other."""
-    return np.asarray(lists.flatten().to_numpy(zero_copy_only=False), np.float64)
+def nullable(values: np.ndarray) -> pa.Array:
+    """The values as an Arrow array, with null for NaN."""
+    return pa.array(values, from_pandas=True)
 
 
 def nested(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
-    """The opposite of `flat`: lists of the given lengths."""
+    """The values as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), from_pandas=True))
+    return pa.ListArray.from_arrays(offsets, nullable(values.ravel()))
 
 
-def on_axis(days: pa.ListArray, axis: np.ndarray, columns: Sequence) -> np.ndarray:
-    """Spread flat `columns` over an axis that has all their `days`, by row, column and day.
+class SeriesBatch:
+    """Some series laid end to end, so that one array operation serves them all.
 
-    Nulls and days without a value become 0.
+    `owner` tells for every entry which series it belongs to.
     """
-    dense = np.zeros((len(columns), len(days) * len(axis)))
-    starts = np.repeat(np.arange(len(days)) * len(axis), days.value_lengths())
-    cells = starts + axis.searchsorted(days.flatten())
-    for target, values in zip(dense, columns, strict=True):
-        target[cells] = np.where(np.isnan(values), 0, values)
-    return dense.reshape(len(columns), len(days), len(axis)).swapaxes(0, 1)
 
-
-def trailing(values: np.ndarray, lengths: np.ndarray, rows: int, statistic: str) -> np.ndarray:
-    """For each flat value, a statistic of the `rows` values of its own list that end with it.
-
-    The result is NaN unless all of them exist.
-    """
-    result = np.full(len(values), np.nan)
-    if len(values) >= rows:
-        with np.errstate(divide="ignore", invalid="ignore"):
-            result[rows - 1 :] = _of_every_frame(values, rows, statistic)
-    for start in np.cumsum(lengths) - lengths:
-        result[start : start + rows - 1] = np.nan
-    return result
-
-
-def shifted(values: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
-    """For each flat value, the one `rows` earlier, or NaN if that has another owner."""
-    source = np.arange(len(values)) - rows
-    inside = (source >= 0) & (source < len(values)) & (owners.take(source, mode="clip") == owners)
-    return np.where(inside, values.take(source, mode="clip"), np.nan)
+    def __init__(self, lengths: np.ndarray, columns: Mapping[str, np.ndarray] | pa.RecordBatch):
+        self.lengths = lengths
+        self.columns = columns
+        self.owner = np.repeat(np.arange(len(lengths)), lengths)
+        self._before = np.arange(len(self.owner)) - (np.cumsum(lengths) - lengths)[self.owner]
+        self._results = {}
+
+    @classmethod
+    def of(cls, packed: pa.RecordBatch) -> "SeriesBatch":
+        """A batch of packed series, which have their days in the list column `d`."""
+        return cls(packed["d"].value_lengths().to_numpy(), packed)
+
+    def once(self, key: Hashable, compute: Callable[[], np.ndarray]) -> np.ndarray:
+        """A result that several features share."""
+        if key not in self._results:
+            self._results[key] = compute()
+        return self._results[key]
+
+    def values(self, column: str) -> np.ndarray:
+        """All entries of a column as doubles."""
+        data = self.columns[column]
+        if isinstance(data, np.ndarray):
+            return data
+        return self.once(column, lambda: np.asarray(data.flatten(), np.float64))
+
+    def shifted(self, values: np.ndarray, rows: int) -> np.ndarray:
+        """For each entry, the value `rows` entries earlier in the same series."""
+        result = np.roll(values, rows)
+        after = self.once("entries after", lambda: self.lengths[self.owner] - self._before - 1)
+        result[self._before < rows if rows > 0 else after < -rows] = np.nan
+        return result
+
+    def days_ago(self, values: np.ndarray, days: int) -> np.ndarray:
+        """For each entry, the same series' value of exactly `days` days before."""
+        moment = (self.owner << 32) + self.values("d").astype(np.int64)
+        found = moment.searchsorted(moment - days)
+        return np.where(moment[found] == moment - days, values[found], np.nan)
+
+    def trailing(self, column: str, rows: int, statistic: str) -> np.ndarray:
+        """For each entry, a statistic of the `rows` values that end with it, if all of them exist."""
+
+        def compute() -> np.ndarray:
+            result = np.full(len(self.owner), np.nan)
+            if len(result) >= rows:
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    result[rows - 1 :] = _of_every_frame(self.values(column), rows, statistic)
+            result[self._before < rows - 1] = np.nan
+            return result
+
+        return self.once((column, rows, statistic), compute)
+
+    def slots(self, axis: np.ndarray) -> np.ndarray:
+        """Each entry's place in a matrix with a row per series and a column per day of `axis`."""
+        return self.owner * len(axis) + axis.searchsorted(self.columns["d"].flatten())
+
+    def on_axis(self, axis: np.ndarray, *measures) -> np.ndarray:
+        """The measures by series, measure and day of `axis`. Nulls and absent days become 0."""
+        dense, slots = np.zeros((len(measures), len(self.lengths) * len(axis))), self.slots(axis)
+        for target, values in zip(dense, measures, strict=True):
+            target[slots] = np.where(np.isnan(values), 0, values)
+        return dense.reshape(len(measures), len(self.lengths), len(axis)).swapaxes(0, 1)
 
 
 def _of_every_frame(values: np.ndarray, n: int, statistic: str) -> np.ndarray:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.hierarchy import level_columns, with_groups
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.windows import Lag, Rolling
+from shelfcast.operators.windows import WEEK, Lag, Rolling, WeekdayMean
 from shelfcast.schema import BENEFIT_FLAGS, GROUP_KEY, Level
 
-WEEK = 7
 BASELINE_WEEKS = 4
 # 2 ** 14 buckets give a standard error of 0.8%, and exact counts for small sets.
 SKETCH_BITS = 14
@@ -18,12 +17,13 @@ SKETCH_BITS = 14
 
 def price_changes(histories: Histories, rows: int = WEEK) -> DataFrame:
     """Each price change with the mean sales of the `rows` rows before it and from it on."""
-    changes = histories.rows(
+    changes = histories.feature_rows(
         {
             "old_price": Lag("sell_price", 1),
             "mean_before": Rolling("sold", rows, 1),
             "mean_after": Rolling("sold", rows, 1 - rows),
-        }
+        },
+        keep=["id", "d", "sell_price"],
     )
     sales_change = F.try_divide("mean_after", "mean_before") - 1
     price_change = F.try_divide("sell_price", "old_price") - 1
@@ -42,15 +42,9 @@ def event_uplift(histories: Histories, calendar: DataFrame) -> DataFrame:
     """Per event and category: units against the same weekday of the four weeks before."""
     names = F.array_distinct(F.array("event_name_1", "event_name_2"))
     events = calendar.select("d", F.explode(names).alias("event_name")).dropna()
-    # The baseline needs exact days, not row offsets, so each event row searches its own series.
-    whole = histories.with_series(histories.series.withColumn("own", F.struct("d", "sold")))
-    earlier = [
-        F.expr(f"double(get(own.sold, int(array_position(own.d, d - {WEEK * week})) - 1))")
-        for week in range(1, BASELINE_WEEKS + 1)
-    ]
+    baseline = {"baseline": WeekdayMean("sold", BASELINE_WEEKS)}
     return (
-        whole.dated_rows(events)
-        .withColumn("baseline", sum(earlier) / BASELINE_WEEKS)
+        histories.dated(histories.feature_rows(baseline, ["cat_id", "d", "sold"]), events)
         .where("sold + baseline is not null")
         .groupBy("event_name", "cat_id")
         .agg(

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import NO_EVENT, date_parts, has_event
 from shelfcast.operators.histories import Histories, first_sale, first_sale_position
-from shelfcast.operators.selection import complete, day_range, drawn
+from shelfcast.operators.selection import complete, drawn
 from shelfcast.operators.windows import Difference, Feature, Lag, Rolling
-from shelfcast.schema import CUTOFF, EVENT_COLUMNS, FLAG_COLUMNS, HIERARCHY_COLUMNS, HORIZON
+from shelfcast.schema import (
+    CUTOFF,
+    EVENT_COLUMNS,
+    FLAG_COLUMNS,
+    HIERARCHY_COLUMNS,
+    HORIZON,
+    ROW_KEY,
+    SERIES_COLUMNS,
+)
 
 # The (rows, shift) frames of the global model. No shift is below the horizon, so every forecast
 # day's inputs are known at the cutoff.
@@ -107,7 +115,7 @@ def day_features(calendar: DataFrame) -> DataFrame:
 
 def global_feature_rows(histories: Histories) -> DataFrame:
     """Every row's sales and price, with the global model's means of them."""
-    return histories.rows(GLOBAL_FEATURES).selectExpr("id", "d", "sold", *GLOBAL_NUMBERS)
+    return histories.feature_rows(GLOBAL_FEATURES, [*ROW_KEY, "sold", "sell_price"])
 
 
 def direct_training_rows(
@@ -121,23 +129,30 @@ def direct_training_rows(
     """
     targets = horizon_target_set("sold", horizon)
     all_targets = {"all_targets": Rolling("sold", horizon, 1 - horizon, "count")}
-    view = training_view(histories, cutoff)
-    rows = view.dated_rows(calendar, DIRECT_FEATURES | targets | all_targets)
+    rows = training_view(histories, cutoff).feature_rows(
+        DIRECT_FEATURES | targets | all_targets,
+        [*SERIES_COLUMNS, "d", "sell_price"],
+        range(cutoff - DIRECT_HISTORY_DAYS, cutoff + 1),
+    )
     subset = (
         F.when(F.col("d") == cutoff, "forecast")
         .when(F.col("d") > cutoff - 2 * horizon, "valid")
         .otherwise("train")
     )
     return (
-        day_range(rows, cutoff - DIRECT_HISTORY_DAYS, cutoff)
+        histories.dated(rows, calendar)
         .where(complete(DIRECT_NUMBERS) & ((F.col("d") == cutoff) | complete(all_targets)))
         .select("id", "d", *DIRECT_CATEGORIES, *DIRECT_NUMBERS, *targets, subset.alias("subset"))
     )
 
 
-def recursive_view(histories: Histories, cutoff: int = CUTOFF) -> Histories:
-    """The recent days that the recursive model learns from. Earlier days are not looked at."""
-    return training_view(histories, cutoff).since(cutoff - RECURSIVE_HISTORY_DAYS)
+def recursive_feature_rows(
+    histories: Histories, cutoff: int = CUTOFF, ids: Sequence[str] = ("id",)
+) -> DataFrame:
+    """The recursive model's training days with its features. Earlier days are not looked at."""
+    days = range(cutoff - RECURSIVE_HISTORY_DAYS, cutoff)
+    recent = training_view(histories, cutoff).since(days.start)
+    return recent.feature_rows(RECURSIVE_FEATURES, [*ids, "d", "target_sold"], days)
 
 
 def recursive_training_rows(
@@ -149,16 +164,20 @@ def recursive_training_rows(
 ) -> DataFrame:
     """The recursive model's complete rows, each drawn into the `subset` 'train' or 'valid'."""
     needed = [*RECURSIVE_FEATURES, "target_sold"]
-    rows = recursive_view(histories, cutoff).dated_rows(day_features(calendar), RECURSIVE_FEATURES)
+    rows = recursive_feature_rows(histories, cutoff, SERIES_COLUMNS)
     subset = F.when(drawn(valid_share, seed), "valid").otherwise("train")
-    usable = rows.where((F.col("d") < cutoff) & complete(needed))
+    usable = histories.dated(rows.where(complete(needed)), day_features(calendar))
     return usable.select("id", "d", *RECURSIVE_CATEGORIES, *needed, subset.alias("subset"))
 
 
 def next_sales_features(histories: Histories) -> DataFrame:
     """Per series: its `last_day`, and the recursive sales features of the row that comes next."""
     extended = histories.series.selectExpr(
-        "id", "array_max(d) as last_day", "d || array(null) as d", "sold || array(null) as sold"
+        "id",
+        "array_max(d) as last_day",
+        "d || array(array_max(d) + 1) as d",
+        "sold || array(null) as sold",
     )
-    rows = histories.with_series(extended).rows(RECURSIVE_SALES_FEATURES)
-    return rows.where("d is null").select("id", "last_day", *RECURSIVE_SALES_FEATURES)
+    keep = [*ROW_KEY, "last_day"]
+    rows = histories.with_series(extended).feature_rows(RECURSIVE_SALES_FEATURES, keep)
+    return rows.where("d > last_day").drop("d")

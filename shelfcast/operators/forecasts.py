@@ -10,7 +10,6 @@ from shelfcast.cluster import distinct_values
 from shelfcast.functions.days import day_label
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, pivot_days, require_days
-from shelfcast.operators.windows import Lag
 from shelfcast.schema import HORIZON, ID_COLUMNS, ROW_KEY
 
 # Forecasters are people or models. Far more names than this mean that the column is wrong.
@@ -62,7 +61,8 @@ class Forecasts:
 
 def seasonal_naive(histories: Histories, days: Sequence[int], lag: int = HORIZON) -> Forecasts:
     """The benchmark forecast: every row repeats the sales of `lag` rows earlier."""
-    return Forecasts.from_rows(histories.rows({"forecast": Lag("sold", lag)}), days, "benchmark")
+    lagged = histories.series.selectExpr("*", f"array_repeat(null, {lag}) || sold as forecast")
+    return Forecasts.from_rows(histories.with_series(lagged).rows(), days, "benchmark")
 
 
 def splice_forecasts(history: DataFrame, forecasts: Forecasts, cutoff: int) -> DataFrame:

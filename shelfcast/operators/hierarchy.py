@@ -91,7 +91,8 @@ def daily_sums(
     axis = np.array(histories.days, np.int32)
 
     def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
-        return arrays.on_axis(batch["d"], axis, [1, *[arrays.flat(batch[m]) for m in measures]])
+        series = arrays.SeriesBatch.of(batch)
+        return series.on_axis(axis, 1, *map(series.values, measures))
 
     def by_measure(sums: np.ndarray) -> Mapping[str, pa.Array]:
         return from_sums(sums.reshape(len(sums), 1 + len(measures), len(axis)).swapaxes(0, 1))

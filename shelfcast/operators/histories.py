@@ -5,19 +5,21 @@ the chain grows. Joins and shuffles move these rows instead of a thousand times
 and a lag is an array lookup that needs no sort or window.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from shelfcast.cluster import checkpoint, distinct_values
-from shelfcast.functions import arrays
+from shelfcast.functions.arrays import SeriesBatch, chunks, nullable
 from shelfcast.operators.reshape import fail_on_repeated_day
 from shelfcast.operators.selection import on_days
-from shelfcast.operators.windows import Difference, Feature, Lag, Rolling
-from shelfcast.schema import ID_COLUMNS
+from shelfcast.operators.windows import Feature
+from shelfcast.schema import ID_COLUMNS, ROW_KEY
 
 
 @dataclass(frozen=True)
@@ -70,42 +72,52 @@ class Histories:
         """Drop the days before `first_day`."""
         return self.skip(F.size(F.filter("d", lambda day: day < first_day)))
 
-    def dated_rows(
-        self, calendar: DataFrame, features: Mapping[str, Feature] | None = None
-    ) -> DataFrame:
-        """`rows` with the columns of a table that has one row per day."""
-        return self.rows(features).join(F.broadcast(on_days(calendar, self.days)), "d")
-
-    def rows(self, features: Mapping[str, Feature] | None = None) -> DataFrame:
-        """One row per series and day, with a double column for each feature."""
-        features, columns, lists = features or {}, self.series.columns, self.arrays
-        frames = [replace(f, shift=0) for f in features.values() if isinstance(f, Rolling)]
-        frames = {frame: f"frame_{n}" for n, frame in enumerate(dict.fromkeys(frames))}
-
-        def back(array: str, rows: int) -> str:
-            return f"double(get({array}, _row - {rows}))"
-
-        def value(feature: Feature) -> str:
-            match feature:
-                case Lag(column, rows):
-                    return back(column, rows)
-                case Difference(column, rows, shift):
-                    return f"{back(column, shift)} - {back(column, shift + rows)}"
-                case Rolling(shift=shift):
-                    return back(frames[replace(feature, shift=0)], shift)
-
-        series = _with_trailing(self.series, frames) if frames else self.series
+    def rows(self) -> DataFrame:
+        """One row per series and day."""
+        columns, lists = self.series.columns, self.arrays
         # From a plain explode or a nullable array, Spark would infer filters, push them down and
         # compute every array a second time to test them.
-        safe = [
-            f"nvl({name}, array()) as {name}" if kind.startswith("array") else name
-            for name, kind in series.dtypes
+        safe = [f"nvl({name}, array()) as {name}" if name in lists else name for name in columns]
+        days = self.series.selectExpr(*safe).selectExpr("*", "posexplode_outer(d) as (_row, _day)")
+        picked = [f"{name}[_row] as {name}" if name in lists else name for name in columns]
+        return days.where("_row is not null").selectExpr(*picked)
+
+    def feature_rows(
+        self,
+        features: Mapping[str, Feature],
+        keep: Sequence[str] = ROW_KEY,
+        days: range | None = None,
+    ) -> DataFrame:
+        """The `keep` columns and the features of every row, or of the rows of `days`.
+
+        Features always see the whole series. Spark's window functions would sort the daily rows and
+        add up every frame anew, which takes ten times as long or more.
+        """
+        lists, schema = self.arrays, self.series.schema
+        fields = [
+            StructField(name, schema[name].dataType.elementType) if name in lists else schema[name]
+            for name in keep
         ]
-        exploded = series.selectExpr(*safe).selectExpr("*", "posexplode_outer(d) as (_row, _day)")
-        return exploded.where("_row is not null").selectExpr(
-            *[f"{name}[_row] as {name}" if name in lists else name for name in columns],
-            *[f"{value(feature)} as {name}" for name, feature in features.items()],
-        )
+
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                series, day = SeriesBatch.of(chunk), np.asarray(chunk["d"].flatten())
+                wanted = slice(None) if days is None else (day >= days.start) & (day < days.stop)
+                entries, owners = np.arange(len(day))[wanted], series.owner[wanted]
+                kept = {
+                    n: chunk[n].flatten().take(entries) if n in lists else chunk[n].take(owners)
+                    for n in keep
+                }
+                computed = {n: nullable(f.evaluate(series)[wanted]) for n, f in features.items()}
+                yield pa.record_batch(kept | computed)
+
+        inputs = dict.fromkeys(["d", *keep, *(feature.column for feature in features.values())])
+        output = StructType([*fields, *(StructField(name, DoubleType()) for name in features)])
+        return self.series.selectExpr(*inputs).mapInArrow(unpack, output.toNullable())
+
+    def dated(self, rows: DataFrame, calendar: DataFrame) -> DataFrame:
+        """Daily rows of these series, joined to a table that is keyed by day."""
+        return rows.join(F.broadcast(on_days(calendar, self.days)), "d")
 
 
 def first_sale_position() -> Column:
@@ -116,19 +128,3 @@ def first_sale_position() -> Column:
 def first_sale() -> Column:
     """The first day of a packed series with sales above 0, or null."""
     return F.get("d", first_sale_position())
-
-
-def _with_trailing(series: DataFrame, frames: Mapping[Rolling, str]) -> DataFrame:
-    """Add an array per frame, with the statistic of the rows that end at each position."""
-
-    @F.arrow_udf(", ".join(f"{name} array<double>" for name in frames.values()))
-    def trailing(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in arrays.chunks(batches):
-            lengths = chunk.field(0).value_lengths().to_numpy()
-            values = {field.name: arrays.flat(chunk.field(field.name)) for field in chunk.type}
-            results = [arrays.trailing(values[f.column], lengths, f.rows, f.statistic) for f in frames]
-            lists = [arrays.nested(result, lengths) for result in results]
-            yield pa.StructArray.from_arrays(lists, list(frames.values()))
-
-    inputs = F.struct(*sorted({frame.column for frame in frames}))
-    return series.withColumn("_trailing", trailing(inputs)).select(*series.columns, "_trailing.*")

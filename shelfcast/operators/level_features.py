@@ -1,16 +1,16 @@
 """Rolling statistics of each hierarchy group's daily sums, and their way back onto panel rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import BROADCAST_BYTES, checkpoint, small_frame
-from shelfcast.functions import arrays
+from shelfcast.cluster import BROADCAST_BYTES, checkpoint
+from shelfcast.functions.arrays import SeriesBatch
 from shelfcast.operators.hierarchy import daily_sums, group_histories, group_key
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.windows import Feature, Rolling
@@ -38,62 +38,75 @@ class LevelWindows:
             for statistic in self.statistics
         }
 
-    def columns(self) -> list[str]:
-        """The names of all levels' features."""
-        return [name for level in self.levels for name in self.features(level)]
-
 
 def level_statistics(histories: Histories, windows: LevelWindows) -> DataFrame:
     """The features of every group on every day on which it has rows."""
-    features = windows.features()
     groups = group_histories(histories, windows.inputs, windows.levels)
-    return groups.rows(features).selectExpr(*GROUP_KEY, "d", *features)
+    return groups.feature_rows(windows.features(), [*GROUP_KEY, "d"])
 
 
-def rows_with_level_statistics(
-    histories: Histories, windows: LevelWindows, features: Mapping[str, Feature] | None = None
-) -> DataFrame:
-    """`histories.rows(features)`, each with the statistics of its group on every level.
+def attach_levels(histories: Histories, windows: LevelWindows) -> tuple[Histories, dict[str, Feature]]:
+    """The series linked to their groups, and features that give each day its groups' statistics.
 
-    A series is joined to each of its groups once, and its days then look their values up. The
-    levels with the fewest groups, where the largest groups are, are broadcast as far as they fit.
+    The levels with the fewest groups, where the largest groups are, are broadcast as far as they
+    fit. On each other level, a series is joined to its group once, not once per day.
     """
     groups = checkpoint(_statistics_on_axis(histories, windows))
     counts = sorted(groups.groupBy("level_id").count().collect(), key=lambda row: row["count"])
     group_bytes = 8 * len(histories.days) * len(windows.features())
     sizes = accumulate(row["count"] * group_bytes for row in counts)
     small = [row.level_id for row, size in zip(counts, sizes) if size <= BROADCAST_BYTES]
+    shared = groups.sparkSession.sparkContext.broadcast(
+        {(n, key): table for n, key, table in groups.where(F.col("level_id").isin(small)).collect()}
+    )
+
+    series, axis, features = histories.series, np.array(histories.days, np.int32), {}
+    for level_id, level in enumerate(windows.levels, 1):
+        column = f"level_{level_id}"
+        if level_id in small:
+            series = series.selectExpr("*", f"{group_key(level)} as {column}")
+        else:
+            side = groups.where(F.col("level_id") == level_id).withColumnRenamed("table", column)
+            joined = series.join(side.hint("merge"), F.expr(f"group_key = {group_key(level)}"))
+            series = joined.drop(*GROUP_KEY)
+        for position, name in enumerate(windows.features(level)):
+            lookup = shared if level_id in small else None
+            features[name] = _GroupStatistic(column, level_id, position, axis, lookup)
+    return histories.with_series(series), features
+
+
+@dataclass(frozen=True)
+class _GroupStatistic:
+    """One column of a group's table. `column` has that table, or its key in the `shared` ones."""
+
+    column: str
+    level_id: int
+    position: int
+    axis: np.ndarray
+    shared: Broadcast | None
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        def tables() -> list[np.ndarray]:
+            found = series.columns[self.column].to_pylist()
+            if self.shared:
+                found = [self.shared.value[self.level_id, key] for key in found]
+            return [np.frombuffer(table).reshape(-1, len(self.axis)) for table in found]
 
-    series, lookups = histories.series, []
-    for level_id, level in sorted(enumerate(windows.levels, 1), key=lambda x: x[0] in small):
-        side = groups.where(F.col("level_id").isin(small) == (level_id in small)).selectExpr(
-            "concat(level_id, '/', group_key) as _group", f"statistics as _level_{level_id}"
-        )
-        side = F.broadcast(side) if level_id in small else side.hint("merge")
-        keyed = series.withColumn("_group", F.expr(f"concat('{level_id}/', {group_key(level)})"))
-        series = keyed.join(side, "_group")
-        lookups += [
-            f"_level_{level_id}.cells[_slot * {len(windows.features())} + {n}] as {name}"
-            for n, name in enumerate(windows.features(level))
-        ]
-    slots = small_frame(series.sparkSession, enumerate(histories.days), "_slot int, d int")
-    rows = histories.with_series(series).rows(features).join(F.broadcast(slots), "d")
-    return rows.selectExpr(*histories.series.columns, *(features or ()), *lookups)
+        own = np.concatenate([table[self.position] for table in series.once(self.column, tables)])
+        return own.take(series.once("slots", lambda: series.slots(self.axis)))
 
 
 def _statistics_on_axis(histories: Histories, windows: LevelWindows) -> DataFrame:
-    """Per group, `statistics.cells` holds all features of the first day, then of the next, and on."""
-    frames = [(1 + windows.inputs.index(f.column), f) for f in windows.features().values()]
+    """Per group, `table`: the bytes of a matrix with a row per feature and a column per day."""
+    features = list(windows.features().values())
 
-    def statistics(sums: np.ndarray) -> dict[str, pa.Array]:
+    def statistics(sums: np.ndarray) -> dict[str, list[bytes]]:
         present = sums[0] > 0
-        lengths, (group, day) = present.sum(axis=1), present.nonzero()
-        cells = np.full((*present.shape, len(frames)), np.nan)
-        for n, (measure, frame) in enumerate(frames):
-            ending = arrays.trailing(sums[measure][present], lengths, frame.rows, frame.statistic)
-            cells[group, day, n] = arrays.shifted(ending, group, frame.shift)
-        lists = arrays.nested(cells, [cells[0].size] * len(cells))
-        return {"statistics": pa.StructArray.from_arrays([lists], ["cells"])}
-
-    schema = "statistics struct<cells array<double>>"
-    return daily_sums(histories, windows.inputs, windows.levels, statistics, schema)
+        inputs = {name: values[present] for name, values in zip(windows.inputs, sums[1:], strict=True)}
+        groups = SeriesBatch(present.sum(axis=1), inputs)
+        tables = np.full((len(features), *present.shape), np.nan)
+        for cells, feature in zip(tables, features, strict=True):
+            cells[present] = feature.evaluate(groups)
+        return {"table": [table.tobytes() for table in tables.swapaxes(0, 1)]}
+
+    return daily_sums(histories, windows.inputs, windows.levels, statistics, "table binary")

@@ -148,8 +148,9 @@ def metrics_at(
     periods = {f"at_{cutoff}": _Period.at(revenue_by_day, cutoff, horizon) for cutoff in cutoffs}
 
     def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
-        units = arrays.flat(batch[target])
-        dense = arrays.on_axis(batch["d"], axis, [units, units * arrays.flat(batch["sell_price"])])
+        series = arrays.SeriesBatch.of(batch)
+        units = series.values(target)
+        dense = series.on_axis(axis, units, units * series.values("sell_price"))
         recent = [dense[:, 1, period.recent].sum(axis=1) for period in periods.values()]
         return np.column_stack([dense[:, 0], *recent])
 
@@ -196,9 +197,9 @@ class _Period:
             weight = revenue / self.total_revenue
         columns = {
             "first_day": pa.array(np.int32([*self.training, 0])[start], mask=never_sold),
-            "scale": pa.array(scale, from_pandas=True),
+            "scale": arrays.nullable(scale),
             "revenue": pa.array(revenue),
-            "weight": pa.array(weight, from_pandas=True),
+            "weight": arrays.nullable(weight),
             "actuals": arrays.nested(actuals, [width] * len(units)).cast(pa.list_(pa.int64())),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -105,7 +105,7 @@ def price_sales(
 
 def panel_rows(histories: Histories, calendar: DataFrame) -> DataFrame:
     """The long panel."""
-    return histories.dated_rows(calendar).selectExpr(*PANEL_COLUMNS)
+    return histories.dated(histories.rows(), calendar).selectExpr(*PANEL_COLUMNS)
 
 
 def extended(

@@ -38,11 +38,7 @@ def trailing_days(rows: DataFrame, days: int) -> DataFrame:
 
 
 def complete(columns: Iterable[str]) -> Column:
-    """True for rows that have a value in each of these columns.
-
-    This is a test per column. One test over dozens of computed columns, as `dropna` makes, sends
-    Spark's constraint propagation into an exponential search.
-    """
+    """True for rows that have a value in each of these columns."""
     return F.expr(" and ".join(f"{name} is not null" for name in columns))
 
 

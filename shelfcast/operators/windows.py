@@ -1,12 +1,25 @@
-"""Descriptions of lags, differences and rolling statistics along a series.
+"""Lags, differences and rolling statistics along a series.
 
 Positions count rows, so missing days are stepped over, and a feature is null unless every value it
-needs exists. `Histories.rows` computes them, and so does the day-by-day forecast.
+needs exists. `reach` says how many rows back the earliest of those values lies.
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
-from shelfcast.functions.arrays import STATISTICS
+import numpy as np
+
+from shelfcast.functions.arrays import STATISTICS, SeriesBatch
+
+WEEK = 7
+
+
+class Feature(Protocol):
+    """A value for every day of a series, computed from one of its columns."""
+
+    column: str
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray: ...
 
 
 @dataclass(frozen=True)
@@ -16,6 +29,13 @@ class Lag:
     column: str
     rows: int
 
+    @property
+    def reach(self) -> int:
+        return self.rows
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        return series.shifted(series.values(self.column), self.rows)
+
 
 @dataclass(frozen=True)
 class Difference:
@@ -25,6 +45,14 @@ class Difference:
     rows: int
     shift: int = 0
 
+    @property
+    def reach(self) -> int:
+        return self.shift + self.rows
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        values = series.values(self.column)
+        return series.shifted(values, self.shift) - series.shifted(values, self.reach)
+
 
 @dataclass(frozen=True)
 class Rolling:
@@ -41,16 +69,22 @@ class Rolling:
         if self.rows < 1:
             raise ValueError("a rolling frame needs at least one row")
 
+    @property
+    def reach(self) -> int:
+        return self.shift + self.rows - 1
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        return series.shifted(series.trailing(self.column, self.rows, self.statistic), self.shift)
 
-Feature = Lag | Difference | Rolling
 
+@dataclass(frozen=True)
+class WeekdayMean:
+    """The mean over the same weekday of the previous `weeks` weeks. This one counts days."""
+
+    column: str
+    weeks: int
 
-def reach(feature: Feature) -> int:
-    """How many rows back the earliest value lies that a feature uses."""
-    match feature:
-        case Lag(rows=rows):
-            return rows
-        case Difference(rows=rows, shift=shift):
-            return shift + rows
-        case Rolling(rows=rows, shift=shift):
-            return shift + rows - 1
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        values = series.values(self.column)
+        earlier = (series.days_ago(values, WEEK * back) for back in range(1, self.weeks + 1))
+        return sum(earlier) / self.weeks

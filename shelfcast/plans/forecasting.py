@@ -14,7 +14,7 @@ from shelfcast.cluster import concurrently, small_frame, union_all
 from shelfcast.models.effects import expected_sales, fit_effects
 from shelfcast.models.rules import fading_demand, smoothed_demand
 from shelfcast.models.training import Model
-from shelfcast.models.workflows import Outcome, Workflows
+from shelfcast.models.workflows import MAX_ROUNDS, Outcome, Workflows
 from shelfcast.operators import features
 from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.level_features import LevelWindows
@@ -36,7 +36,7 @@ def global_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Forecast the holdout with one squared-loss model for all series."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -49,7 +49,7 @@ def hierarchy_feature_forecast(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Forecast the holdout with the global model and rolling sales means of every level."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -63,7 +63,7 @@ def direct_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Forecast the holdout with a Poisson model per horizon. A rerun keeps finished horizons."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -76,7 +76,7 @@ def recursive_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Forecast the holdout day by day with one Poisson model that is fed its own forecasts."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -89,7 +89,7 @@ def segment_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
     segment: str = "cat_id",
 ) -> DataFrame:
     """Forecast day by day with a model per segment. A rerun keeps finished segments."""
@@ -103,7 +103,7 @@ def next_day_forecast(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Forecast each holdout day from the actual sales before it, with the saved one-day model."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -116,7 +116,7 @@ def forecast_future_days(
     input_dir: str,
     output_dir: str | None = None,
     rebuild: bool = False,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Train the global model on all history and forecast the priced days of the next four weeks."""
     run = _Run(spark, input_dir, output_dir, rebuild, None, max_rounds)
@@ -130,7 +130,7 @@ def learning_curve(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Track the global model's training and validation error round by round."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
@@ -144,7 +144,7 @@ def top_features(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
     places: int = 50,
 ) -> DataFrame:
     """Rank the recursive model's inputs by their share of the total split gain."""
@@ -159,7 +159,7 @@ def compare_workflows(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Run the three workflows on one panel, rank them by WRMSSE and submit the best.
 
@@ -213,8 +213,9 @@ def direct_forecast_fixed(
 ) -> DataFrame:
     """Forecast every day from the cutoff day's features, with an SQL expression per horizon."""
     history = features.training_view(RetailData(spark, input_dir).histories(), cutoff)
-    rows = history.rows(features.DIRECT_FEATURES)
-    origins = rows.where((F.col("d") == cutoff) & complete(features.DIRECT_NUMBERS))
+    keep, origin_day = [*ROW_KEY, "sell_price"], range(cutoff, cutoff + 1)
+    rows = history.feature_rows(features.DIRECT_FEATURES, keep, origin_day)
+    origins = rows.where(complete(features.DIRECT_NUMBERS))
     return forecast_directly(origins, [F.expr(predictor) for predictor in predictors])
 
 
@@ -223,7 +224,8 @@ def poisson_effects_fit(
 ) -> DataFrame:
     """Fit sales as a product of series, weekday, month and year factors, and forecast with them."""
     data = RetailData(spark, input_dir)
-    training, holdout = time_split(data.histories().checkpointed().dated_rows(data.calendar), cutoff)
+    histories = data.histories().checkpointed()
+    training, holdout = time_split(histories.dated(histories.rows(), data.calendar), cutoff)
     effects = fit_effects(training)
     workspace = Workspace(spark, output_dir)
     report = small_frame(spark, [(effects.rounds, effects.converged)], "rounds int, converged boolean")
@@ -248,7 +250,7 @@ class _Run:
         output_dir: str | None,
         rebuild: bool,
         cutoff: int | None,
-        max_rounds: int | None,
+        max_rounds: int,
     ):
         self.spark = spark
         self.data = data = RetailData(spark, input_dir)

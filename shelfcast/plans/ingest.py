@@ -8,7 +8,7 @@ one key, the last line of the file with the greatest name wins.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import concurrently, stage, union_all
+from shelfcast.cluster import concurrently, stage, task_count, union_all
 from shelfcast.functions.days import day_number
 from shelfcast.operators.panel import join_panel
 from shelfcast.sources import deliveries
@@ -74,8 +74,8 @@ class _Delivery:
     def __init__(self, data: RetailData, workspace: Workspace, layout: Layout):
         self.data, self.workspace, self.layout = data, workspace, layout
         self.files = data.root / layout.folder
-        source = self.files if self.files.exists() else data.locate(layout.line_table)
-        self.signature = source.signature()
+        self.source = self.files if self.files.exists() else data.locate(layout.line_table)
+        self.signature = self.source.signature()
 
     def check(self) -> DataFrame:
         if self.files.exists():
@@ -91,6 +91,7 @@ class _Delivery:
             checked = stage(self.check())
             rejected = deliveries.rejected_lines(checked, self.layout)
             self.workspace.table(f"quarantine/{self.layout.kind}").save(rejected)
-            return deliveries.typed_rows(checked, self.layout)
+            partitions = task_count(self.data.spark, self.source.size())
+            return deliveries.typed_rows(checked, self.layout, partitions)
 
         return self.workspace.materialize(f"delivered_{self.layout.kind}", self.signature, build)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import checkpoint, concurrently, union_all
 from shelfcast.operators.audit import forecast_problems
-from shelfcast.operators.forecasts import Forecasts, seasonal_naive, splice_forecasts
+from shelfcast.operators.forecasts import seasonal_naive, splice_forecasts
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.metric import Metric, metrics_at
 from shelfcast.schema import CUTOFF, GROUP_KEY, HORIZON, LEVELS, LOOK_BACK_DAYS, Level

@@ -116,9 +116,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row per data line: its typed fields, or its text and the `reason` for rejecting it."""
     body = lines.where("line_no > 1 and line_text != ''")
-    split = body.join(_headers(lines, layout), "file_name", "left").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    # Exploding a single element keeps the optimizer from splitting the line anew for every field.
+    fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
+    split = body.join(_headers(lines, layout), "file_name", "left").withColumn("fields", fields)
     texts = {name: F.get("fields", F.col("places")[n]) for n, name in enumerate(layout.fields)}
     values = {name.lower(): rule.parse(texts[name]) for name, rule in layout.fields.items()}
     accepted = [rule.accepts(texts[name]) for name, rule in layout.fields.items()]
@@ -147,13 +147,13 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason is null").drop("reason", "line_text")
 
 
-def typed_rows(checked: DataFrame, layout: Layout) -> DataFrame:
+def typed_rows(checked: DataFrame, layout: Layout, partitions: int) -> DataFrame:
     """The last accepted line of each key. One with day columns wins whole, then becomes rows."""
     winners = latest(accepted_lines(checked), layout.key, LINE_ORDER)
     columns = [name.lower() for name in layout.fields]
     if not layout.has_days:
         return winners.select(*columns)
-    return winners.selectExpr(
+    return winners.repartition(partitions).selectExpr(
         "0 as constant_id", *columns, "inline(arrays_zip(days, cells)) as (d, sold)"
     )
 

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import distinct_values
+from shelfcast.cluster import distinct_values, task_count
 from shelfcast.functions.calendar import parse_date
 from shelfcast.functions.days import day_number, days_of
 from shelfcast.operators.forecasts import Forecasts
@@ -61,9 +61,6 @@ DAY_CELL_TYPES = {"unit_sales": "int", "candidate_forecasts": "double"}
 PANEL_TABLES = ("unit_sales", "retail_calendar", "sell_prices")
 CSV_OPTIONS = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
 
-# A stored cell takes about a byte, so this much of the wide table unpacks to some million rows.
-SALES_BYTES_PER_TASK = 2 << 20
-
 
 class RetailData:
     """One input folder. Tables are opened on first use and checked for their columns."""
@@ -131,9 +128,8 @@ class RetailData:
 
     @cached_property
     def partitions(self) -> int:
-        """How many tasks the daily rows need, in whole waves over the cluster's cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return cores * (1 + self.locate("unit_sales").size() // (cores * SALES_BYTES_PER_TASK))
+        """How many tasks the daily rows need."""
+        return task_count(self.spark, self.locate("unit_sales").size())
 
     def priced_sales(self, first_day: int = 1) -> PricedSales:
         """Every series' cells from `first_day` on, beside its prices."""

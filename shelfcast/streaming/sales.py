@@ -15,7 +15,6 @@ from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, require_days, tail_days
 from shelfcast.operators.selection import day_range
-from shelfcast.operators.windows import reach
 from shelfcast.plans.scoring import saved_metric
 from shelfcast.schema import GROUP_KEY, HORIZON, ROW_KEY, SERIES_COLUMNS
 from shelfcast.streaming.runner import StreamJob
@@ -87,8 +86,8 @@ def stream_series_features(
     job = StreamJob(spark, "series_features", input_dir, output_dir, files_per_batch, interval)
     table = job.workspace.table("features", ["id"])
     # Reports never remove a day, so the features cannot reach beyond this end of the history.
-    tail = tail_days(job.data.sales, max(map(reach, RECURSIVE_SALES_FEATURES.values())))
-    stored = melt_days(tail, ["id"], "sold")
+    reach = max(feature.reach for feature in RECURSIVE_SALES_FEATURES.values())
+    stored = melt_days(tail_days(job.data.sales, reach), ["id"], "sold")
 
     def update(batch: DataFrame, name: str) -> None:
         reporting = job.intake.take_reports(batch).select("id")

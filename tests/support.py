@@ -32,6 +32,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"values differ in {name}"
 
 
+def files_below(folder) -> set[Path]:
+    """Every file below a folder, to show that a rerun wrote nothing."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
