@@ -25,6 +25,8 @@ COLLECT_ROWS = 100_000
 CONCURRENT_JOBS = 4
 # A stored cell takes about a byte, so this much of a wide table is some million daily rows.
 WIDE_BYTES_PER_TASK = 4 << 20
+# Tasks stream their series. Beyond this many per core, longer tasks beat smaller shuffle blocks.
+MAX_WAVES = 32
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None):
@@ -82,7 +84,7 @@ def task_count(spark: SparkSession, stored_bytes: int) -> int:
     Spark would go by the size of the wide rows, which is a tiny part of that of the daily rows.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores * (1 + stored_bytes // (cores * WIDE_BYTES_PER_TASK))
+    return cores * min(1 + stored_bytes // (cores * WIDE_BYTES_PER_TASK), MAX_WAVES)
 
 
 def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:

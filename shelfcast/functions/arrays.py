@@ -78,7 +78,7 @@ class SeriesBatch:
         return np.where(moment[found] == moment - days, values[found], np.nan)
 
     def trailing(self, column: str, rows: int, statistic: str) -> np.ndarray:
-        """For each entry, a statistic of the `rows` values that end with it, if all of them exist."""
+        """For each entry, a statistic of the `rows` values that end with it, if all exist."""
 
         def compute() -> np.ndarray:
             result = np.full(len(self.owner), np.nan)
@@ -114,8 +114,8 @@ def _of_every_frame(values: np.ndarray, n: int, statistic: str) -> np.ndarray:
         case "count":
             return np.where(np.isnan(total), np.nan, n)
         case "median":
-            ordered = np.sort(sliding_window_view(values, n))
-            return np.where(np.isnan(total), np.nan, ordered[:, [(n - 1) // 2, n // 2]].mean(axis=1))
+            middle = np.sort(sliding_window_view(values, n))[:, [(n - 1) // 2, n // 2]]
+            return np.where(np.isnan(total), np.nan, middle.mean(axis=1))
     moment = _sample_moment(sliding_window_view(values, n), total / n, statistic)
     return np.where(np.abs(moment) < NOISE, 0, np.where(np.isinf(moment), np.nan, moment))
 

@@ -43,7 +43,8 @@ def fit_effects(
     totals = rows.groupBy(*columns).agg(F.sum("sold").alias("units"))
     cells = sorted(collect_bounded(totals, "calendar cells"))
     units = np.array([cell.units for cell in cells], float)
-    values, members = zip(*[np.unique([c[name] for c in cells], return_inverse=True) for name in columns])
+    coded = [np.unique([cell[name] for cell in cells], return_inverse=True) for name in columns]
+    values, members = zip(*coded)
 
     numbers = small_frame(
         spark,
@@ -104,7 +105,8 @@ def _level(cell_factors: np.ndarray) -> Column:
 def _exposure(series: DataFrame, cell_factors: np.ndarray) -> np.ndarray:
     """Per cell, the sum of its rows' series levels."""
     spread = series.select(_level(cell_factors).alias("level"), "cells")
-    sums = spread.selectExpr("level", "inline(cells)").groupBy("cell").agg(F.expr("sum(level * days)"))
+    cells = spread.selectExpr("level", "inline(cells)").groupBy("cell")
+    sums = cells.agg(F.expr("sum(level * days)"))
     return np.array([total for _, total in sorted(sums.collect())])
 
 

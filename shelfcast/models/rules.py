@@ -7,7 +7,12 @@ import numpy as np
 from shelfcast.schema import HORIZON
 
 BASE_DEMAND = 0.05
-SALES_WEIGHTS = {"sold_shift_1": 0.2, "sold_shift_7": 0.2, "rmean_s1_w28": 0.35, "rmean_s7_w28": 0.2}
+SALES_WEIGHTS = {
+    "sold_shift_1": 0.2,
+    "sold_shift_7": 0.2,
+    "rmean_s1_w28": 0.35,
+    "rmean_s7_w28": 0.2,
+}
 PRICE_SENSITIVITY = 0.05
 
 

@@ -40,7 +40,8 @@ def encode(table: DataFrame, key: str, codes: DataFrame) -> DataFrame:
         code = F.max(F.when(F.col("column_name") == name, F.col("code")))
         return F.coalesce(code, F.lit(fallback.get(name, 0))).alias(f"{name}_code")
 
-    return cells.join(codes, ["column_name", "value"], "left").groupBy(key).agg(*map(code_of, columns))
+    coded = cells.join(codes, ["column_name", "value"], "left")
+    return coded.groupBy(key).agg(*map(code_of, columns))
 
 
 def _values(table: DataFrame) -> DataFrame:

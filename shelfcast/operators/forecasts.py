@@ -18,7 +18,7 @@ MAX_FORECASTERS = 10_000
 
 @dataclass(frozen=True)
 class Forecasts:
-    """`wide` has `forecaster`, the ids and day columns. A series' repeated rows add up.
+    """`wide` has one row per `forecaster` and series, with the ids and a column per day.
 
     `forecasters` lists everyone to be scored, even if none of their rows was usable.
     """
@@ -28,9 +28,9 @@ class Forecasts:
 
     @classmethod
     def handed_in(cls, candidates: DataFrame, series: DataFrame) -> "Forecasts":
-        """Restore the hierarchy ids of rows that have only `id`. Unknown ids are dropped."""
+        """Add up repeated rows and restore their hierarchy ids. Unknown ids are dropped."""
         names = distinct_values(candidates, "forecaster", MAX_FORECASTERS)
-        return cls(candidates.join(series, "id"), names)
+        return cls(_combine_days(candidates, ["forecaster", "id"], "sum").join(series, "id"), names)
 
     @classmethod
     def from_rows(cls, rows: DataFrame, days: Sequence[int], name: str) -> "Forecasts":
@@ -43,14 +43,12 @@ class Forecasts:
 
     def rows(self) -> DataFrame:
         """One row per forecaster, series and day that has a value."""
-        keys = ["forecaster", *ID_COLUMNS]
-        summed = _combine_days(self.wide, keys, "sum")
-        return melt_days(summed, keys, "forecast").where("forecast is not null")
+        days = melt_days(self.wide, ["forecaster", *ID_COLUMNS], "forecast")
+        return days.where("forecast is not null")
 
     def blend(self, name: str) -> "Forecasts":
         """Per series and day, the plain mean over the forecasters that have a value."""
-        summed = _combine_days(self.wide, ["forecaster", *ID_COLUMNS], "sum")
-        means = _combine_days(summed, ID_COLUMNS, "avg")
+        means = _combine_days(self.wide, ID_COLUMNS, "avg")
         return Forecasts(means.withColumn("forecaster", F.lit(name)), [name])
 
     def joined_by(self, other: "Forecasts") -> "Forecasts":

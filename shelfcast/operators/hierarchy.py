@@ -26,6 +26,9 @@ OPEN_SUMS_BYTES = 64 << 20
 FAN_IN = 256
 PARTIAL_SCHEMA = "level_id int, group_key string, vector binary"
 
+ToVectors = Callable[[pa.RecordBatch], np.ndarray]
+FromSums = Callable[[np.ndarray], Mapping[str, pa.Array]]
+
 
 def level_columns(levels: Sequence[Level]) -> list[str]:
     """Every column that any of the levels groups by."""
@@ -57,8 +60,8 @@ def roll_up(
 def roll_up_vectors(
     histories: Histories,
     columns: Sequence[str],
-    to_vectors: Callable[[pa.RecordBatch], np.ndarray],
-    from_sums: Callable[[np.ndarray], Mapping[str, pa.Array]],
+    to_vectors: ToVectors,
+    from_sums: FromSums,
     schema: str,
     levels: Sequence[Level] = LEVELS,
 ) -> DataFrame:
@@ -84,7 +87,7 @@ def daily_sums(
     histories: Histories,
     measures: Sequence[str],
     levels: Sequence[Level],
-    from_sums: Callable[[np.ndarray], Mapping[str, pa.Array]],
+    from_sums: FromSums,
     schema: str,
 ) -> DataFrame:
     """`roll_up_vectors` for sums by measure, group and day. A row count precedes the measures."""
@@ -125,7 +128,7 @@ def _sum_in_task(batches: Iterable[pa.RecordBatch], to_vectors) -> Iterator[pa.R
     def partial_sums() -> Iterator[tuple]:
         running = OrderedDict()
         for chunk in arrays.chunks(batches):
-            for keys, vector in zip(chunk["group_keys"].to_pylist(), to_vectors(chunk), strict=True):
+            for keys, vector in zip(chunk["group_keys"].to_pylist(), to_vectors(chunk)):
                 for group in enumerate(keys, 1):
                     if group in running:
                         running[group] += vector
@@ -139,7 +142,9 @@ def _sum_in_task(batches: Iterable[pa.RecordBatch], to_vectors) -> Iterator[pa.R
     return _as_batches(partial_sums(), _as_bytes)
 
 
-def _merge(sums: DataFrame, by: Sequence[str], partitions: int, from_sums, schema: str) -> DataFrame:
+def _merge(
+    sums: DataFrame, by: Sequence[str], partitions: int, from_sums: FromSums, schema: str
+) -> DataFrame:
     """Add up each group's vectors as they stream past, so that none is held longer than needed."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

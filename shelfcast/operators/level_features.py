@@ -1,6 +1,6 @@
 """Rolling statistics of each hierarchy group's daily sums, and their way back onto panel rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -45,68 +45,84 @@ def level_statistics(histories: Histories, windows: LevelWindows) -> DataFrame:
     return groups.feature_rows(windows.features(), [*GROUP_KEY, "d"])
 
 
-def attach_levels(histories: Histories, windows: LevelWindows) -> tuple[Histories, dict[str, Feature]]:
+def attach_levels(
+    histories: Histories, windows: LevelWindows
+) -> tuple[Histories, dict[str, Feature]]:
     """The series linked to their groups, and features that give each day its groups' statistics.
 
-    The levels with the fewest groups, where the largest groups are, are broadcast as far as they
-    fit. On each other level, a series is joined to its group once, not once per day.
+    The largest groups are broadcast, as many as fit. The others are joined, once per series rather
+    than once per day, and none of them is large enough to skew that join.
     """
     groups = checkpoint(_statistics_on_axis(histories, windows))
-    counts = sorted(groups.groupBy("level_id").count().collect(), key=lambda row: row["count"])
-    group_bytes = 8 * len(histories.days) * len(windows.features())
-    sizes = accumulate(row["count"] * group_bytes for row in counts)
-    small = [row.level_id for row, size in zip(counts, sizes) if size <= BROADCAST_BYTES]
-    shared = groups.sparkSession.sparkContext.broadcast(
-        {(n, key): table for n, key, table in groups.where(F.col("level_id").isin(small)).collect()}
-    )
+    counts = dict(groups.groupBy("level_id").count().collect())
+    room = BROADCAST_BYTES // (8 * max(len(histories.days), 1) * len(windows.features()))
+    largest = _largest_groups(groups, counts, room)
+    shared = groups.sparkSession.sparkContext.broadcast(largest)
 
     series, axis, features = histories.series, np.array(histories.days, np.int32), {}
     for level_id, level in enumerate(windows.levels, 1):
-        column = f"level_{level_id}"
-        if level_id in small:
-            series = series.selectExpr("*", f"{group_key(level)} as {column}")
-        else:
-            side = groups.where(F.col("level_id") == level_id).withColumnRenamed("table", column)
-            joined = series.join(side.hint("merge"), F.expr(f"group_key = {group_key(level)}"))
-            series = joined.drop(*GROUP_KEY)
+        key, table = F.expr(group_key(level)), F.lit(None).cast("binary")
+        if len(largest.get(level_id, ())) < counts.get(level_id, 0):
+            side = groups.where(F.col("level_id") == level_id).select("group_key", "table")
+            spread = F.when(key.isin(*largest.get(level_id, ())), F.col("id")).otherwise(key)
+            series = series.join(side.hint("merge"), spread == F.col("group_key"), "left")
+            table = F.col("table")
+        link = F.struct(key.alias("key"), table.alias("table"))
+        series = series.withColumn(f"level_{level_id}", link).drop("group_key", "table")
         for position, name in enumerate(windows.features(level)):
-            lookup = shared if level_id in small else None
-            features[name] = _GroupStatistic(column, level_id, position, axis, lookup)
+            features[name] = _GroupStatistic(f"level_{level_id}", level_id, position, axis, shared)
     return histories.with_series(series), features
 
 
 @dataclass(frozen=True)
 class _GroupStatistic:
-    """One column of a group's table. `column` has that table, or its key in the `shared` ones."""
+    """One row of a group's table. `column` has the group's key, and the table unless `shared`."""
 
     column: str
     level_id: int
     position: int
     axis: np.ndarray
-    shared: Broadcast | None
+    shared: Broadcast
 
     def evaluate(self, series: SeriesBatch) -> np.ndarray:
         def tables() -> list[np.ndarray]:
-            found = series.columns[self.column].to_pylist()
-            if self.shared:
-                found = [self.shared.value[self.level_id, key] for key in found]
+            shared = self.shared.value.get(self.level_id, {})
+            links = series.columns[self.column].to_pylist()
+            found = [shared.get(link["key"], link["table"]) for link in links]
             return [np.frombuffer(table).reshape(-1, len(self.axis)) for table in found]
 
         own = np.concatenate([table[self.position] for table in series.once(self.column, tables)])
         return own.take(series.once("slots", lambda: series.slots(self.axis)))
 
 
+def _largest_groups(groups: DataFrame, counts: Mapping[int, int], room: int) -> dict[int, dict]:
+    """Up to `room` tables by level and key. Whole small levels, which save a join, get half."""
+    by_count = sorted(counts, key=counts.get)
+    totals = accumulate(counts[level_id] for level_id in by_count)
+    whole = [level_id for level_id, total in zip(by_count, totals) if total <= room / 2]
+    ranking = [F.col("level_id").isin(whole).desc(), F.desc("n_series")]
+    chosen = groups.select(*GROUP_KEY, "n_series").orderBy(*ranking).limit(room)
+    tables = {}
+    for row in groups.join(F.broadcast(chosen), list(GROUP_KEY), "semi").collect():
+        tables.setdefault(row.level_id, {})[row.group_key] = row.table
+    return tables
+
+
 def _statistics_on_axis(histories: Histories, windows: LevelWindows) -> DataFrame:
     """Per group, `table`: the bytes of a matrix with a row per feature and a column per day."""
     features = list(windows.features().values())
 
-    def statistics(sums: np.ndarray) -> dict[str, list[bytes]]:
+    def statistics(sums: np.ndarray) -> dict:
         present = sums[0] > 0
-        inputs = {name: values[present] for name, values in zip(windows.inputs, sums[1:], strict=True)}
+        inputs = {name: values[present] for name, values in zip(windows.inputs, sums[1:])}
         groups = SeriesBatch(present.sum(axis=1), inputs)
         tables = np.full((len(features), *present.shape), np.nan)
         for cells, feature in zip(tables, features, strict=True):
             cells[present] = feature.evaluate(groups)
-        return {"table": [table.tobytes() for table in tables.swapaxes(0, 1)]}
+        return {
+            "n_series": sums[0].max(axis=1),
+            "table": [table.tobytes() for table in tables.swapaxes(0, 1)],
+        }
 
-    return daily_sums(histories, windows.inputs, windows.levels, statistics, "table binary")
+    schema = "n_series double, table binary"
+    return daily_sums(histories, windows.inputs, windows.levels, statistics, schema)

@@ -96,7 +96,8 @@ class Metric:
 
     def level_scores(self, forecasts: Forecasts) -> DataFrame:
         """Per forecaster and level. Groups without weight or rmsse are skipped, not made up for."""
-        terms = self.group_scores(forecasts).selectExpr("*", "if(weight > 0, weight * rmsse, null) term")
+        term = F.when(F.col("weight") > 0, F.col("weight") * F.col("rmsse"))
+        terms = self.group_scores(forecasts).withColumn("term", term)
         return terms.groupBy("forecaster", "level_id").agg(
             F.count("*").alias("n_groups"),
             F.count("term").alias("n_scored"),
@@ -127,8 +128,8 @@ class Metric:
         key = [*by, *GROUP_KEY]
         array = F.expr(f"cast(array({', '.join(cells)}) as array<double>) as {name}")
         sums = with_groups(wide, self.levels).groupBy(*key).agg(array)
-        zeros = F.array_repeat(F.lit(0.0), len(labels))
-        return groups.join(sums.hint("merge"), key, "left").withColumn(name, F.coalesce(name, zeros))
+        filled = F.coalesce(name, F.array_repeat(F.lit(0.0), len(labels)))
+        return groups.join(sums.hint("merge"), key, "left").withColumn(name, filled)
 
 
 def metrics_at(

@@ -114,8 +114,12 @@ def extended(
     """Continue all `series`, even those without history, by the priced ones of some later days."""
     blank = series.selectExpr("*", *[f"int(null) as {day_label(day)}" for day in days])
     future = price_sales(blank, calendar, prices, histories.partitions).histories()
-    both = histories.series.alias("past").join(future.series.alias("next"), list(ID_COLUMNS), "full")
-    joined = [f"nvl(past.{name}, array()) || nvl(next.{name}, array()) {name}" for name in future.arrays]
+    past, coming = histories.series.alias("past"), future.series.alias("coming")
+    both = past.join(coming.hint("merge"), list(ID_COLUMNS), "full")
+    joined = [
+        f"nvl(past.{name}, array()) || nvl(coming.{name}, array()) as {name}"
+        for name in future.arrays
+    ]
     packed = both.selectExpr(*ID_COLUMNS, *joined).repartition(histories.partitions, "id")
     return Histories(packed, sorted({*histories.days, *days}), histories.partitions)
 

@@ -59,7 +59,8 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `position`, the row's place from 0 in `order`, without sorting in a single task."""
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
     sizes = sorted(collect_bounded(ranges.groupBy("_range").count(), "partitions"))
     starts = accumulate((size for _, size in sizes), initial=0)
     offsets = small_frame(

@@ -11,13 +11,15 @@ _LEVEL_STATISTICS = {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "
 def rolling(function: str, column: str, rows: int, shift: int) -> str:
     """An aggregate over the full frame of `rows` rows of window `w` that ends `shift` rows back."""
     frame = f"(w ROWS BETWEEN {shift + rows - 1} PRECEDING AND {shift} PRECEDING)"
-    return f"if(count({column}) OVER {frame} = {rows}, {function}({column}) OVER {frame}, NULL)::DOUBLE"
+    is_full = f"count({column}) OVER {frame} = {rows}"
+    return f"if({is_full}, {function}({column}) OVER {frame}, NULL)::DOUBLE"
 
 
 def grouped(rows: str) -> str:
     """Each row once per hierarchy level, with `level_id` and `group_key`."""
     keys = ", ".join(f"concat_ws('/', {', '.join(level)})" for level in LEVELS)
-    return f"SELECT *, unnest(range(1, 13))::INT AS level_id, unnest([{keys}]) AS group_key FROM ({rows})"
+    return f"""
+    SELECT *, unnest(range(1, 13))::INT AS level_id, unnest([{keys}]) AS group_key FROM ({rows})"""
 
 
 def global_features_of(panel: str) -> str:
@@ -40,7 +42,8 @@ def _direct_columns(delta: int) -> str:
         for n in (3, 7, 14, 28, 56, 182)
     ]
     moves = [
-        f"lag(sell_price, {delta}) OVER w - lag(sell_price, {delta + k}) OVER w AS price_diff_{k}_{delta}"
+        f"lag(sell_price, {delta}) OVER w - lag(sell_price, {delta + k}) OVER w"
+        f" AS price_diff_{k}_{delta}"
         for k in (3, 7, 28)
     ]
     return f"""lag(sold, {1 + delta}) OVER w AS sold_previous_{delta}, {", ".join(means)},

@@ -187,7 +187,8 @@ def compare_workflows(
             (name, scores[name], *rows[name].selectExpr(*fit).first(), place, place == 1)
             for place, name in enumerate(ranking, 1)
         ],
-        "workflow string, wrmsse double, n_forecasts bigint, rmse double, place int, is_best boolean",
+        "workflow string, wrmsse double, n_forecasts bigint, rmse double,"
+        " place int, is_best boolean",
     )
 
 
@@ -228,7 +229,8 @@ def poisson_effects_fit(
     training, holdout = time_split(histories.dated(histories.rows(), data.calendar), cutoff)
     effects = fit_effects(training)
     workspace = Workspace(spark, output_dir)
-    report = small_frame(spark, [(effects.rounds, effects.converged)], "rounds int, converged boolean")
+    progress = (effects.rounds, effects.converged)
+    report = small_frame(spark, [progress], "rounds int, converged boolean")
     factors, _ = concurrently(
         spark,
         lambda: workspace.table("models/effects").save(effects.factors),
@@ -276,7 +278,8 @@ class _Run:
         """Save a workflow's forecast rows, its reports and its submission, and return the rows."""
 
         def forecasts() -> DataFrame:
-            rows = self.workspace.table(f"forecasts/{name}").save(self.with_actuals(outcome.forecasts))
+            table = self.workspace.table(f"forecasts/{name}")
+            rows = table.save(self.with_actuals(outcome.forecasts))
             self.submit(name, rows)
             return rows
 
@@ -304,6 +307,7 @@ class _Run:
     def _report(self, name: str, models: Mapping[str, Model]) -> None:
         for report in (Model.learning_curves, Model.importance) if models else ():
             rows = union_all(
-                report(model).withColumn("segment", F.lit(segment)) for segment, model in models.items()
+                report(model).withColumn("segment", F.lit(segment))
+                for segment, model in models.items()
             )
             self.workspace.table(f"reports/{name}/{report.__name__}").save(rows.coalesce(1))

@@ -19,7 +19,8 @@ def _checked_lines(table: str, required: list[str], rule: str) -> str:
         FROM {table}),
     headers AS (
         SELECT file_name, fields AS names FROM parsed
-        WHERE line_no = 1 AND list_has_all(fields, {required}) AND list_unique(fields) = len(fields)),
+        WHERE line_no = 1 AND list_has_all(fields, {required})
+            AND list_unique(fields) = len(fields)),
     named AS (
         SELECT *, if(len(names) = len(fields), map(names, list_resize(fields, len(names))), NULL) f
         FROM parsed LEFT JOIN headers USING (file_name)
@@ -90,8 +91,9 @@ WITH s AS MATERIALIZED ({DELIVERED_SALES}), c AS MATERIALIZED ({DELIVERED_CALEND
 SELECT s.*, c.* EXCLUDE (d), sell_price
 FROM s JOIN c ON c.d = 'd_' || s.d JOIN p USING (store_id, item_id, wm_yr_wk)"""
 
+_LINES = {"sales": _SALES_LINES, "calendar": _CALENDAR_LINES, "prices": _PRICE_LINES}
 REJECTED_LINES = " UNION ALL ".join(
     f"""SELECT '{kind}' AS file_kind, file_name, line_no, reason, line_text
     FROM ({lines}) WHERE reason IS NOT NULL"""
-    for kind, lines in dict(sales=_SALES_LINES, calendar=_CALENDAR_LINES, prices=_PRICE_LINES).items()
+    for kind, lines in _LINES.items()
 )

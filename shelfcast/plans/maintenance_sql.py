@@ -35,4 +35,5 @@ REFRESHED_FEATURES = global_features_of(REFRESHED_PANEL)
 
 RESTATED_SCORES = f"""
 SELECT forecaster, b.wrmsse AS wrmsse_before, a.wrmsse AS wrmsse_after
-FROM ({FORECAST_SCORES}) b JOIN ({metric_steps(_RESTATED_PANEL)} FROM scores) a USING (forecaster)"""
+FROM ({FORECAST_SCORES}) b
+JOIN ({metric_steps(_RESTATED_PANEL)} FROM scores) a USING (forecaster)"""

@@ -44,7 +44,7 @@ def narrow_types(
     Workspace(spark, output_dir).table("narrow_panel").save(narrowed(panel, profile))
     return small_frame(
         spark,
-        [(name, *[x if x is None else float(x) for x in span], kind) for name, *span, kind in profile],
+        [(name, _double(low), _double(high), kind) for name, low, high, kind in profile],
         "column_name string, min_value double, max_value double, narrow_type string",
     )
 
@@ -104,7 +104,7 @@ def trial_slice(spark: SparkSession, input_dir: str, rows: int = 1_000_000) -> D
 
 
 def input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the defects of sales and prices, and their mismatches with each other and the calendar."""
+    """Count the defects in sales and prices, and where they match neither each other nor a week."""
     data = RetailData(spark, input_dir)
     return audit.count_defects(data.priced_sales(), data.calendar, data.prices)
 
@@ -112,3 +112,7 @@ def input_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def panel_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every stretch of days that a series loses from the panel, and the units lost with it."""
     return audit.find_gaps(RetailData(spark, input_dir).priced_sales())
+
+
+def _double(number: float | None) -> float | None:
+    return None if number is None else float(number)

@@ -127,7 +127,8 @@ def top_error_groups(
 ) -> DataFrame:
     """Show the groups on each level that add most to each forecaster's score."""
     data = RetailData(spark, input_dir)
-    ranking = Window.partitionBy("forecaster", "level_id").orderBy(F.desc("contribution"), "group_key")
+    level = Window.partitionBy("forecaster", "level_id")
+    ranking = level.orderBy(F.desc("contribution"), "group_key")
     return (
         _prepared(data, cutoff)
         .group_scores(data.forecasts)

@@ -72,7 +72,7 @@ def metric_steps(
 def _benchmark_scores(cutoff: int) -> str:
     lagged = f"SELECT *, 'b' AS forecaster, lag(sold, 28) OVER w AS forecast FROM panel {BY_SERIES}"
     steps = metric_steps(f"FROM ({PANEL}) WHERE d < {cutoff + 28}", cutoff, lagged, "['b']")
-    return f"{steps} SELECT level_id, score, wrmsse FROM level_scores JOIN scores USING (forecaster)"
+    return f"{steps} SELECT level_id, score, wrmsse FROM level_scores NATURAL JOIN scores"
 
 
 REVENUE_WEIGHTS = f"{metric_steps()} FROM weights"
@@ -95,8 +95,8 @@ BACKTEST_SCORES = " UNION ALL ".join(
 
 TOP_ERROR_GROUPS = f"""{metric_steps()}
 SELECT forecaster, level_id,
-    row_number() OVER (PARTITION BY forecaster, level_id ORDER BY weight * rmsse DESC, group_key)::INT
-        AS place,
+    row_number() OVER (
+        PARTITION BY forecaster, level_id ORDER BY weight * rmsse DESC, group_key)::INT AS place,
     group_key, weight, rmsse, weight * rmsse AS contribution
 FROM group_scores WHERE weight > 0 AND rmsse > 0 QUALIFY place <= 10"""
 

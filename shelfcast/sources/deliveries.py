@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import stage
+from shelfcast.cluster import BROADCAST_BYTES, stage
 from shelfcast.functions.calendar import try_parse_date
 from shelfcast.functions.csv import matches, split_fields
 from shelfcast.functions.days import DAY_LABEL, day_number
@@ -97,7 +97,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     lines = stage(
         spark.read.text(list(paths)).selectExpr(
-            "_metadata.file_name as file_name",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
             "_metadata.file_block_start as split",
             "monotonically_increasing_id() as serial",
             "value as line_text",
@@ -138,8 +138,8 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def rejected_lines(checked: DataFrame, layout: Layout) -> DataFrame:
     """The lines that `check_lines` rejected, for the quarantine."""
-    rejected = checked.where("reason is not null")
-    return rejected.select(F.lit(layout.kind).alias("file_kind"), *LINE_ORDER, "reason", "line_text")
+    rejected = checked.where("reason is not null").withColumn("file_kind", F.lit(layout.kind))
+    return rejected.select("file_kind", *LINE_ORDER, "reason", "line_text")
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
@@ -167,9 +167,12 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
         day_places = F.transform(names, lambda name, n: F.when(day_number(name).isNotNull(), n))
         columns.append(F.array_compact(day_places).alias("day_places"))
         columns.append(F.array_compact(F.transform(names, day_number)).alias("days"))
-    return (
-        lines.where("line_no = 1")
-        .withColumn("names", split_fields(F.col("line_text")))
+    first_lines = lines.where("line_no = 1")
+    headers = (
+        first_lines.withColumn("names", split_fields(F.col("line_text")))
         .where((F.array_min(places) >= 0) & (F.size(F.array_distinct(names)) == F.size(names)))
         .select("file_name", *columns)
     )
+    # A parsed header takes at most twice the room of its text, plus the row around it.
+    (size,) = first_lines.selectExpr("sum(2 * octet_length(file_name || line_text) + 128)").first()
+    return F.broadcast(headers) if (size or 0) <= BROADCAST_BYTES else headers

@@ -84,11 +84,13 @@ class RetailData:
     def read(self, table: str) -> DataFrame:
         """A table's declared columns, or all of a wide table."""
         path, columns = self.locate(table).path, TABLE_COLUMNS[table]
-        rows = self._read_csv(table, path) if path.endswith(".csv") else self.spark.read.parquet(path)
+        is_csv = path.endswith(".csv")
+        rows = self._read_csv(table, path) if is_csv else self.spark.read.parquet(path)
         require_columns(table, [name.lower() for name in rows.columns], list(columns))
         if table in DAY_CELL_TYPES:
             return rows
-        return rows.selectExpr(*[f"cast({name} as {kind}) {name}" for name, kind in columns.items()])
+        typed = [f"cast({name} as {kind}) as {name}" for name, kind in columns.items()]
+        return rows.selectExpr(*typed)
 
     @cached_property
     def sales(self) -> DataFrame:

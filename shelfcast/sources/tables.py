@@ -73,8 +73,8 @@ class Workspace:
     def holds(self, rows: DataFrame) -> bool:
         """Whether `rows` are read from this workspace's tables and from nowhere else."""
         folders = {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}
-        inside = [Location(self.spark, path).uri.startswith(f"{self.root.uri}/") for path in folders]
-        return bool(inside) and all(inside)
+        uris = [Location(self.spark, folder).uri for folder in folders]
+        return bool(uris) and all(uri.startswith(f"{self.root.uri}/") for uri in uris)
 
     def _is_stale(self, table: "SavedTable", built_from: str) -> bool:
         first_use = table.name not in self._used

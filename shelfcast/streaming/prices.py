@@ -1,9 +1,8 @@
 """Live tables that follow the price feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.cluster import concurrently, distinct_values, stage
+from shelfcast.cluster import concurrently, distinct_values, stage, union_all
 from shelfcast.functions.measures import revenue
 from shelfcast.operators.feeds import prices_after
 from shelfcast.operators.selection import latest
@@ -30,14 +29,16 @@ def stream_priced_sales(
     reports, updates = job.feed("daily_reports"), job.feed("price_updates")
 
     def update(batch: DataFrame, name: str) -> None:
-        new_reports, new_updates = concurrently(
+        new_reports = batch.where("report_id is not null").select(reports.columns)
+        new_updates = batch.where("update_id is not null").select(updates.columns)
+        valid = concurrently(
             spark,
-            lambda: intake.take_reports(batch.where("report_id is not null").select(reports.columns)),
-            lambda: intake.take_updates(batch.where("update_id is not null").select(updates.columns)),
+            lambda: intake.take_reports(new_reports),
+            lambda: intake.take_updates(new_updates),
         )
-        weeks = new_reports.select(*PRICE_KEY).union(new_updates.select(*PRICE_KEY)).distinct()
+        weeks = union_all(rows.select(*PRICE_KEY) for rows in valid).distinct()
         listed = job.data.prices.join(weeks, list(PRICE_KEY), "semi")
-        prices = prices_after(listed, intake.updates.lookup(weeks)).withColumn("priced", F.lit(True))
+        prices = prices_after(listed, intake.updates.lookup(weeks)).selectExpr("*", "true priced")
         rows = intake.reports.lookup(weeks, PRICE_KEY).join(prices, list(PRICE_KEY), "left")
         priced = rows.where("priced").select(
             *ROW_KEY, "wm_yr_wk", "sold", "sell_price", revenue().alias("revenue")

@@ -41,7 +41,8 @@ def stream_current_sales(
 
     def update(batch: DataFrame, name: str) -> None:
         fresh = seen.absent(job.intake.valid_reports(batch))
-        table.merge(fresh.selectExpr(*ROW_KEY, *REPORT_ORDER, "sold", "1L as versions"), combine, name)
+        versions = fresh.selectExpr(*ROW_KEY, *REPORT_ORDER, "sold", "1L as versions")
+        table.merge(versions, combine, name)
         seen.apply(fresh.select("report_id"))
 
     sales = job.run(job.feed("daily_reports"), update, table)
@@ -114,7 +115,9 @@ def stream_forecast_monitor(
     cutoff = stored_days[-1] + 1
     metric = saved_metric(data, job.workspace, cutoff)
     repeated = [f"{day_label(day)} as {day_label(day + HORIZON)}" for day in stored_days[-HORIZON:]]
-    wide = data.sales.selectExpr("'benchmark' forecaster", "0 constant_id", *SERIES_COLUMNS, *repeated)
+    wide = data.sales.selectExpr(
+        "'benchmark' as forecaster", "0 as constant_id", *SERIES_COLUMNS, *repeated
+    )
 
     def update(batch: DataFrame, name: str) -> None:
         job.intake.take_reports(batch)
@@ -149,7 +152,8 @@ def stream_report_health(
             "int(reason is not null) as rejected",
             f"int(reason is null and datediff(report_date, date) >= {LATE_AFTER_DAYS}) as late",
         )
-        counts = checked.select(*table.key, "deliveries").unionByName(firsts, allowMissingColumns=True)
+        deliveries = checked.select(*table.key, "deliveries")
+        counts = deliveries.unionByName(firsts, allowMissingColumns=True)
         table.merge(counts, _summed_by(table.key), name)
         seen.apply(fresh.select("report_id"))
 

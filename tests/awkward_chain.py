@@ -25,7 +25,7 @@ ARROW_TYPES = {
 # Per series: item, department, category, store, state, demand, and the numbers of its priced weeks.
 SERIES = [
     ("tea", "drinks", "FOOD", "CA_1", "CA", 6, range(282)),
-    ("tea", "drinks", "FOOD", "TX_1", "TX", 20, [*range(10, 90), *range(95, 275), *range(276, 282)]),
+    ("tea", "drinks", "FOOD", "TX_1", "TX", 20, sorted({*range(10, 282)} - {90, 91, 92, 275})),
     ("Tea ", "drinks", "FOOD", "TX_1", "TX", 2, range(282)),
     ("pâté", "deli", "FOOD", "CA_1", "CA", "patchy", range(40, 282)),
     ("pâté", "deli", "FOOD", "NY_1", "NY", 3, range(200)),
@@ -114,7 +114,11 @@ def _prices() -> pa.Table:
         for week in weeks
         if week != WEEK_WITHOUT_PRICES
     ]
-    strays = [("CA_1", "ghost", week_key(5), None), ("CA_1", "tea", 1, 9.0), ("CA_1", "ghost", 1, 2.0)]
+    strays = [
+        ("CA_1", "ghost", week_key(5), None),
+        ("CA_1", "tea", 1, 9.0),
+        ("CA_1", "ghost", 1, 2.0),
+    ]
     return table("sell_prices", rows + rows[::9] + strays * 2)
 
 
@@ -123,7 +127,8 @@ def _forecasts(random) -> pa.Table:
     keys = [(name, "planner") for name in ids] + [(name, "sloppy/one") for name in ids[:4] * 2]
     keys += [("evaluation_of_evaluation", "sloppy/one"), ("Evaluation", "stranger")]
     cells = [
-        [None if x < -0.5 else float(x) for x in random.normal(3, 3, len(HOLDOUT_DAYS))] for _ in keys
+        [None if x < -0.5 else float(x) for x in random.normal(3, 3, len(HOLDOUT_DAYS))]
+        for _ in keys
     ]
     rows = table("candidate_forecasts", [*keys, keys[0]])
     return with_days(rows, HOLDOUT_DAYS, [*cells, cells[0]], pa.float64())

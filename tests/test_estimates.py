@@ -2,7 +2,15 @@
 
 import numpy as np
 
-from shelfcast.plans import demand, demand_sql, features, features_sql, panel_sql, scoring, scoring_sql
+from shelfcast.plans import (
+    demand,
+    demand_sql,
+    features,
+    features_sql,
+    panel_sql,
+    scoring,
+    scoring_sql,
+)
 from tests.support import assert_same_rows, run_sql
 
 

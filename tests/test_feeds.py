@@ -61,7 +61,8 @@ def test_invalid_reports_are_quarantined_once_with_a_reason(spark, awkward_dir,
     rejected = Workspace(spark, str(tmp_path)).table("quarantine/reports").read().toPandas()
     health = run_sql(STATEMENTS[sales.stream_report_health], awkward_dir)
     assert len(rejected) == rejected.report_id.nunique() == pc.sum(health["rejected"]).as_py()
-    assert set(rejected.reason) == {"unknown_series", "unknown_day", "missing_units", "negative_units"}
+    reasons = {"unknown_series", "unknown_day", "missing_units", "negative_units"}
+    assert set(rejected.reason) == reasons
 
 
 @pytest.mark.parametrize(
@@ -107,4 +108,7 @@ def test_a_late_price_file_with_a_lesser_name_replaces_nothing(spark, tmp_path):
     for name, lines in {"b 2.csv": "s,i,1,2.5", "a.csv": "s,i,1,9\nbroken\ns,i,2,3"}.items():
         (folder / name).write_text(f"{header}\n{lines}\n")
         loaded = prices.stream_price_files(spark, str(tmp_path), str(tmp_path / "out"))
-    assert sorted(loaded.collect()) == [("s", "i", 1, 2.5, "b 2.csv", 2), ("s", "i", 2, 3, "a.csv", 4)]
+    assert sorted(loaded.collect()) == [
+        ("s", "i", 1, 2.5, "b 2.csv", 2),
+        ("s", "i", 2, 3, "a.csv", 4),
+    ]

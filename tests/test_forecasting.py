@@ -72,7 +72,8 @@ def test_the_best_workflow_is_submitted(spark, run, output):
     ranking = run(forecasting.compare_workflows).toPandas().sort_values("place")
     assert set(ranking.workflow) == {"global", "direct", "recursive"}
     assert ranking.wrmsse.is_monotonic_increasing and list(ranking.is_best) == [True, False, False]
-    assert submission(spark, output, "best").equals(submission(spark, output, ranking.workflow.iloc[0]))
+    winner = ranking.workflow.iloc[0]
+    assert submission(spark, output, "best").equals(submission(spark, output, winner))
 
 
 @pytest.mark.parametrize("name", SCORED_JOBS)
@@ -88,7 +89,8 @@ def test_job_forecasts_scores_and_submits(spark, run, panel, sample_dir, output,
     forecasts = f"""SELECT *, 'x' AS forecaster
         FROM '{tmp_path}/rows.parquet' JOIN ({panel_sql.SERIES}) USING (id)"""
     steps = scoring_sql.metric_steps(forecasts=forecasts, forecasters="['x']")
-    np.testing.assert_allclose(rows.wrmsse, run_sql(f"{steps} FROM scores", sample_dir)[1][0].as_py())
+    (score,) = run_sql(f"{steps} FROM scores", sample_dir)["wrmsse"].to_pylist()
+    np.testing.assert_allclose(rows.wrmsse, score)
 
     submitted, (series, day) = submission(spark, output, name), rows.index[-1]
     assert submitted.shape == (2 * rows.index.unique("id").size, 28)
@@ -103,8 +105,8 @@ def test_job_forecasts_scores_and_submits(spark, run, panel, sample_dir, output,
 def test_holdout_sales_influence_no_forecast(spark, run, sample_dir, tmp_path):
     changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1914)
     jobs = [SCORED_JOBS[name] for name in ("direct", "recursive", "hierarchy")]
-    results = concurrently(spark, *[partial(job, spark, changed, max_rounds=ROUNDS) for job in jobs])
-    for job, result in zip(jobs, results, strict=True):
+    reruns = [partial(job, spark, changed, max_rounds=ROUNDS) for job in jobs]
+    for job, result in zip(jobs, concurrently(spark, *reruns), strict=True):
         before, after = by_row(run(job)), by_row(result)
         assert after.forecast.equals(before.forecast) and not after.sold.equals(before.sold)
 
@@ -112,7 +114,9 @@ def test_holdout_sales_influence_no_forecast(spark, run, sample_dir, tmp_path):
 def test_other_categories_influence_no_segment(spark, run, sample_dir, tmp_path):
     before = by_row(run(forecasting.segment_forecast_job))
     category = before.cat_id.iloc[0]
-    changed = with_other_sales(sample_dir, tmp_path, lambda s, _: pc.not_equal(s["cat_id"], category))
+    changed = with_other_sales(
+        sample_dir, tmp_path, lambda sales, day: pc.not_equal(sales["cat_id"], category)
+    )
     after = by_row(forecasting.segment_forecast_job(spark, changed, max_rounds=ROUNDS))
     assert (after.forecast == before.forecast).equals(before.cat_id == category)
 
@@ -122,6 +126,12 @@ def test_a_segment_without_training_rows_forecasts_zero(spark, awkward_dir):
     assert (rows.forecast == 0).equals(rows.cat_id == "PLAY") and (rows.cat_id == "PLAY").any()
 
 
+def test_the_direct_job_gets_by_without_training_rows(spark, awkward_dir):
+    rows = by_row(forecasting.direct_forecast_job(spark, awkward_dir, cutoff=210))
+    by_rule = by_row(forecasting.direct_forecast_fixed(spark, awkward_dir, cutoff=210))
+    assert len(rows) > 0 and rows.forecast.equals(by_rule.forecast)
+
+
 def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, panel):
     rows = by_row(run(forecasting.next_day_forecast))
     assert_beats_the_mean(rows, panel)
@@ -132,7 +142,8 @@ def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, pa
 def test_future_forecasts_follow_recent_demand(spark, run, panel, sample_dir, output):
     rows = by_row(run(forecasting.forecast_future_days))
     future = f"SELECT *, unnest(range(1942, 1970))::INT AS d FROM ({panel_sql.SERIES})"
-    assert rows.sell_price.equals(by_row(run_sql(panel_sql.panel_of(future), sample_dir)).sell_price)
+    priced = by_row(run_sql(panel_sql.panel_of(future), sample_dir))
+    assert rows.sell_price.equals(priced.sell_price)
     recent = panel.query("d >= 1914").sold.groupby("id").mean()
     assert rows.forecast.groupby("id").mean().corr(recent) > 0.6
     assert submission(spark, output, "future").shape == (2 * rows.index.unique("id").size, 28)
@@ -141,8 +152,8 @@ def test_future_forecasts_follow_recent_demand(spark, run, panel, sample_dir, ou
 def test_the_learning_curve_starts_from_the_mean(run, panel):
     curve = run(forecasting.learning_curve).toPandas().sort_values("round_no")
     train, valid = (panel.query(days).sold.dropna() for days in ("d < 1886", "1886 <= d < 1914"))
-    start = (0, len(train), len(valid), train.std(ddof=0), ((valid - train.mean()) ** 2).mean() ** 0.5)
-    assert tuple(curve.iloc[0])[:5] == pytest.approx(start)
+    errors = [math.sqrt(((sold - train.mean()) ** 2).mean()) for sold in (train, valid)]
+    assert tuple(curve.iloc[0])[:5] == pytest.approx((0, len(train), len(valid), *errors))
     assert curve.train_rmse.is_monotonic_decreasing and curve.is_best.sum() == 1
 
 
@@ -177,8 +188,8 @@ def test_the_effects_equal_those_of_a_row_by_row_fit(spark, awkward_dir, tmp_pat
     groups = [rows.groupby(name).ngroup().to_numpy() for name in ("id", "weekday", "month", "year")]
     expected = np.ones(len(rows))
     for group in groups * 200:
-        totals = np.bincount(group, rows.sold.where(fitted, 0)), np.bincount(group, expected * fitted)
-        expected *= (totals[0] / np.maximum(totals[1], 1e-300))[group]
+        sold = np.bincount(group, rows.sold.where(fitted, 0))
+        expected *= (sold / np.maximum(np.bincount(group, expected * fitted), 1e-300))[group]
     for group in groups:
         expected[np.bincount(group, fitted)[group] == 0] = np.nan
 

@@ -43,7 +43,8 @@ def test_an_unreadable_date_is_named(spark, tmp_path):
 @pytest.mark.parametrize("name", ["unit_sales", "sell_prices"])
 def test_a_repeated_series_or_a_conflicting_price_fails(spark, tmp_path, name):
     tables = awkward_chain.tables()
-    other_price = awkward_chain.table("sell_prices", [("CA_1", "tea", awkward_chain.week_key(274), 99)])
+    week = awkward_chain.week_key(274)
+    other_price = awkward_chain.table("sell_prices", [("CA_1", "tea", week, 99)])
     extra = other_price if name == "sell_prices" else tables[name].slice(0, 1)
     tables[name] = pa.concat_tables([tables[name], extra])
     with pytest.raises(Exception, match="a day comes twice for the series tea_CA_1"):

@@ -52,7 +52,8 @@ def test_unknown_statistic_is_refused():
 def test_features_of_shuffled_long_rows(spark):
     values = [0, 0, 3, 6, 0, 9, None, 3]
     rows = [(name, day, value) for day, value in enumerate(values, 1) for name in "ab"][::-1]
-    histories = Histories.from_rows(spark.createDataFrame(rows, "id string, d int, x int"), ["x"], ["id"])
+    long = spark.createDataFrame(rows, "id string, d int, x int")
+    histories = Histories.from_rows(long, ["x"], ["id"])
     wanted = {"lead": Lag("x", -1), "change": Difference("x", 3), "mean": Rolling("x", 3, 1)}
     result = histories.feature_rows(wanted).where("id = 'b'").orderBy("d").toArrow().to_pydict()
     assert result["lead"] == [0, 3, 6, 0, 9, None, 3, None]
