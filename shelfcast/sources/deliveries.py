@@ -19,6 +19,7 @@ from shelfcast.schema import BENEFIT_FLAGS, EVENT_COLUMNS, PRICE_KEY, SERIES_COL
 
 LINE_ORDER = ("file_name", "line_no")
 DIGITS = "[0-9]{1,9}"
+DAY_CELLS = "[0-9]{0,9}+(?:,[0-9]{0,9}+)*+"
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,6 @@ class Layout:
         return f"{self.folder}_lines"
 
 
-UNITS = FieldRule(_typed(DIGITS, "int"), may_be_empty=True)
 SALES = Layout(
     "sales", "sales_csv", dict.fromkeys(SERIES_COLUMNS, FieldRule(_text)), ("id",), has_days=True
 )
@@ -114,18 +114,23 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """One row per data line: its typed fields, or its text and the `reason` for rejecting it."""
+    """One row per data line: its typed fields, or its text and the `reason` for rejecting it.
+
+    Day columns stay two comma-separated texts, `days` and `cells`, which one pattern can check.
+    """
     body = lines.where("line_no > 1 and line_text != ''")
-    # Exploding a single element keeps the optimizer from splitting the line anew for every field.
-    fields = F.explode_outer(F.array(split_fields(F.col("line_text"))))
-    split = body.join(_headers(lines, layout), "file_name", "left").withColumn("fields", fields)
+    described = body.join(_headers(lines, layout), "file_name", "left")
+    split = described.withColumn("fields", _once(split_fields(F.col("line_text"))))
     texts = {name: F.get("fields", F.col("places")[n]) for n, name in enumerate(layout.fields)}
     values = {name.lower(): rule.parse(texts[name]) for name, rule in layout.fields.items()}
     accepted = [rule.accepts(texts[name]) for name, rule in layout.fields.items()]
     if layout.has_days:
-        day_texts = F.transform("day_places", lambda place: F.get("fields", place))
-        values |= {"days": F.col("days"), "cells": F.transform(day_texts, UNITS.parse)}
-        accepted.append(F.forall(day_texts, lambda text: UNITS.accepts(text)))
+        day_fields = F.transform("day_places", lambda place: F.get("fields", place))
+        split = split.withColumn("cells", _once(F.array_join(day_fields, ",")))
+        values |= {"days": F.col("days"), "cells": F.col("cells")}
+        commas = F.octet_length("cells") - F.octet_length(F.replace("cells", F.lit(",")))
+        accepted.append(matches(F.col("cells"), DAY_CELLS))
+        accepted.append(commas < F.greatest(F.size("day_places"), F.lit(1)))
     reason = (
         F.when(F.col("width").isNull(), "header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "fields")
@@ -153,8 +158,10 @@ def typed_rows(checked: DataFrame, layout: Layout, partitions: int) -> DataFrame
     columns = [name.lower() for name in layout.fields]
     if not layout.has_days:
         return winners.select(*columns)
-    return winners.repartition(partitions).selectExpr(
-        "0 as constant_id", *columns, "inline(arrays_zip(days, cells)) as (d, sold)"
+    pairs = "inline_outer(arrays_zip(split(days, ','), split(cells, ','))) as (day, cell)"
+    rows = winners.where("days != ''").repartition(partitions).selectExpr(*columns, pairs)
+    return rows.selectExpr(
+        "0 as constant_id", *columns, "int(day) as d", "int(nullif(cell, '')) as sold"
     )
 
 
@@ -166,13 +173,19 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     if layout.has_days:
         day_places = F.transform(names, lambda name, n: F.when(day_number(name).isNotNull(), n))
         columns.append(F.array_compact(day_places).alias("day_places"))
-        columns.append(F.array_compact(F.transform(names, day_number)).alias("days"))
+        numbers = F.transform(names, day_number).cast("array<string>")
+        columns.append(F.array_join(numbers, ",").alias("days"))
     first_lines = lines.where("line_no = 1")
     headers = (
-        first_lines.withColumn("names", split_fields(F.col("line_text")))
+        first_lines.withColumn("names", _once(split_fields(F.col("line_text"))))
         .where((F.array_min(places) >= 0) & (F.size(F.array_distinct(names)) == F.size(names)))
         .select("file_name", *columns)
     )
     # A parsed header takes at most twice the room of its text, plus the row around it.
     (size,) = first_lines.selectExpr("sum(2 * octet_length(file_name || line_text) + 128)").first()
     return F.broadcast(headers) if (size or 0) <= BROADCAST_BYTES else headers
+
+
+def _once(value: Column) -> Column:
+    """The value behind a generator, where the optimizer cannot copy it into each of its uses."""
+    return F.explode_outer(F.array(value))
