@@ -118,6 +118,13 @@ def global_feature_rows(histories: Histories) -> DataFrame:
     return histories.feature_rows(GLOBAL_FEATURES, [*ROW_KEY, "sold", "sell_price"])
 
 
+def direct_origins(histories: Histories, cutoff: int = CUTOFF) -> DataFrame:
+    """The cutoff day's row of every series whose price and direct features are all known."""
+    view, keep = training_view(histories, cutoff), [*ROW_KEY, "sell_price"]
+    rows = view.feature_rows(DIRECT_FEATURES, keep, range(cutoff, cutoff + 1))
+    return rows.where(complete(DIRECT_NUMBERS))
+
+
 def direct_training_rows(
     histories: Histories, calendar: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON
 ) -> DataFrame:
@@ -157,16 +164,19 @@ def recursive_feature_rows(
 
 def recursive_training_rows(
     histories: Histories,
-    calendar: DataFrame,
+    days: DataFrame,
     cutoff: int = CUTOFF,
     valid_share: float = 0.1,
     seed: int = 42,
 ) -> DataFrame:
-    """The recursive model's complete rows, each drawn into the `subset` 'train' or 'valid'."""
+    """The recursive model's complete rows, each drawn into the `subset` 'train' or 'valid'.
+
+    `days` is the result of `day_features`.
+    """
     needed = [*RECURSIVE_FEATURES, "target_sold"]
     rows = recursive_feature_rows(histories, cutoff, SERIES_COLUMNS)
     subset = F.when(drawn(valid_share, seed), "valid").otherwise("train")
-    usable = histories.dated(rows.where(complete(needed)), day_features(calendar))
+    usable = histories.dated(rows.where(complete(needed)), days)
     return usable.select("id", "d", *RECURSIVE_CATEGORIES, *needed, subset.alias("subset"))
 
 

@@ -5,7 +5,7 @@ the chain grows. Joins and shuffles move these rows instead of a thousand times
 and a lag is an array lookup that needs no sort or window.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +18,7 @@ from shelfcast.cluster import checkpoint, distinct_values
 from shelfcast.functions.arrays import SeriesBatch, chunks, nullable
 from shelfcast.operators.reshape import fail_on_repeated_day
 from shelfcast.operators.selection import on_days
-from shelfcast.operators.windows import Feature
+from shelfcast.operators.windows import DayValue, Feature
 from shelfcast.schema import ID_COLUMNS, ROW_KEY
 
 
@@ -98,6 +98,15 @@ class Histories:
             StructField(name, schema[name].dataType.elementType) if name in lists else schema[name]
             for name in keep
         ]
+        output = StructType([*fields, *(StructField(name, DoubleType()) for name in features)])
+        packed, unpack = self.feature_batches(features, keep, days)
+        return packed.mapInArrow(unpack, output.toNullable())
+
+    def feature_batches(
+        self, features: Mapping[str, Feature], keep: Sequence[str], days: range | None
+    ) -> tuple[DataFrame, Callable]:
+        """The two halves of `feature_rows`, for a caller that goes on in the same task."""
+        lists = self.arrays
 
         def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
@@ -112,8 +121,15 @@ class Histories:
                 yield pa.record_batch(kept | computed)
 
         inputs = dict.fromkeys(["d", *keep, *(feature.column for feature in features.values())])
-        output = StructType([*fields, *(StructField(name, DoubleType()) for name in features)])
-        return self.series.selectExpr(*inputs).mapInArrow(unpack, output.toNullable())
+        return self.series.selectExpr(*inputs), unpack
+
+    def day_values(self, calendar: DataFrame) -> dict[str, Feature]:
+        """The numeric columns of a table with one row per day, as features."""
+        numbers = [f"double({name}) as {name}" for name in calendar.columns]
+        table = on_days(calendar, self.days).selectExpr(*numbers).toArrow().sort_by("d")
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        days = columns.pop("d")
+        return {name: DayValue(days, values) for name, values in columns.items()}
 
     def dated(self, rows: DataFrame, calendar: DataFrame) -> DataFrame:
         """Daily rows of these series, joined to a table that is keyed by day."""

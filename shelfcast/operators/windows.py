@@ -101,3 +101,15 @@ class WeekdayMean:
         values = series.values(self.column)
         earlier = (series.days_ago(values, WEEK * back) for back in range(1, self.weeks + 1))
         return sum(earlier) / self.weeks
+
+
+@dataclass(frozen=True)
+class DayValue:
+    """A number that depends on the day alone. `days` is sorted and has every day that occurs."""
+
+    days: np.ndarray
+    values: np.ndarray
+    column: str = "d"
+
+    def evaluate(self, series: SeriesBatch) -> np.ndarray:
+        return self.values[self.days.searchsorted(series.values(self.column))]

@@ -4,7 +4,7 @@ In the output folder they keep the panel, the metric and the models for reuse, a
 `reports/<name>/learning_curves`, `reports/<name>/importance` and `submissions/<name>`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from shelfcast.operators.level_features import LevelWindows
 from shelfcast.operators.panel import extended
 from shelfcast.operators.recursion import Predictor, forecast_directly, forecast_recursively
 from shelfcast.operators.reshape import require_days
-from shelfcast.operators.selection import complete, time_split
+from shelfcast.operators.selection import time_split
 from shelfcast.plans.panel import saved_histories
 from shelfcast.plans.scoring import saved_metric
 from shelfcast.schema import CUTOFF, HORIZON, LOOK_BACK_DAYS, ROW_KEY
@@ -40,7 +40,7 @@ def global_forecast_job(
 ) -> DataFrame:
     """Forecast the holdout with one squared-loss model for all series."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    return run.scored("global", run.workflows.global_forecast())
+    return run.scored("global", run.workflows.global_forecast)
 
 
 def hierarchy_feature_forecast(
@@ -54,7 +54,7 @@ def hierarchy_feature_forecast(
     """Forecast the holdout with the global model and rolling sales means of every level."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
     means = LevelWindows(inputs=["sold"], statistics=["mean"])
-    return run.scored("hierarchy", run.workflows.global_forecast("hierarchy", means))
+    return run.scored("hierarchy", lambda: run.workflows.global_forecast("hierarchy", means))
 
 
 def direct_forecast_job(
@@ -67,7 +67,7 @@ def direct_forecast_job(
 ) -> DataFrame:
     """Forecast the holdout with a Poisson model per horizon. A rerun keeps finished horizons."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    return run.scored("direct", run.workflows.direct_forecast())
+    return run.scored("direct", run.workflows.direct_forecast)
 
 
 def recursive_forecast_job(
@@ -80,7 +80,7 @@ def recursive_forecast_job(
 ) -> DataFrame:
     """Forecast the holdout day by day with one Poisson model that is fed its own forecasts."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    return run.scored("recursive", run.workflows.recursive_forecast())
+    return run.scored("recursive", run.workflows.recursive_forecast)
 
 
 def segment_forecast_job(
@@ -94,7 +94,7 @@ def segment_forecast_job(
 ) -> DataFrame:
     """Forecast day by day with a model per segment. A rerun keeps finished segments."""
     run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    return run.scored(f"by_{segment}", run.workflows.segment_forecast(segment), [segment])
+    return run.scored(f"by_{segment}", lambda: run.workflows.segment_forecast(segment), [segment])
 
 
 def next_day_forecast(
@@ -213,11 +213,8 @@ def direct_forecast_fixed(
     predictors: Sequence[str] = fading_demand(),
 ) -> DataFrame:
     """Forecast every day from the cutoff day's features, with an SQL expression per horizon."""
-    history = features.training_view(RetailData(spark, input_dir).histories(), cutoff)
-    keep, origin_day = [*ROW_KEY, "sell_price"], range(cutoff, cutoff + 1)
-    rows = history.feature_rows(features.DIRECT_FEATURES, keep, origin_day)
-    origins = rows.where(complete(features.DIRECT_NUMBERS))
-    return forecast_directly(origins, [F.expr(predictor) for predictor in predictors])
+    origins = features.direct_origins(RetailData(spark, input_dir).histories(), cutoff)
+    return forecast_directly(origins, predictors)
 
 
 def poisson_effects_fit(
@@ -294,9 +291,11 @@ class _Run:
         field = [Forecasts.from_rows(rows[name], self.workflows.days, name) for name in rows]
         return dict(self._metric().score(reduce(Forecasts.joined_by, field)).collect())
 
-    def scored(self, name: str, outcome: Outcome, keep: Sequence[str] = ()) -> DataFrame:
-        """Publish an outcome and return its rows with the actual sales and the score."""
-        rows, _ = concurrently(self.spark, lambda: self.publish(name, outcome), self._metric)
+    def scored(
+        self, name: str, workflow: Callable[[], Outcome], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Run and publish a workflow, and return its rows with the actual sales and the score."""
+        rows, _ = concurrently(self.spark, lambda: self.publish(name, workflow()), self._metric)
         wrmsse = F.lit(self.scores({name: rows})[name]).alias("wrmsse")
         return rows.select(*ROW_KEY, *keep, "sold", "forecast", wrmsse)
 
