@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from shelfcast.functions import arrays
 from shelfcast.operators.histories import Histories
-from shelfcast.schema import GROUP_KEY, LEVELS, Level
+from shelfcast.schema import GROUP_KEY, LEVELS, Level, columns_of
 
 # A task keeps running sums for as many groups as fit into this, and sends on the longest unused.
 OPEN_SUMS_BYTES = 64 << 20
@@ -32,12 +32,12 @@ FromSums = Callable[[np.ndarray], Mapping[str, pa.Array]]
 
 def level_columns(levels: Sequence[Level]) -> list[str]:
     """Every column that any of the levels groups by."""
-    return list(dict.fromkeys(column for level in levels for column in level))
+    return list(dict.fromkeys(column for level in levels for column in columns_of(level)))
 
 
 def group_key(level: Level) -> str:
     """The SQL for a row's group on one level: its values, separated by slashes."""
-    return f"concat_ws('/', {', '.join(f'string({column})' for column in level)})"
+    return f"concat_ws('/', {', '.join(f'string({column})' for column in columns_of(level))})"
 
 
 def with_groups(rows: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:

@@ -91,7 +91,7 @@ class Histories:
         """The `keep` columns and the features of every row, or of the rows of `days`.
 
         Features always see the whole series. Spark's window functions would sort the daily rows and
-        add up every frame anew, which takes ten times as long or more.
+        add up every frame anew, which takes several times as long.
         """
         lists, schema = self.arrays, self.series.schema
         fields = [

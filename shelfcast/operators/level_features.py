@@ -14,7 +14,7 @@ from shelfcast.functions.arrays import SeriesBatch
 from shelfcast.operators.hierarchy import daily_sums, group_histories, group_key
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.windows import Feature, Rolling
-from shelfcast.schema import GROUP_KEY, HORIZON, LEVELS, Level
+from shelfcast.schema import GROUP_KEY, HORIZON, LEVELS, Level, columns_of
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LevelWindows:
     def features(self, level: Level = ()) -> dict[str, Rolling]:
         """The features, named `<input>_<level>_<statistic>_r<rows>s<shift>`."""
         return {
-            "_".join([column, *level, statistic, f"r{rows}s{self.shift}"]): Rolling(
+            "_".join([column, *columns_of(level), statistic, f"r{rows}s{self.shift}"]): Rolling(
                 column, rows, self.shift, statistic
             )
             for rows in self.frames

@@ -51,7 +51,7 @@ class Metric:
     ) -> "Metric":
         """Derive the metric from a packed or long panel with both training and holdout days."""
         if isinstance(panel, DataFrame):
-            ids = level_columns([("id",), *levels])
+            ids = level_columns(["id", *levels])
             panel = Histories.from_rows(panel, [target, "sell_price"], ids).checkpointed()
         return metrics_at(panel, [cutoff], None, levels, target)[cutoff]
 

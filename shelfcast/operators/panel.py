@@ -1,7 +1,7 @@
 """The daily panel: one row per series and priced day, with its calendar fields and price.
 
-Wide sales and weekly prices meet while a series is still one row. That takes one shuffle of each,
-and the daily rows only come into being afterwards.
+Wide sales and weekly prices meet while a series is still one row. The daily rows only come into
+being afterwards, so they are never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,7 +45,8 @@ class PricedSales:
         """The panel in packed form."""
         days = int_array(self.days)
         prices = "transform(priced, run -> array_repeat(run.sell_price, run.last - run.first + 1))"
-        packed = self.with_priced_slots().where("size(priced) > 0").select(
+        priced = self.with_priced_slots().where("size(priced) > 0")
+        packed = priced.select(
             *ID_COLUMNS,
             F.transform("slots", lambda slot: days[slot]).alias("d"),
             F.expr("transform(slots, slot -> cells[slot]) as sold"),

@@ -19,7 +19,8 @@ FLAG_COLUMNS = tuple(BENEFIT_FLAGS.values())
 CALENDAR_COLUMNS = ("date", "wm_yr_wk", "weekday", "month", "year", *EVENT_COLUMNS, *FLAG_COLUMNS)
 PANEL_COLUMNS = (*ID_COLUMNS, "d", "sold", *CALENDAR_COLUMNS, "sell_price")
 
-Level = Sequence[str]
+# A level is given by its grouping column or columns.
+Level = str | Sequence[str]
 
 # The grouping columns of each level, from the grand total down. Level ids count from 1.
 LEVELS: tuple[Level, ...] = (
@@ -48,6 +49,11 @@ class InputError(ValueError):
     """An input table does not have the shape that a job needs."""
 
 
+def columns_of(level: Level) -> tuple[str, ...]:
+    """The columns that a level groups by."""
+    return (level,) if isinstance(level, str) else tuple(level)
+
+
 def require_columns(table: str, present: Sequence[str], required: Sequence[str]) -> None:
     """Fail with the table's name and every missing column."""
     missing = [column for column in required if column not in present]

@@ -10,6 +10,7 @@ import pytest
 
 from shelfcast.cluster import concurrently
 from shelfcast.plans import features_sql, forecasting, forecasting_sql, panel_sql, scoring_sql
+from shelfcast.schema import LOOK_BACK_DAYS
 from shelfcast.sources.inputs import PANEL_TABLES
 from shelfcast.sources.tables import Workspace
 from tests import awkward_chain
@@ -136,7 +137,18 @@ def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, pa
     rows = by_row(run(forecasting.next_day_forecast))
     assert_beats_the_mean(rows, panel)
     same = rows.forecast == by_row(run(forecasting.recursive_forecast_job)).forecast
-    assert same.xs(1914, level="d").all() and not same.all()
+    # Only the recursive workflow drops the days before a launch, which a recent one brings in view.
+    launch = panel.query("sold > 0 and d < 1914").reset_index().groupby("id").d.min()
+    just_launched = launch.index[launch > 1914 - LOOK_BACK_DAYS]
+    assert same.xs(1914, level="d").drop(just_launched).all() and not same.all()
+
+
+def test_a_next_day_forecast_ignores_its_own_and_later_days(spark, run, sample_dir, tmp_path):
+    changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1925)
+    after = by_row(forecasting.next_day_forecast(spark, changed, max_rounds=ROUNDS))
+    before = by_row(run(forecasting.next_day_forecast))
+    same = (after.forecast == before.forecast).groupby("d").all()
+    assert list(same.index[same]) == list(range(1914, 1926))
 
 
 def test_future_forecasts_follow_recent_demand(spark, run, panel, sample_dir, output):

@@ -85,7 +85,7 @@ def test_degenerate_scales_on_thirteen_custom_levels(spark):
         ("new", "S"): (1.0, [0, 0, 0, 0, 0, 4, 1, 1], [0, 0]),
     }
     panel = panel_of(spark, chain)
-    metric = Metric.prepare(panel, cutoff=7, levels=[*LEVELS, ["id"]])
+    metric = Metric.prepare(panel, cutoff=7, levels=[*LEVELS, "id"])
     scores = metric.group_scores(Forecasts.from_rows(panel, [7, 8], "x")).where("level_id = 13")
     assert {row.group_key: (row.scale, row.rmsse) for row in scores.collect()} == {
         "gapsS": (2.4, pytest.approx(math.sqrt(1 / 2.4))),
