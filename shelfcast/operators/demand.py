@@ -75,16 +75,13 @@ def benefit_day_uplift(panel: DataFrame) -> DataFrame:
     )
 
 
-def selling_items(panel: DataFrame, levels: Sequence[Level]) -> DataFrame:
+def selling_items(series_weeks: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Per group and week: exact `units` and a HyperLogLog estimate of the items that sold.
 
     Items are sketched once, on the finest combination of the levels. The levels merge sketches.
     """
     finest = level_columns(levels)
-    series_weeks = panel.groupBy(*level_columns([("id", "item_id"), finest]), "wm_yr_wk").agg(
-        F.sum("sold").alias("units"), F.max("sold").alias("peak")
-    )
-    sold_item = F.when(F.col("peak") > 0, F.xxhash64("item_id"))
+    sold_item = F.when(F.col("units") > 0, F.xxhash64("item_id"))
     sketches = series_weeks.groupBy(*finest, "wm_yr_wk").agg(
         F.sum("units").alias("units"), F.hll_sketch_agg(sold_item, SKETCH_BITS).alias("items")
     )

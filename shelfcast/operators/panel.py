@@ -27,8 +27,8 @@ class PricedSales:
     """Every series with all its cells, priced or not.
 
     `series` has the ids, `cells` in the order of `days`, and `priced`: the `first` and `last` cell
-    and the `sell_price` of each run of days that has a price row. `weeks` maps the days that the
-    calendar knows to their week.
+    and the `sell_price` of each run of days that has a price row. `in_panel` says whether a series
+    has such a day at all, even before `days`. `weeks` maps the calendar's days to their week.
     """
 
     series: DataFrame
@@ -45,7 +45,7 @@ class PricedSales:
         """The panel in packed form."""
         days = int_array(self.days)
         prices = "transform(priced, run -> array_repeat(run.sell_price, run.last - run.first + 1))"
-        priced = self.with_priced_slots().where("size(priced) > 0")
+        priced = self.with_priced_slots().where("in_panel")
         packed = priced.select(
             *ID_COLUMNS,
             F.transform("slots", lambda slot: days[slot]).alias("d"),
@@ -55,7 +55,7 @@ class PricedSales:
         return Histories(packed, sorted(self.weeks), self.partitions)
 
     def weekly(self) -> DataFrame:
-        """Per series and calendar week: `first_day`, `known_days`, `units` and `sell_price`."""
+        """Per series and calendar week: its sales, its price and whether it is `in_panel`."""
         weeks = {}
         for slot, day in enumerate(self.days):
             if day in self.weeks:
@@ -63,15 +63,16 @@ class PricedSales:
                 weeks.setdefault(week["wm_yr_wk"], week)["slots"].append(slot)
         layout = "array<struct<wm_yr_wk bigint, first_day int, slots array<int>>>"
         rows = self.series.selectExpr(
-            "id", "cells", "map_from_arrays(priced.first, priced.sell_price) as prices"
+            *ID_COLUMNS, "cells", "map_from_arrays(priced.first, priced.sell_price) as prices"
         ).select("*", F.inline(constant(list(weeks.values()), layout)))
         return rows.selectExpr(
-            "id",
+            *ID_COLUMNS,
             "wm_yr_wk",
             "first_day",
             "size(filter(slots, slot -> cells[slot] is not null)) as known_days",
             "aggregate(slots, 0L, (units, slot) -> units + coalesce(cells[slot], 0)) as units",
             "prices[slots[0]] as sell_price",
+            "map_contains_key(prices, slots[0]) as in_panel",
         )
 
 
@@ -83,7 +84,9 @@ def price_sales(
     A series with two rows, or with two different prices for a week, fails the job.
     """
     days = require_days(sales, first_day)
-    weeks = dict(on_days(calendar, days).select("d", "wm_yr_wk").collect())
+    dated = on_days(calendar, require_days(sales)).select("d", "wm_yr_wk").collect()
+    weeks = {day: week for day, week in dated if day >= first_day}
+    earlier_weeks = {week for day, week in dated if day < first_day}
     cells = (
         day_strips(sales, SERIES_COLUMNS, days)
         .repartition(partitions, *SERIES_KEY)
@@ -93,17 +96,31 @@ def price_sales(
             F.expr("count_if(strip = 0) as copies"),
         )
     )
-    priced = _priced_runs(prices, [weeks.get(day) for day in days], partitions)
+    priced = _priced_runs(prices, [weeks.get(day) for day in days], earlier_weeks, partitions)
     once = F.expr("copies = 1 and size(array_distinct(priced.first)) <=> size(priced)")
     # Neither side may be broadcast: both are far larger in memory than their files suggest.
     series = (
         cells.join(priced.hint("merge"), list(SERIES_KEY), "left")
         .where(fail_on_repeated_day(once, ["id"]))
-        .selectExpr("0 as constant_id", *SERIES_COLUMNS, "cells", "nvl(priced, array()) as priced")
+        .selectExpr(
+            "0 as constant_id",
+            *SERIES_COLUMNS,
+            "cells",
+            "nvl(priced, array()) as priced",
+            "priced is not null as in_panel",
+        )
     )
     return PricedSales(series, days, weeks, partitions)
 
 
+def last_panel_day(sales: DataFrame, calendar: DataFrame, prices: DataFrame, before: int) -> int:
+    """The panel's latest day before a given one, or 0. No sales cell is read for it."""
+    known = prices.join(sales.select(*SERIES_KEY), list(SERIES_KEY), "semi")
+    days = on_days(calendar, [day for day in require_days(sales) if day < before])
+    priced = days.join(known.select("wm_yr_wk").distinct(), "wm_yr_wk")
+    return priced.agg(F.max("d")).first()[0] or 0
+
+
 def panel_rows(histories: Histories, calendar: DataFrame) -> DataFrame:
     """The long panel."""
     return histories.dated(histories.rows(), calendar).selectExpr(*PANEL_COLUMNS)
@@ -131,25 +148,29 @@ def join_panel(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
     return dated.join(prices, list(PRICE_KEY)).selectExpr(*PANEL_COLUMNS)
 
 
-def _priced_runs(prices: DataFrame, cell_weeks: Sequence[int | None], partitions: int) -> DataFrame:
+def _priced_runs(
+    prices: DataFrame, cell_weeks: Sequence[int | None], earlier_weeks: set[int], partitions: int
+) -> DataFrame:
     """Per store and item, `priced`: the runs of cells whose week has a price row.
 
     A price mostly holds for many weeks. Its rows, copies included, collapse before the shuffle into
-    one bit mask for every 64 runs.
+    one bit mask for every 64 runs. Prices of `earlier_weeks` share a last mask that has no runs.
     """
     runs = []
     for week, members in groupby(range(len(cell_weeks)), cell_weeks.__getitem__):
         slots = list(members)
         word, bit = divmod(len(runs), MASK_BITS)
         runs.append({"week": week, "word": word, "bit": bit, "first": slots[0], "last": slots[-1]})
+    runs_by_word = [*batched(runs, MASK_BITS), ()]
     places = [(run["week"], run["word"], run["bit"]) for run in runs]
+    places += [(week, len(runs_by_word) - 1, 0) for week in earlier_weeks]
     bits = small_frame(prices.sparkSession, places, "wm_yr_wk bigint, word int, bit int")
     masks = (
         prices.join(F.broadcast(bits), "wm_yr_wk")
         .groupBy(*SERIES_KEY, "sell_price", "word")
         .agg(F.expr("bit_or(shiftleft(1L, bit)) as mask"))
     )
-    words = constant(batched(runs, MASK_BITS), "array<array<struct<bit int, first int, last int>>>")
+    words = constant(runs_by_word, "array<array<struct<bit int, first int, last int>>>")
     held = F.filter(words[F.col("word")], lambda run: F.bit_get("mask", run["bit"]) == 1)
     with_price = F.transform(held, lambda run: F.struct(run["first"], run["last"], "sell_price"))
     ordered = F.sort_array(F.flatten(F.collect_list(with_price)))

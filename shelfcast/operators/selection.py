@@ -32,11 +32,6 @@ def on_days(calendar: DataFrame, days: Sequence[int]) -> DataFrame:
     return calendar.where(" or ".join(ranges) or "false")
 
 
-def trailing_days(rows: DataFrame, days: int) -> DataFrame:
-    """The rows of the last `days` days, counted from the latest day of the whole table."""
-    return rows.where(F.col("d") > rows.agg(F.max("d")).scalar() - days)
-
-
 def complete(columns: Iterable[str]) -> Column:
     """True for rows that have a value in each of these columns."""
     return F.expr(" and ".join(f"{name} is not null" for name in columns))

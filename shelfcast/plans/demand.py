@@ -26,4 +26,5 @@ def benefit_day_uplift(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_selling_items(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many different items sold each week in every group above item level."""
     levels = [level for level in LEVELS if "item_id" not in level]
-    return demand.selling_items(RetailData(spark, input_dir).panel(), levels)
+    weeks = RetailData(spark, input_dir).priced_sales().weekly()
+    return demand.selling_items(weeks.where("in_panel"), levels)

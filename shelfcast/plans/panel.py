@@ -9,7 +9,7 @@ from shelfcast.operators import audit, reshape
 from shelfcast.operators.histories import Histories, first_sale
 from shelfcast.operators.narrowing import narrowed, profile_numbers
 from shelfcast.operators.panel import panel_rows
-from shelfcast.operators.selection import first_rows, time_split, trailing_days
+from shelfcast.operators.selection import first_rows, time_split
 from shelfcast.schema import CUTOFF, HORIZON, ID_COLUMNS
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
 from shelfcast.sources.tables import Workspace
@@ -73,16 +73,17 @@ def holdout_wide_view(
 def weekly_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total every series' units and revenue per retail week, whether or not it is priced."""
     weeks = RetailData(spark, input_dir).priced_sales().weekly()
-    return weeks.withColumn("revenue", revenue("units"))
+    columns = ["id", "wm_yr_wk", "first_day", "known_days", "units", "sell_price"]
+    return weeks.select(*columns, revenue("units").alias("revenue"))
 
 
 def trailing_revenue(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, days: int = HORIZON
 ) -> DataFrame:
     """Give every series' daily revenue over the panel's last training days."""
-    panel = RetailData(spark, input_dir).histories().checkpointed().rows()
-    training, _ = time_split(panel, cutoff)
-    return trailing_days(training, days).select(*ID_COLUMNS, "d", revenue().alias("revenue"))
+    recent = RetailData(spark, input_dir).recent_histories(cutoff, days)
+    training, _ = time_split(recent.rows(), cutoff)
+    return training.select(*ID_COLUMNS, "d", revenue().alias("revenue"))
 
 
 def series_catalog(spark: SparkSession, input_dir: str) -> DataFrame:

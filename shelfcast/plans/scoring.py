@@ -10,7 +10,7 @@ from shelfcast.cluster import checkpoint, concurrently, union_all
 from shelfcast.operators.audit import forecast_problems
 from shelfcast.operators.forecasts import seasonal_naive, splice_forecasts
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.metric import Metric, metrics_at
+from shelfcast.operators.metric import WEIGHT_DAYS, Metric, metrics_at
 from shelfcast.schema import CUTOFF, GROUP_KEY, HORIZON, LEVELS, LOOK_BACK_DAYS, Level
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
 from shelfcast.sources.submission import submission_rows, write_submission
@@ -65,7 +65,8 @@ def revenue_weights(
     spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, levels: Sequence[Level] = LEVELS
 ) -> DataFrame:
     """Weight every group by its share of its level's revenue in the last 28 training days."""
-    prepared = _prepared(RetailData(spark, input_dir), cutoff, levels)
+    recent = RetailData(spark, input_dir).recent_histories(cutoff, WEIGHT_DAYS)
+    prepared = Metric.prepare(recent.checkpointed(), cutoff, levels)
     return prepared.specification.select(*GROUP_KEY, "revenue", "weight")
 
 
@@ -107,7 +108,9 @@ def score_forecasts(
 def forecast_errors(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Line up each forecaster's values and the actual sales for every group and holdout day."""
     data = RetailData(spark, input_dir)
-    return _prepared(data, cutoff).errors(data.forecasts)
+    # Plain errors need no scales, and so no sales from before the cutoff.
+    holdout = data.histories(first_day=cutoff).checkpointed()
+    return Metric.prepare(holdout, cutoff).errors(data.forecasts)
 
 
 def group_rmsse(spark: SparkSession, input_dir: str, cutoff: int = CUTOFF) -> DataFrame:

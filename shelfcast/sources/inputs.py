@@ -10,7 +10,7 @@ from shelfcast.functions.calendar import parse_date
 from shelfcast.functions.days import day_number, days_of
 from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.histories import Histories
-from shelfcast.operators.panel import PricedSales, panel_rows, price_sales
+from shelfcast.operators.panel import PricedSales, last_panel_day, panel_rows, price_sales
 from shelfcast.schema import (
     EVENT_COLUMNS,
     FLAG_COLUMNS,
@@ -138,9 +138,14 @@ class RetailData:
         return price_sales(self.sales, self.calendar, self.prices, self.partitions, first_day)
 
     def histories(self, first_day: int = 1) -> Histories:
-        """The packed panel from `first_day` on."""
+        """Every series of the panel, packed, with its days from `first_day` on."""
         return self.priced_sales(first_day).histories()
 
+    def recent_histories(self, cutoff: int, training_days: int) -> Histories:
+        """`histories` with only the last training days, counted from the whole panel's latest."""
+        last = last_panel_day(self.sales, self.calendar, self.prices, cutoff)
+        return self.histories(last - training_days + 1)
+
     def panel(self) -> DataFrame:
         """The long panel."""
         return panel_rows(self.histories(), self.calendar)
