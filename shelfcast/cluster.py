@@ -10,7 +10,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,8 +25,8 @@ COLLECT_ROWS = 100_000
 CONCURRENT_JOBS = 4
 # A stored cell takes about a byte, so this much of a wide table is some million daily rows.
 WIDE_BYTES_PER_TASK = 4 << 20
-# Tasks stream their series. Beyond this many per core, longer tasks beat smaller shuffle blocks.
-MAX_WAVES = 32
+# A join key with more rows than this is dealt over several tasks.
+ROWS_PER_SALT = 50_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None):
@@ -87,7 +87,7 @@ def task_count(spark: SparkSession, stored_bytes: int) -> int:
     Spark would go by the size of the wide rows, which is a tiny part of that of the daily rows.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores * min(1 + stored_bytes // (cores * WIDE_BYTES_PER_TASK), MAX_WAVES)
+    return cores * (1 + stored_bytes // (cores * WIDE_BYTES_PER_TASK))
 
 
 def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
@@ -96,6 +96,41 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    rows_per_salt: int | None = None,
+) -> DataFrame:
+    """An inner or left join by shuffle in which no key of `rows` can swamp a task.
+
+    The rows of a frequent key are dealt out by the column `spread_by`, and its rows of `table` are
+    repeated for each share. Only the list of the most frequent keys, which is bounded, is broadcast.
+    """
+    salts = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
+    hot = rows.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1")
+    hot = F.broadcast(hot.orderBy(F.desc("_salts"), *keys).limit(BROADCAST_ROWS))
+    shares = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shares))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow table to rows with hot keys: by broadcast if it is small, else salted."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 def collect_bounded(frame: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list[Row]:
     """All rows of a table that is small by nature. More than `limit` of them is an error."""
     rows = frame.limit(limit + 1).collect()
