@@ -121,16 +121,23 @@ def _compare(dealt: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFr
 
 
 def _linkable(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that share enough shingles with other classes to be alike to a text of one."""
+    """The nodes whose class shares enough shingles with others for them to be alike to a text there.
+
+    Shared are all of a class's shingles but those it has alone, which takes only aggregates.
+    """
     shingles_of = batch_function(texts.sparkSession, method.labelled_shingles, "array<bigint>")
     rows = members.select("node", "label").distinct().join(texts, "node")
     rows = stage(rows.select("node", "label", shingles_of("text").alias("shingles")))
-    rows = rows.select("*", F.size("shingles").alias("size"))
-    uses = rows.select("node", "label", "size", F.explode("shingles").alias("shingle"))
-    spread = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("in_several"))
-    shared = lookup_join(uses, stage(spread.where("in_several")), ["shingle"], "node")
-    enough = F.count("*") + 1e-6 >= method.similarity * F.min("size")
-    return shared.groupBy("node").agg(enough.alias("enough")).where("enough")
+    held = rows.repartition("node").select("label", F.explode("shingles").alias("shingle"))
+    held = held.distinct()
+    holders = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("n"))
+    signed = held.select("label", F.lit(1).alias("n")).union(
+        holders.where("n = 1").select("label", F.lit(-1))
+    )
+    shared = signed.groupBy("label").agg(F.sum("n").alias("shared"))
+    sizes = rows.select("node", "label", F.size("shingles").alias("size"))
+    sizes = lookup_join(sizes, stage(shared.where("shared > 0")), ["label"], "node")
+    return sizes.where(F.col("shared") + 1e-6 >= method.similarity * F.col("size"))
 
 
 def _across_blocks(members: DataFrame) -> DataFrame:
