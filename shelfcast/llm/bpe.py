@@ -8,7 +8,7 @@ shuffle, and only the vocabulary is broadcast.
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -16,15 +16,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import batch_function, list_array
+from shelfcast.llm.batches import batch_function, list_array, share, slices
 from shelfcast.llm.merges import MergeTable
 from shelfcast.llm.words import offsets_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 # Words repeat more in larger slices.
-SLICE_SIZE = 12 << 20
+SLICE_SIZE = 4 << 20
 # The steps before and after the merges that a tokenizer file must prescribe.
 NORMALIZERS = [
     {"type": "NFC"},
@@ -107,6 +108,27 @@ def decode_tokens(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """Replace `text` by the columns of `encode_texts` and `decode_tokens`, in one pass.
+
+    Results are several times the size of the texts, so they leave the task slice by slice.
+    """
+    rows, shared = docs.drop("token_ids", "decoded"), share(docs.sparkSession, tokenizer)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.drop_columns("text")
+            for texts in slices(batch["text"], SLICE_SIZE):
+                ids = shared.value.encode(texts)
+                encoded = others.slice(0, len(texts)).append_column("token_ids", ids)
+                yield encoded.append_column("decoded", _decode(shared.value.tokens, ids))
+                others = others.slice(len(texts))
+            pa.default_memory_pool().release_unused()
+
+    added = StructType.fromDDL("token_ids array<int>, decoded string")
+    return rows.mapInArrow(both_ways, StructType([*rows.drop("text").schema, *added]))
+
+
 def _expanded(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Replace each string in the lists by its ids. Equal strings are encoded once."""
     distinct = pieces.flatten().dictionary_encode()

@@ -8,7 +8,7 @@ embedding). A query reads only those it needs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.bpe import WordTokenizer, decode_tokens, encode_texts
+from shelfcast.llm.bpe import WordTokenizer, encode_and_decode
 from shelfcast.llm.corpus import read_table
 from shelfcast.llm.decontamination import contamination_report, find_leaks
 from shelfcast.llm.licenses import scan_licenses, sorted_set
@@ -62,7 +62,7 @@ def token_digests(spark: SparkSession, input_dir: str, tokenizer: str | None = N
 
 def tokenized(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Replace `text` by `token_ids`, `n_tokens` and the SHA-256 of the ids and of their decoding."""
-    decoded = decode_tokens(encode_texts(docs, tokenizer).drop("text"), tokenizer)
+    decoded = encode_and_decode(docs, tokenizer)
     digests = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
