@@ -4,8 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -28,6 +30,8 @@ WIDE_BYTES_PER_TASK = 4 << 20
 # A join key with more rows than this is dealt over several tasks.
 ROWS_PER_SALT = 50_000
 
+_STAGED: ContextVar[list[str]] = ContextVar("staged folders")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None):
     """Start a session for the jobs. Sizing is left to `settings` or to spark-submit."""
@@ -77,10 +81,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune it, and the planner knows its true size."""
     folder = fresh_folder(frame.sparkSession)
+    _STAGED.get([]).append(folder)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `stage` makes within this block when it ends."""
+    folders: list[str] = []
+    token = _STAGED.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def task_count(spark: SparkSession, stored_bytes: int) -> int:
     """How many tasks it takes to unpack stored wide rows, in whole waves over the cluster's cores.
 
@@ -119,14 +138,19 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shares))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join a narrow table to rows with hot keys: by broadcast if it is small, else salted."""
-    if table.count() <= BROADCAST_ROWS:
+    if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
@@ -160,5 +184,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfcast.cluster import union_all
+from shelfcast.cluster import lookup_join, union_all
 from shelfcast.operators.selection import with_position
 
 
@@ -32,16 +32,13 @@ def encode(table: DataFrame, key: str, codes: DataFrame) -> DataFrame:
     """Replace every column but the unique `key` by `<column>_code`."""
     columns = [name for name in table.columns if name != key]
     fallback = dict(codes.where("value is null").select("column_name", "code").collect())
-    cells = table.selectExpr(key, *[f"string({name}) as {name}" for name in columns]).unpivot(
-        key, columns, "column_name", "value"
-    )
-
-    def code_of(name: str):
-        code = F.max(F.when(F.col("column_name") == name, F.col("code")))
-        return F.coalesce(code, F.lit(fallback.get(name, 0))).alias(f"{name}_code")
-
-    coded = cells.join(codes, ["column_name", "value"], "left")
-    return coded.groupBy(key).agg(*map(code_of, columns))
+    coded = table.selectExpr(key, *[f"string({name}) as {name}" for name in columns])
+    for name in columns:
+        own = codes.where(F.col("column_name") == name)
+        own = own.selectExpr(f"value as {name}", f"code as {name}_code")
+        coded = lookup_join(coded, own, [name], key, "left", table_rows=fallback.get(name, 0))
+    unknown = {f"{name}_code": fallback.get(name, 0) for name in columns}
+    return coded.select(key, *unknown).fillna(unknown)
 
 
 def _values(table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import BROADCAST_BYTES, stage
+from shelfcast.cluster import BROADCAST_BYTES, salted_join, stage
 from shelfcast.functions.calendar import try_parse_date
 from shelfcast.functions.csv import matches, split_fields
 from shelfcast.functions.days import DAY_LABEL, day_number
@@ -118,8 +118,7 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     Day columns stay two comma-separated texts, `days` and `cells`, which one pattern can check.
     """
-    body = lines.where("line_no > 1 and line_text != ''")
-    described = body.join(_headers(lines, layout), "file_name", "left")
+    described = _with_headers(lines, layout)
     split = described.withColumn("fields", _once(split_fields(F.col("line_text"))))
     texts = {name: F.get("fields", F.col("places")[n]) for n, name in enumerate(layout.fields)}
     values = {name.lower(): rule.parse(texts[name]) for name, rule in layout.fields.items()}
@@ -165,8 +164,9 @@ def typed_rows(checked: DataFrame, layout: Layout, partitions: int) -> DataFrame
     )
 
 
-def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file with a usable header: its `width` and the places of the columns to read."""
+def _with_headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The data lines with the `width` and column places of their file's header, if it is usable."""
+    body = lines.where("line_no > 1 and line_text != ''")
     names = F.col("names")
     places = F.array(*[F.array_position(names, name).cast("int") - 1 for name in layout.fields])
     columns = [F.size(names).alias("width"), places.alias("places")]
@@ -183,7 +183,9 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     # A parsed header takes at most twice the room of its text, plus the row around it.
     (size,) = first_lines.selectExpr("sum(2 * octet_length(file_name || line_text) + 128)").first()
-    return F.broadcast(headers) if (size or 0) <= BROADCAST_BYTES else headers
+    if (size or 0) <= BROADCAST_BYTES:
+        return body.join(F.broadcast(headers), "file_name", "left")
+    return salted_join(body, headers, ["file_name"], "line_no", "left")
 
 
 def _once(value: Column) -> Column:
