@@ -1,36 +1,48 @@
 """Sums from series up to every group of the hierarchy.
 
-Copying each daily row to twelve levels would multiply the panel by twelve. Whole histories are
-added as vectors instead. Each task sums its own series before the shuffle, so even the grand total
-arrives as one vector per task, and with many tasks those are merged in further salted steps.
+Copying each daily row to twelve levels would multiply the panel by twelve. The levels fall into
+three families instead. A level of single series needs no sum. The item levels are summed after one
+shuffle of the packed series by item. All others derive from one small table of their finest cells,
+such as store by department by day, which every task adds up before the shuffle.
 """
 
-from collections import OrderedDict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import batched, groupby
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from shelfcast.functions import arrays
+from shelfcast.cluster import union_all
 from shelfcast.operators.histories import Histories
-from shelfcast.schema import GROUP_KEY, LEVELS, Level, columns_of
+from shelfcast.schema import GROUP_KEY, LEVELS, SERIES_KEY, Level, columns_of
 
-# A task keeps running sums for as many groups as fit into this, and sends on the longest unused.
-OPEN_SUMS_BYTES = 64 << 20
-# The most partial sums of one group that any task has to add.
-FAN_IN = 256
-PARTIAL_SCHEMA = "level_id int, group_key string, vector binary"
 
-ToVectors = Callable[[pa.RecordBatch], np.ndarray]
-FromSums = Callable[[np.ndarray], Mapping[str, pa.Array]]
+class Families(NamedTuple):
+    """Levels by their id: those of single series, the other ones with items, and the rest."""
 
+    single: dict[int, Level]
+    items: dict[int, Level]
+    coarse: dict[int, Level]
 
-def level_columns(levels: Sequence[Level]) -> list[str]:
+    @classmethod
+    def of(cls, levels: Sequence[Level]) -> "Families":
+        families = cls({}, {}, {})
+        for level_id, level in enumerate(levels, 1):
+            columns = set(columns_of(level))
+            if "id" in columns or columns >= set(SERIES_KEY):
+                families.single[level_id] = level
+            else:
+                (families.items if "item_id" in columns else families.coarse)[level_id] = level
+        return families
+
+    @property
+    def summed(self) -> list[dict[int, Level]]:
+        """The families that have levels and need sums."""
+        return [family for family in (self.items, self.coarse) if family]
+
+
+def level_columns(levels: Iterable[Level]) -> list[str]:
     """Every column that any of the levels groups by."""
     return list(dict.fromkeys(column for level in levels for column in columns_of(level)))
 
@@ -40,11 +52,12 @@ def group_key(level: Level) -> str:
     return f"concat_ws('/', {', '.join(f'string({column})' for column in columns_of(level))})"
 
 
-def with_groups(rows: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
+def with_groups(rows: DataFrame, levels: Sequence[Level] | Mapping[int, Level] = LEVELS):
     """Each row once per level, with `level_id` and `group_key`."""
+    numbered = levels.items() if isinstance(levels, Mapping) else enumerate(levels, 1)
     groups = ", ".join(
         f"struct({level_id} as level_id, {group_key(level)} as group_key)"
-        for level_id, level in enumerate(levels, 1)
+        for level_id, level in numbered
     )
     return rows.selectExpr("*", f"inline(array({groups}))")
 
@@ -53,119 +66,74 @@ def roll_up(
     rows: DataFrame, values: Sequence[str], levels: Sequence[Level] = LEVELS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum a few columns per group of every level, and per value of `by`. Nulls add 0."""
-    sums = [F.expr(f"coalesce(sum({value}), 0) as {value}") for value in values]
-    return with_groups(rows, levels).groupBy(*by, *GROUP_KEY).agg(*sums)
+    return _sums(with_groups(rows, levels), [*by, *GROUP_KEY], values)
 
 
-def roll_up_vectors(
-    histories: Histories,
-    columns: Sequence[str],
-    to_vectors: ToVectors,
-    from_sums: FromSums,
-    schema: str,
-    levels: Sequence[Level] = LEVELS,
-) -> DataFrame:
-    """One row per group of every level, made from the sum of its series' vectors.
-
-    `to_vectors` turns a batch of the series' `columns` into a vector each. `from_sums` turns a
-    matrix with a row per group into the further output columns, which `schema` declares.
-    """
-    keys = f"array({', '.join(map(group_key, levels))}) as group_keys"
-    sums = histories.series.selectExpr(keys, *dict.fromkeys(columns)).mapInArrow(
-        partial(_sum_in_task, to_vectors=to_vectors), PARTIAL_SCHEMA
-    )
-    senders = histories.partitions
-    while senders > FAN_IN:
-        senders = -(-senders // FAN_IN)
-        salted = sums.withColumn("salt", F.spark_partition_id() % senders)
-        sums = _merge(salted, [*GROUP_KEY, "salt"], histories.partitions, _as_bytes, PARTIAL_SCHEMA)
-    schema = f"level_id int, group_key string, {schema}"
-    return _merge(sums, GROUP_KEY, histories.partitions, from_sums, schema)
-
-
-def daily_sums(
-    histories: Histories,
-    measures: Sequence[str],
-    levels: Sequence[Level],
-    from_sums: FromSums,
-    schema: str,
+def daily_totals(
+    histories: Histories, measures: Sequence[str], levels: Sequence[Level] = LEVELS
 ) -> DataFrame:
-    """`roll_up_vectors` for sums by measure, group and day. A row count precedes the measures."""
-    axis = np.array(histories.days, np.int32)
-
-    def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
-        series = arrays.SeriesBatch.of(batch)
-        return series.on_axis(axis, 1, *map(series.values, measures))
-
-    def by_measure(sums: np.ndarray) -> Mapping[str, pa.Array]:
-        return from_sums(sums.reshape(len(sums), 1 + len(measures), len(axis)).swapaxes(0, 1))
-
-    return roll_up_vectors(histories, ["d", *measures], to_vectors, by_measure, schema, levels)
+    """Per group and day on which it has rows: `n_series` and the sum of each measure."""
+    families = Families.of(levels)
+    parts = [_family_totals(histories, measures, family) for family in families.summed]
+    if families.single:
+        parts.append(histories.with_series(_as_groups(histories, measures, families.single)).rows())
+    totals = union_all(part.select(*GROUP_KEY, "d", "n_series", *measures) for part in parts)
+    return totals.where("d is not null")
 
 
 def group_histories(
     histories: Histories, measures: Sequence[str], levels: Sequence[Level] = LEVELS
 ) -> Histories:
-    """Per group, the days on which it has rows, with `n_series` and the sum of each measure."""
-    axis = np.array(histories.days, np.int32)
-    types = {"n_series": "bigint"}
+    """The sums of `daily_totals` in packed form, with a row per group."""
+    families = Families.of(levels)
+    parts = [family_histories(histories, measures, family) for family in families.summed]
+    if families.single:
+        parts.append(_as_groups(histories, measures, families.single).drop("n_series"))
+    return histories.with_series(union_all(parts))
+
+
+def family_histories(
+    histories: Histories, measures: Sequence[str], family: Mapping[int, Level]
+) -> DataFrame:
+    """The packed rows of `group_histories` for one of the summed families."""
+    totals = _family_totals(histories, measures, family)
+    if "item_id" not in totals.columns:
+        totals = totals.repartition(histories.partitions, *GROUP_KEY)
+    groups = totals.groupBy(*totals.drop("d", "n_series", *measures).columns)
+    entries = F.collect_list(F.when(F.col("d").isNotNull(), F.struct("d", *measures)))
+    packed = groups.agg(F.sort_array(entries).alias("entries"))
+    return packed.select(*GROUP_KEY, *[f"entries.{name}" for name in ("d", *measures)])
+
+
+def own_sums(histories: Histories, measures: Sequence[str]) -> list[str]:
+    """The SQL for a series' arrays as the sums of a group that has no other series."""
+    sums = []
     for name in measures:
         whole = isinstance(histories.series.schema[name].dataType.elementType, IntegralType)
-        types[name] = "bigint" if whole else "double"
-
-    def packed(sums: np.ndarray) -> dict[str, pa.Array]:
-        present = sums[0] > 0
-        columns = {"d": np.broadcast_to(axis, present.shape)[present]}
-        for (name, kind), values in zip(types.items(), sums, strict=True):
-            columns[name] = values[present].astype(np.int64 if kind == "bigint" else np.float64)
-        return {name: arrays.nested(flat, present.sum(axis=1)) for name, flat in columns.items()}
-
-    schema = ", ".join(f"{name} array<{kind}>" for name, kind in {"d": "int", **types}.items())
-    return histories.with_series(daily_sums(histories, measures, levels, packed, schema))
-
-
-def _sum_in_task(batches: Iterable[pa.RecordBatch], to_vectors) -> Iterator[pa.RecordBatch]:
-    def partial_sums() -> Iterator[tuple]:
-        running = OrderedDict()
-        for chunk in arrays.chunks(batches):
-            for keys, vector in zip(chunk["group_keys"].to_pylist(), to_vectors(chunk)):
-                for group in enumerate(keys, 1):
-                    if group in running:
-                        running[group] += vector
-                        running.move_to_end(group)
-                    else:
-                        running[group] = vector.copy()
-                while len(running) * vector.nbytes > OPEN_SUMS_BYTES:
-                    yield running.popitem(last=False)
-        yield from running.items()
-
-    return _as_batches(partial_sums(), _as_bytes)
-
-
-def _merge(
-    sums: DataFrame, by: Sequence[str], partitions: int, from_sums: FromSums, schema: str
-) -> DataFrame:
-    """Add up each group's vectors as they stream past, so that none is held longer than needed."""
+        sums.append(f"transform({name}, value -> nvl(value, {'0L' if whole else '0D'})) as {name}")
+    return sums
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in arrays.chunks(batches) for row in chunk.to_pylist())
-        totals = (
-            (group, sum(np.frombuffer(row["vector"]) for row in parts))
-            for group, parts in groupby(rows, lambda row: (row["level_id"], row["group_key"]))
-        )
-        return _as_batches(totals, from_sums)
 
-    grouped = sums.repartition(partitions, *by).sortWithinPartitions(*GROUP_KEY)
-    return grouped.mapInArrow(add_up, schema)
+def _as_groups(histories: Histories, measures: Sequence[str], family: Mapping[int, Level]):
+    ones = "array_repeat(1L, size(d)) as n_series"
+    groups = with_groups(histories.series, family)
+    return groups.selectExpr(*GROUP_KEY, "d", ones, *own_sums(histories, measures))
 
 
-def _as_batches(sums: Iterable[tuple], from_sums) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(sums, arrays.CHUNK_ROWS):
-        groups, vectors = zip(*chunk)
-        level_ids, keys = zip(*groups)
-        columns = from_sums(np.stack(vectors))
-        yield pa.record_batch({"level_id": np.int32(level_ids), "group_key": keys, **columns})
+def _family_totals(histories: Histories, measures: Sequence[str], family: Mapping[int, Level]):
+    """With the item among the keys of each step, the item levels shuffle no daily row.
 
-
-def _as_bytes(sums: np.ndarray) -> dict[str, list[bytes]]:
-    return {"vector": [vector.tobytes() for vector in sums]}
+    A series without days counts for a null day, so that its groups do not vanish.
+    """
+    cell, values = level_columns(family.values()), ["n_series", *measures]
+    series, together = histories.series.select(*cell, "d", *measures), {"item_id"} & set(cell)
+    if together:
+        series = series.repartition(histories.partitions, *together)
+    days = F.inline_outer(F.arrays_zip("d", *measures))
+    rows = series.select(*cell, F.lit(1).alias("n_series"), days)
+    cells = with_groups(_sums(rows, [*cell, "d"], values), family)
+    return _sums(cells, [*together, *GROUP_KEY, "d"], values)
+
+
+def _sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.expr(f"coalesce(sum({v}), 0) as {v}") for v in values])

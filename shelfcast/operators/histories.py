@@ -27,12 +27,14 @@ class Histories:
     """`series` has plain id columns and equally long arrays, in the order of the array `d`.
 
     `days` lists, in order, every day that can occur. `partitions` is the number of tasks that the
-    daily rows need; Spark would size them by the far smaller packed rows.
+    daily rows need; Spark would size them by the far smaller packed rows. `is_stored` says that
+    reading them again computes nothing.
     """
 
     series: DataFrame
     days: Sequence[int]
     partitions: int
+    is_stored: bool = False
 
     @classmethod
     def from_rows(
@@ -56,11 +58,13 @@ class Histories:
         return [name for name, kind in self.series.dtypes if kind.startswith("array")]
 
     def with_series(self, series: DataFrame) -> "Histories":
-        return replace(self, series=series)
+        return replace(self, series=series, is_stored=False)
 
     def checkpointed(self) -> "Histories":
         """Compute the packed rows now, for a job that passes over them several times."""
-        return self.with_series(checkpoint(self.series))
+        if self.is_stored:
+            return self
+        return replace(self, series=checkpoint(self.series), is_stored=True)
 
     def skip(self, entries: Column) -> "Histories":
         """Drop the first `entries` days of each series. Features no longer see them."""
@@ -72,6 +76,13 @@ class Histories:
         """Drop the days before `first_day`."""
         return self.skip(F.size(F.filter("d", lambda day: day < first_day)))
 
+    def between(self, first_day: int, last_day: int) -> "Histories":
+        """Keep only the days from `first_day` to `last_day`."""
+        later = self.since(first_day).series
+        counted = later.withColumn("_keep", F.size(F.filter("d", lambda day: day <= last_day)))
+        cut = {name: F.expr(f"slice({name}, 1, _keep)") for name in self.arrays}
+        return self.with_series(counted.withColumns(cut).drop("_keep"))
+
     def rows(self) -> DataFrame:
         """One row per series and day."""
         columns, lists = self.series.columns, self.arrays

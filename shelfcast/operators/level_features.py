@@ -2,20 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import BROADCAST_BYTES, checkpoint
+from shelfcast.cluster import BROADCAST_BYTES, salted_join, stage
 from shelfcast.functions.arrays import SeriesBatch
-from shelfcast.operators.hierarchy import daily_sums, group_histories, group_key
+from shelfcast.operators.hierarchy import (
+    Families,
+    family_histories,
+    group_histories,
+    group_key,
+    own_sums,
+)
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.windows import Feature, Rolling
 from shelfcast.schema import GROUP_KEY, HORIZON, LEVELS, Level, columns_of
 
+# A group with more packed series than this is dealt over several tasks.
+SERIES_PER_SALT = 1000
+
 
 @dataclass(frozen=True)
 class LevelWindows:
@@ -50,79 +58,74 @@ def attach_levels(
 ) -> tuple[Histories, dict[str, Feature]]:
     """The series linked to their groups, and features that give each day its groups' statistics.
 
-    The largest groups are broadcast, as many as fit. The others are joined, once per series rather
-    than once per day, and none of them is large enough to skew that join.
+    A link holds the group's packed sums, so it is joined once per series rather than once per day.
+    Levels that fit are broadcast. The others of a family are bundled and take one salted join, so
+    the series are shuffled twice at most.
     """
-    groups = checkpoint(_statistics_on_axis(histories, windows))
-    counts = dict(groups.groupBy("level_id").count().collect())
-    room = BROADCAST_BYTES // (8 * max(len(histories.days), 1) * len(windows.features()))
-    largest = _largest_groups(groups, counts, room)
-    shared = groups.sparkSession.sparkContext.broadcast(largest)
-
-    series, axis, features = histories.series, np.array(histories.days, np.int32), {}
-    for level_id, level in enumerate(windows.levels, 1):
-        key, table = F.expr(group_key(level)), F.lit(None).cast("binary")
-        if len(largest.get(level_id, ())) < counts.get(level_id, 0):
-            side = groups.where(F.col("level_id") == level_id).select("group_key", "table")
-            spread = F.when(key.isin(*largest.get(level_id, ())), F.col("id")).otherwise(key)
-            series = series.join(side.hint("merge"), spread == F.col("group_key"), "left")
-            table = F.col("table")
-        link = F.struct(key.alias("key"), table.alias("table"))
-        series = series.withColumn(f"level_{level_id}", link).drop("group_key", "table")
-        for position, name in enumerate(windows.features(level)):
-            features[name] = _GroupStatistic(f"level_{level_id}", level_id, position, axis, shared)
+    families, series, small = Families.of(windows.levels), histories.series, []
+    group_bytes = 8 * (1 + len(windows.inputs)) * len(histories.days)
+    for family in families.summed:
+        groups = stage(family_histories(histories, windows.inputs, family))
+        counts = dict(groups.groupBy("level_id").count().collect())
+        keys = {f"key_{level_id}": F.expr(group_key(level)) for level_id, level in family.items()}
+        series, large = series.withColumns(keys), {}
+        for level_id, key in zip(family, keys):
+            link = F.struct("group_key", "d", *windows.inputs).alias(f"level_{level_id}")
+            links = groups.where(F.col("level_id") == level_id)
+            links = links.select(F.col("group_key").alias(key), link)
+            if counts.get(level_id, 0) * group_bytes <= BROADCAST_BYTES:
+                small.append((key, links))
+            else:
+                large[key] = links
+        if large:
+            bundles = _bundled(histories.series.withColumns(keys), large)
+            series = salted_join(series, bundles, list(large), "id", "left", SERIES_PER_SALT)
+    for key, links in small:
+        series = series.join(F.broadcast(links), key, "left")
+    itself = F.expr(f"struct(id as group_key, d, {', '.join(own_sums(histories, windows.inputs))})")
+    series = series.withColumns({f"level_{level_id}": itself for level_id in families.single})
+
+    axis = np.array(histories.days, np.int32)
+    features = {
+        name: _GroupStatistic(f"level_{level_id}", statistic, axis)
+        for level_id, level in enumerate(windows.levels, 1)
+        for name, statistic in windows.features(level).items()
+    }
     return histories.with_series(series), features
 
 
+def _bundled(series: DataFrame, links_by_key: Mapping[str, DataFrame]) -> DataFrame:
+    """Each combination of the keys that occurs among the series, with the links of all of them."""
+    bundles = series.select(*links_by_key).distinct()
+    bundles = stage(bundles.withColumn("bundle", F.xxhash64(*links_by_key)))
+    linked = bundles
+    for key, links in links_by_key.items():
+        own = salted_join(bundles, links, [key], "bundle", "left", SERIES_PER_SALT)
+        linked = linked.join(own.hint("merge"), bundles.columns)
+    return linked.drop("bundle")
+
+
 @dataclass(frozen=True)
 class _GroupStatistic:
-    """One row of a group's table. `column` has the group's key, and the table unless `shared`."""
+    """A statistic along the group that `column` links to, read off on the series' own days."""
 
     column: str
-    level_id: int
-    position: int
+    statistic: Rolling
     axis: np.ndarray
-    shared: Broadcast
 
     def evaluate(self, series: SeriesBatch) -> np.ndarray:
-        def tables() -> list[np.ndarray]:
-            shared = self.shared.value.get(self.level_id, {})
-            links = series.columns[self.column].to_pylist()
-            found = [shared.get(link["key"], link["table"]) for link in links]
-            return [np.frombuffer(table).reshape(-1, len(self.axis)) for table in found]
-
-        own = np.concatenate([table[self.position] for table in series.once(self.column, tables)])
-        return own.take(series.once("slots", lambda: series.slots(self.axis)))
-
-
-def _largest_groups(groups: DataFrame, counts: Mapping[int, int], room: int) -> dict[int, dict]:
-    """Up to `room` tables by level and key. Whole small levels, which save a join, get half."""
-    by_count = sorted(counts, key=counts.get)
-    totals = accumulate(counts[level_id] for level_id in by_count)
-    whole = [level_id for level_id, total in zip(by_count, totals) if total <= room / 2]
-    ranking = [F.col("level_id").isin(whole).desc(), F.desc("n_series")]
-    chosen = groups.select(*GROUP_KEY, "n_series").orderBy(*ranking).limit(room)
-    tables = {}
-    for row in groups.join(F.broadcast(chosen), list(GROUP_KEY), "semi").collect():
-        tables.setdefault(row.level_id, {})[row.group_key] = row.table
-    return tables
-
-
-def _statistics_on_axis(histories: Histories, windows: LevelWindows) -> DataFrame:
-    """Per group, `table`: the bytes of a matrix with a row per feature and a column per day."""
-    features = list(windows.features().values())
-
-    def statistics(sums: np.ndarray) -> dict:
-        present = sums[0] > 0
-        inputs = {name: values[present] for name, values in zip(windows.inputs, sums[1:])}
-        groups = SeriesBatch(present.sum(axis=1), inputs)
-        tables = np.full((len(features), *present.shape), np.nan)
-        for cells, feature in zip(tables, features, strict=True):
-            cells[present] = feature.evaluate(groups)
-        return {
-            "n_series": sums[0].max(axis=1),
-            "table": [table.tobytes() for table in tables.swapaxes(0, 1)],
-        }
-
-    schema = "n_series double, table binary"
-    return daily_sums(histories, windows.inputs, windows.levels, statistics, schema)
+        groups, places = series.once(self.column, lambda: self._groups(series))
+        return self.statistic.evaluate(groups).take(places)
+
+    def _groups(self, series: SeriesBatch) -> tuple[SeriesBatch, np.ndarray]:
+        """The distinct groups of a batch, and where in them each entry of the series lies."""
+        links = series.columns[self.column]
+        keys = links.flatten()[0].fill_null("").dictionary_encode().indices.to_numpy()
+        distinct = links.take(np.unique(keys, return_index=True)[1])
+        columns = dict(zip(distinct.type.names, distinct.flatten()))
+        lengths = columns["d"].value_lengths().fill_null(0).to_numpy()
+        groups = SeriesBatch(lengths, pa.record_batch(columns))
+        places = np.zeros(len(distinct) * len(self.axis), np.intp)
+        places[groups.slots(self.axis)] = np.arange(len(groups.owner))
+        own = series.once("slots", lambda: series.slots(self.axis))
+        return groups, places[own + (keys[series.owner] - series.owner) * len(self.axis)]

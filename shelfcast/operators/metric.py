@@ -11,7 +11,7 @@ days are those that occur anywhere in the panel, and a group without rows on one
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import fsum
 
@@ -24,7 +24,7 @@ from shelfcast.cluster import checkpoint, collect_bounded
 from shelfcast.functions import arrays, measures
 from shelfcast.functions.days import day_label, int_array
 from shelfcast.operators.forecasts import Forecasts
-from shelfcast.operators.hierarchy import level_columns, roll_up_vectors, with_groups
+from shelfcast.operators.hierarchy import group_histories, level_columns, with_groups
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import pivot_days
 from shelfcast.schema import CUTOFF, GROUP_KEY, LEVELS, Level
@@ -52,7 +52,7 @@ class Metric:
         """Derive the metric from a packed or long panel with both training and holdout days."""
         if isinstance(panel, DataFrame):
             ids = level_columns(["id", *levels])
-            panel = Histories.from_rows(panel, [target, "sell_price"], ids).checkpointed()
+            panel = Histories.from_rows(panel, [target, "sell_price"], ids)
         return metrics_at(panel, [cutoff], None, levels, target)[cutoff]
 
     @classmethod
@@ -139,29 +139,28 @@ def metrics_at(
     levels: Sequence[Level] = LEVELS,
     target: str = "sold",
 ) -> dict[int, Metric]:
-    """The metric at each cutoff, from one roll-up. `horizon` limits each one's holdout days.
-
-    A series' vector is its units on every day of the panel, then its recent revenue per cutoff.
-    """
+    """The metric at each cutoff, from one roll-up. `horizon` limits each one's holdout days."""
+    histories = histories.checkpointed()
     totals = F.coalesce(F.sum(measures.revenue(target)), F.lit(0.0))
     revenue_by_day = dict(collect_bounded(histories.rows().groupBy("d").agg(totals), "panel days"))
     axis = np.array(sorted(revenue_by_day), np.int32)
     periods = {f"at_{cutoff}": _Period.at(revenue_by_day, cutoff, horizon) for cutoff in cutoffs}
 
-    def to_vectors(batch: pa.RecordBatch) -> np.ndarray:
-        series = arrays.SeriesBatch.of(batch)
-        units = series.values(target)
-        dense = series.on_axis(axis, units, units * series.values("sell_price"))
-        recent = [dense[:, 1, period.recent].sum(axis=1) for period in periods.values()]
-        return np.column_stack([dense[:, 0], *recent])
-
-    def from_sums(sums: np.ndarray) -> dict[str, pa.Array]:
-        units, revenues = sums[:, : len(axis)], sums[:, len(axis) :].T
-        return {name: periods[name].specify(units, r) for name, r in zip(periods, revenues)}
-
-    schema = ", ".join(f"{name} struct<{SPECIFICATION}>" for name in periods)
-    inputs = ["d", target, "sell_price"]
-    groups = roll_up_vectors(histories, inputs, to_vectors, from_sums, schema, levels)
+    def specify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches):
+            sums = arrays.SeriesBatch.of(chunk)
+            dense = sums.on_axis(axis, sums.values(target), sums.values("revenue"))
+            specifications = {
+                name: period.specify(dense[:, 0], dense[:, 1, period.recent].sum(axis=1))
+                for name, period in periods.items()
+            }
+            yield pa.record_batch({key: chunk[key] for key in GROUP_KEY} | specifications)
+
+    revenue = F.zip_with(target, "sell_price", lambda units, price: units * price)
+    priced = histories.with_series(histories.series.withColumn("revenue", revenue))
+    fields = ", ".join(f"{name} struct<{SPECIFICATION}>" for name in periods)
+    groups = group_histories(priced, [target, "revenue"], levels).series
+    groups = groups.mapInArrow(specify, f"level_id int, group_key string, {fields}")
     groups = checkpoint(groups) if len(periods) > 1 else groups
     return {
         cutoff: Metric(groups.select(*GROUP_KEY, f"{name}.*"), periods[name].holdout, levels)

@@ -24,7 +24,7 @@ def saved_histories(data: RetailData, workspace: Workspace) -> Histories:
     """Like `saved_panel`, in the packed form that the model jobs work on."""
     inputs = data.signature(*PANEL_TABLES)
     series = workspace.materialize("packed_panel", inputs, lambda: data.histories().series)
-    return Histories(series, data.calendar_days, data.partitions)
+    return Histories(series, data.calendar_days, data.partitions, is_stored=True)
 
 
 def base_panel(

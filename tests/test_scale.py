@@ -1,36 +1,54 @@
 """The paths that only large data takes, and the shape of the plans."""
 
 import re
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from shelfcast import cluster
-from shelfcast.operators import hierarchy, level_features
+from shelfcast.operators import level_features
 from shelfcast.operators.selection import with_position
-from shelfcast.plans import features, features_sql, panel, panel_sql, scoring
+from shelfcast.plans import features, features_sql, ingest, ingest_sql, panel, panel_sql, scoring
 from shelfcast.schema import InputError
-from shelfcast.sources.inputs import RetailData
+from shelfcast.sources import deliveries
 from tests.support import assert_same_rows, physical_plan, run_sql
 
 
-def test_sums_survive_eviction_and_salted_merges(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(hierarchy, "OPEN_SUMS_BYTES", 200_000)
-    monkeypatch.setattr(hierarchy, "FAN_IN", 2)
-    histories = replace(RetailData(spark, awkward_dir).histories(), partitions=8)
-    rows = hierarchy.group_histories(histories, ["sold", "sell_price"]).rows()
-    assert len(re.findall(r"hashpartitioning\(.*salt", physical_plan(rows))) == 2
-    expected = run_sql(features_sql.HIERARCHY_ROLLUP, awkward_dir)
-    assert_same_rows(rows.withColumnRenamed("sell_price", "price_sum"), expected)
+def test_the_roll_up_is_summed_by_spark_and_shuffles_only_packed_rows_and_cells(spark, sample_dir):
+    plan = physical_plan(features.hierarchy_rollup(spark, sample_dir))
+    assert "HashAggregate" in plan and "Arrow" not in plan
+    assert plan.count("Exchange") == 3 and re.search(r"hashpartitioning\(item_id#\d+, \d+\)", plan)
 
 
 def test_levels_too_large_to_broadcast_are_joined(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(level_features, "BROADCAST_BYTES", 1_000_000)
+    monkeypatch.setattr(level_features, "BROADCAST_BYTES", 70_000)
+    monkeypatch.setattr(level_features, "SERIES_PER_SALT", 2)
     expected = run_sql(features_sql.WINDOW_STATS_ALL_LEVELS, awkward_dir)
     assert_same_rows(features.window_stats_all_levels(spark, awkward_dir), expected)
 
 
+def test_a_hot_key_is_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(cluster, "ROWS_PER_SALT", 50)
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, nullif(id % 7, 1)) as k")
+    table = spark.range(5).selectExpr("id as k", "-id as v")
+    joined = cluster.lookup_join(rows, table, ["k"], "id", "left")
+    assert re.search(r"hashpartitioning\(k#\d+L, .*_salt", physical_plan(joined))
+    assert_same_rows(joined, rows.join(table, "k", "left"))
+
+
+def test_headers_too_large_to_broadcast_are_joined_with_salt(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(cluster, "ROWS_PER_SALT", 2)
+    expected = run_sql(ingest_sql.DELIVERED_PRICES, awkward_dir)
+    assert_same_rows(ingest.ingest_prices_csv(spark, awkward_dir), expected)
+
+
+def test_the_task_count_keeps_growing_with_the_bytes(spark):
+    for size in (1 << 30, 1 << 40, 100 << 40):
+        assert cluster.task_count(spark, size) >= size / cluster.WIDE_BYTES_PER_TASK
+
+
 def test_a_trial_slice_may_end_within_a_day(spark, awkward_dir):
     expected = run_sql(f"FROM ({panel_sql.TRIAL_SLICE}) ORDER BY d, id LIMIT 1002", awkward_dir)
     assert_same_rows(panel.trial_slice(spark, awkward_dir, rows=1002), expected)
