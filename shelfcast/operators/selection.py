@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import checkpoint, collect_bounded, small_frame
+from shelfcast.cluster import checkpoint, collect_bounded, distinct_values, small_frame
 from shelfcast.schema import ROW_KEY
 
 DRAW_STEPS = 1_000_000
@@ -32,6 +32,11 @@ def on_days(calendar: DataFrame, days: Sequence[int]) -> DataFrame:
     return calendar.where(" or ".join(ranges) or "false")
 
 
+def occurs_in(rows: DataFrame, column: str) -> Column:
+    """A filter for the days or weeks that `rows` have in a column, which a scan can use."""
+    return F.col(column).isin(distinct_values(rows.dropna(subset=column), column))
+
+
 def complete(columns: Iterable[str]) -> Column:
     """True for rows that have a value in each of these columns."""
     return F.expr(" and ".join(f"{name} is not null" for name in columns))

@@ -4,7 +4,7 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -29,10 +29,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of a folder, none if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def listing(self) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of this file or of all below this folder."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length", "modificationTime")
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""
@@ -43,8 +43,7 @@ class Location:
         status = self._system.getFileStatus(self._path)
         if status.isFile():
             return [status.getPath().toString(), status.getLen(), status.getModificationTime()]
-        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return list(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first())
+        return list(self.listing().selectExpr("bit_xor(xxhash64(*))").first())
 
     def read_json(self):
         stream = self._system.open(self._path)

@@ -1,5 +1,6 @@
 """The raw tables of an input folder, each as `<name>.parquet` or `<name>.csv`."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +82,11 @@ class RetailData:
         """A value that changes whenever the files of these tables do."""
         return [self.locate(table).signature() for table in tables]
 
-    def read(self, table: str) -> DataFrame:
-        """A table's declared columns, or all of a wide table."""
+    def read(self, table: str, files: Sequence[str] = ()) -> DataFrame:
+        """A table's declared columns, or all of a wide table; only from `files` if any are given."""
         path, columns = self.locate(table).path, TABLE_COLUMNS[table]
-        is_csv = path.endswith(".csv")
-        rows = self._read_csv(table, path) if is_csv else self.spark.read.parquet(path)
+        is_csv, paths = path.endswith(".csv"), list(files) or [path]
+        rows = self._read_csv(table, paths) if is_csv else self.spark.read.parquet(*paths)
         require_columns(table, [name.lower() for name in rows.columns], list(columns))
         if table in DAY_CELL_TYPES:
             return rows
@@ -150,13 +151,13 @@ class RetailData:
         """The long panel."""
         return panel_rows(self.histories(), self.calendar)
 
-    def _read_csv(self, table: str, path: str) -> DataFrame:
+    def _read_csv(self, table: str, paths: list[str]) -> DataFrame:
         """Read clean CSV files by their header. A bad line fails the job."""
-        header = self.spark.read.csv(path, **CSV_OPTIONS).columns
+        header = self.spark.read.csv(paths, **CSV_OPTIONS).columns
         cell_type = DAY_CELL_TYPES.get(table, "string")
         types = {
             name: cell_type if days_of([name]) else TABLE_COLUMNS[table].get(name.lower(), "string")
             for name in header
         }
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        return self.spark.read.csv(path, schema, **CSV_OPTIONS)
+        return self.spark.read.csv(paths, schema, **CSV_OPTIONS)

@@ -6,6 +6,7 @@ Changes are saved as patches beside the base rows, so a merge writes only what i
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.cluster import fresh_folder, union_all
-from shelfcast.operators.selection import latest
+from shelfcast.operators.selection import latest, occurs_in
 from shelfcast.sources.files import Location, fingerprint
 
 # Beyond this many patches, they are folded into one.
@@ -45,9 +46,9 @@ class Workspace:
         self.rebuild = rebuild
         self._used: set[str] = set()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> "SavedTable":
+    def table(self, name: str, key: Sequence[str] = (), sorted_by: str | None = None):
         """The table of this name. Changing single rows needs its `key`."""
-        return SavedTable(self.root, name, key)
+        return SavedTable(self.root, name, key, sorted_by)
 
     def materialize(self, name: str, inputs, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if it was built from the same `inputs`, else build and save it first."""
@@ -84,24 +85,35 @@ class Workspace:
 
 
 class SavedTable:
-    """A table in a workspace, with one writer at a time and any number of readers."""
+    """A table in a workspace, with one writer at a time and any number of readers.
 
-    def __init__(self, root: Location, name: str, key: Sequence[str] = ()):
+    Its files may be `sorted_by` a day or week that the key determines. A lookup then filters on
+    that column, and Parquet skips the pages of all other days.
+    """
+
+    def __init__(
+        self, root: Location, name: str, key: Sequence[str] = (), sorted_by: str | None = None
+    ):
         self.root = root
         self.name = name
         self.key = list(key)
-        self._commits = root / f"{name}/_commits"
+        self.sorted_by = sorted_by
+
+    def version(self) -> int:
+        """The number of commits. They are numbered without gaps, so a few probes find the last."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, key=lambda number: not self._commit_file(number).exists())
 
     def head(self) -> Commit | None:
         """The current state, or None if the table was never saved."""
-        names = self._commit_names()
-        return Commit(**(self._commits / names[-1]).read_json()) if names else None
+        return self._state(self.version())
 
     def commit(self, state: Commit) -> None:
         """Make `state` the current one."""
-        names = self._commit_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        (self._commits / f"{number:010d}.json").write_json(asdict(state))
+        self._commit_file(self.version() + 1).write_json(asdict(state))
 
     def folder(self) -> Location:
         """Where the current base files lie."""
@@ -131,7 +143,20 @@ class SavedTable:
         if self.head() is None:
             return wanted.limit(0)
         columns = list(columns or self.key)
-        return self.read().join(wanted.select(columns), columns, "semi")
+        rows = self.read()
+        if self.sorted_by in wanted.columns:
+            rows = rows.where(occurs_in(wanted, self.sorted_by))
+        return rows.join(wanted.select(columns), columns, "semi")
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows upserted after a version; all rows if the table was rewritten in the meantime."""
+        old, new = self._state(version), self._require_head()
+        if old is None or old.base != new.base:
+            return self._rows(new)
+        later = [folder for folder in new.patches if folder not in old.patches]
+        if not later:
+            return self._rows(new).limit(0)
+        return self._net_patch(replace(new, patches=later)).where("not _deleted").drop("_deleted")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not in the table."""
@@ -175,11 +200,15 @@ class SavedTable:
             raise FileNotFoundError(f"no table {self.name} was saved in {self.root.path}")
         return head
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
+    def _commit_file(self, number: int) -> Location:
+        return self.root / f"{self.name}/_commits/{number:010d}.json"
+
+    def _state(self, version: int) -> Commit | None:
+        return Commit(**self._commit_file(version).read_json()) if version else None
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         rows.write.parquet(f"{self.root.path}/{folder}")
         return folder
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.cluster import concurrently, distinct_values, stage, union_all
 from shelfcast.functions.measures import revenue
 from shelfcast.operators.feeds import prices_after
-from shelfcast.operators.selection import latest
+from shelfcast.operators.selection import latest, occurs_in
 from shelfcast.schema import PRICE_KEY, ROW_KEY
 from shelfcast.sources import deliveries
 from shelfcast.sources.deliveries import LINE_ORDER, PRICES
@@ -37,7 +37,8 @@ def stream_priced_sales(
             lambda: intake.take_updates(new_updates),
         )
         weeks = union_all(rows.select(*PRICE_KEY) for rows in valid).distinct()
-        listed = job.data.prices.join(weeks, list(PRICE_KEY), "semi")
+        listed = job.data.prices.where(occurs_in(weeks, "wm_yr_wk"))
+        listed = listed.join(weeks, list(PRICE_KEY), "semi")
         prices = prices_after(listed, intake.updates.lookup(weeks)).selectExpr("*", "true priced")
         rows = intake.reports.lookup(weeks, PRICE_KEY).join(prices, list(PRICE_KEY), "left")
         priced = rows.where("priced").select(
@@ -57,7 +58,7 @@ def stream_price_files(
 ) -> DataFrame:
     """Load price CSV files as they land. The greatest file name wins, whenever it arrives."""
     job = StreamJob(spark, "price_files", input_dir, output_dir, files_per_batch, interval)
-    table = job.workspace.table("prices", PRICE_KEY)
+    table = job.workspace.table("prices", PRICE_KEY, sorted_by="wm_yr_wk")
     quarantine = job.workspace.table("quarantine/prices", LINE_ORDER)
     folder = job.data.root / PRICES.folder
     as_files = folder.exists()

@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.cluster import temporary_stages
 from shelfcast.sources.inputs import CSV_OPTIONS, TABLE_COLUMNS, RetailData
-from shelfcast.sources.intake import Intake
+from shelfcast.sources.intake import FILES_PER_BATCH, Intake
 from shelfcast.sources.tables import SavedTable, Workspace
 
 
@@ -25,7 +26,7 @@ class StreamJob:
         self.data = RetailData(spark, input_dir)
         self.workspace = Workspace(spark, output_dir and f"{output_dir}/streams/{name}")
         self.intake = Intake(self.data, self.workspace)
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._options = {"maxFilesPerTrigger": files_per_batch or FILES_PER_BATCH}
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def feed(self, table: str) -> DataFrame:
@@ -48,8 +49,13 @@ class StreamJob:
         self, stream: DataFrame, update: Callable[[DataFrame, str], None], result: SavedTable
     ) -> DataFrame:
         """Call `update` with each micro-batch and its name, then return the `result` table."""
+
+        def take(batch: DataFrame, number: int) -> None:
+            with temporary_stages(self.spark):
+                update(batch, f"batch {number}")
+
         query = (
-            stream.writeStream.foreachBatch(lambda batch, number: update(batch, f"batch {number}"))
+            stream.writeStream.foreachBatch(take)
             .option("checkpointLocation", f"{self.workspace.root.path}/checkpoint")
             .trigger(**self._trigger)
             .start()

@@ -14,7 +14,7 @@ from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, require_days, tail_days
-from shelfcast.operators.selection import day_range
+from shelfcast.operators.selection import day_range, occurs_in
 from shelfcast.plans.scoring import saved_metric
 from shelfcast.schema import GROUP_KEY, HORIZON, ROW_KEY, SERIES_COLUMNS
 from shelfcast.streaming.runner import StreamJob
@@ -32,7 +32,8 @@ def stream_current_sales(
 ) -> DataFrame:
     """Keep every series and day's current sales figure, and count its versions."""
     job = StreamJob(spark, "current_sales", input_dir, output_dir, files_per_batch, interval)
-    table, seen = job.workspace.table("sales", ROW_KEY), job.workspace.table("seen", ["report_id"])
+    table = job.workspace.table("sales", ROW_KEY, sorted_by="d")
+    seen = job.workspace.table("seen", ["report_id"], sorted_by="d")
 
     def combine(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*REPORT_ORDER, "sold")).alias("newest")
@@ -43,7 +44,7 @@ def stream_current_sales(
         fresh = seen.absent(job.intake.valid_reports(batch))
         versions = fresh.selectExpr(*ROW_KEY, *REPORT_ORDER, "sold", "1L as versions")
         table.merge(versions, combine, name)
-        seen.apply(fresh.select("report_id"))
+        seen.apply(fresh.select("report_id", "d"))
 
     sales = job.run(job.feed("daily_reports"), update, table)
     return sales.select(*ROW_KEY, "sold", "report_id", "versions")
@@ -61,7 +62,7 @@ def stream_level_totals(
     A batch moves the totals by its differences: each replaced figure is taken out again.
     """
     job = StreamJob(spark, "level_totals", input_dir, output_dir, files_per_batch, interval)
-    totals = job.workspace.table("totals", [*GROUP_KEY, "d"])
+    totals = job.workspace.table("totals", [*GROUP_KEY, "d"], sorted_by="d")
 
     def update(batch: DataFrame, name: str) -> None:
         arrived = job.intake.valid_reports(batch)
@@ -113,6 +114,7 @@ def stream_forecast_monitor(
     data, table = job.data, job.workspace.table("scores")
     stored_days = require_days(data.sales)
     cutoff = stored_days[-1] + 1
+    in_weeks = occurs_in(day_range(data.calendar, cutoff, cutoff + HORIZON - 1), "wm_yr_wk")
     metric = saved_metric(data, job.workspace, cutoff)
     repeated = [f"{day_label(day)} as {day_label(day + HORIZON)}" for day in stored_days[-HORIZON:]]
     wide = data.sales.selectExpr(
@@ -121,7 +123,7 @@ def stream_forecast_monitor(
 
     def update(batch: DataFrame, name: str) -> None:
         job.intake.take_reports(batch)
-        actuals = day_range(job.intake.reports.read(), cutoff, cutoff + HORIZON - 1)
+        actuals = day_range(job.intake.reports.read().where(in_weeks), cutoff, cutoff + HORIZON - 1)
         days = distinct_values(actuals, "d")
         scores = metric.against(actuals, days).level_scores(Forecasts(wide, ["benchmark"]))
         score = "score" if days else "double(null) as score"
@@ -139,8 +141,8 @@ def stream_report_health(
 ) -> DataFrame:
     """Count each store's delivered, distinct, rejected and late reports per day of reporting."""
     job = StreamJob(spark, "report_health", input_dir, output_dir, files_per_batch, interval)
-    table = job.workspace.table("counts", ["store_id", "report_date"])
-    seen = job.workspace.table("seen", ["report_id"])
+    table = job.workspace.table("counts", ["store_id", "report_date"], sorted_by="report_date")
+    seen = job.workspace.table("seen", ["report_id"], sorted_by="report_date")
 
     def update(batch: DataFrame, name: str) -> None:
         checked = stage(feeds.check_reports(batch, job.data.series, job.data.calendar))
@@ -155,7 +157,7 @@ def stream_report_health(
         deliveries = checked.select(*table.key, "deliveries")
         counts = deliveries.unionByName(firsts, allowMissingColumns=True)
         table.merge(counts, _summed_by(table.key), name)
-        seen.apply(fresh.select("report_id"))
+        seen.apply(fresh.select("report_id", "report_date"))
 
     return job.run(job.feed("daily_reports"), update, table)
 

@@ -5,9 +5,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.cluster import shared_folder
 from shelfcast.plans import maintenance
+from shelfcast.sources.inputs import RetailData
+from shelfcast.sources.intake import Intake
 from shelfcast.sources.tables import SavedTable, Workspace
-from shelfcast.streaming import prices, sales
+from shelfcast.streaming import prices, runner, sales
 from tests import awkward_chain
 from tests.support import assert_same_rows, files_below, run_sql
 from tests.test_jobs_against_sql import STATEMENTS
@@ -51,7 +54,7 @@ def test_instalments_give_what_the_whole_feeds_give(spark, awkward_dir, source,
         deliver(source, instalment, "tonight.parquet")
         job(spark, str(source), output)
     before = files_below(output)
-    result = job(spark, str(source), output).drop("outcome")
+    result = job(spark, str(source), output)
     assert files_below(output) == before
     assert_same_rows(result, run_sql(STATEMENTS[job], awkward_dir).select(result.columns))
 
@@ -112,3 +115,26 @@ def test_a_late_price_file_with_a_lesser_name_replaces_nothing(spark, tmp_path):
         ("s", "i", 1, 2.5, "b 2.csv", 2),
         ("s", "i", 2, 3, "a.csv", 4),
     ]
+
+
+def test_a_backlog_loads_in_bounded_batches_and_leaves_nothing_staged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 2)
+    (tmp_path / "price_csv").mkdir()
+    for week in range(3):
+        lines = f"store_id,item_id,wm_yr_wk,sell_price\ns,i,{week},1\n"
+        (tmp_path / f"price_csv/{week}.csv").write_text(lines)
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = files_below(scratch)
+    assert prices.stream_price_files(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
+    assert Workspace(spark, str(tmp_path / "out/streams/price_files")).table("prices").version() == 2
+    assert files_below(scratch) <= before
+
+
+def test_only_new_feed_files_are_read(spark, source, tmp_path, monkeypatch):
+    intake, read = Intake(RetailData(spark, str(source)), Workspace(spark)), []
+    monkeypatch.setattr(intake, "take_updates", lambda rows: read.append(rows.inputFiles()))
+    for instalment in (0, 1):
+        deliver(source, instalment, f"night {instalment}.parquet")
+        intake.take_update_files()
+    intake.take_update_files()
+    assert [[name[-9:] for name in names] for names in read] == [["0.parquet"], ["1.parquet"]]
