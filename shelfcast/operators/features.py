@@ -1,6 +1,6 @@
 """The inputs and targets of the three forecasting workflows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,12 @@ DIRECT_CATEGORIES = (*HIERARCHY_COLUMNS, "weekday", *EVENT_COLUMNS, *FLAG_COLUMN
 DIRECT_NUMBERS = ("sell_price", *DIRECT_FEATURES)
 # The per-horizon models learn from the three years before the cutoff.
 DIRECT_HISTORY_DAYS = 1096
+# The number of rows in the recursive model's rolling means.
+MEAN_WINDOW = 28
 
 
 def recursive_feature_set(
-    lags: Sequence[int] = (1, 7), mean_rows: Sequence[int] = (28,)
+    lags: Sequence[int] = (1, 7), mean_rows: Sequence[int] = (MEAN_WINDOW,)
 ) -> dict[str, Feature]:
     """Short lags of sales, price moves over the same spans, and means of the lagged sales."""
     return {
@@ -154,12 +156,15 @@ def direct_training_rows(
 
 
 def recursive_feature_rows(
-    histories: Histories, cutoff: int = CUTOFF, ids: Sequence[str] = ("id",)
+    histories: Histories,
+    cutoff: int = CUTOFF,
+    ids: Sequence[str] = ("id",),
+    inputs: Mapping[str, Feature] = RECURSIVE_FEATURES,
 ) -> DataFrame:
     """The recursive model's training days with its features. Earlier days are not looked at."""
     days = range(cutoff - RECURSIVE_HISTORY_DAYS, cutoff)
     recent = training_view(histories, cutoff).since(days.start)
-    return recent.feature_rows(RECURSIVE_FEATURES, [*ids, "d", "target_sold"], days)
+    return recent.feature_rows(inputs, [*ids, "d", "target_sold"], days)
 
 
 def recursive_training_rows(
@@ -168,16 +173,18 @@ def recursive_training_rows(
     cutoff: int = CUTOFF,
     valid_share: float = 0.1,
     seed: int = 42,
+    inputs: Mapping[str, Feature] = RECURSIVE_FEATURES,
 ) -> DataFrame:
     """The recursive model's complete rows, each drawn into the `subset` 'train' or 'valid'.
 
-    `days` is the result of `day_features`.
+    `days` is the result of `day_features`. Other `inputs` add columns but change no row.
     """
-    needed = [*RECURSIVE_FEATURES, "target_sold"]
-    rows = recursive_feature_rows(histories, cutoff, SERIES_COLUMNS)
+    needed, inputs = [*RECURSIVE_FEATURES, "target_sold"], {**RECURSIVE_FEATURES, **inputs}
+    rows = recursive_feature_rows(histories, cutoff, SERIES_COLUMNS, inputs)
     subset = F.when(drawn(valid_share, seed), "valid").otherwise("train")
     usable = histories.dated(rows.where(complete(needed)), days)
-    return usable.select("id", "d", *RECURSIVE_CATEGORIES, *needed, subset.alias("subset"))
+    columns = [*ROW_KEY, *RECURSIVE_CATEGORIES, *inputs, "target_sold"]
+    return usable.select(*columns, subset.alias("subset"))
 
 
 def next_sales_features(histories: Histories) -> DataFrame:

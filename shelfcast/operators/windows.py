@@ -77,19 +77,6 @@ class Rolling:
         return series.shifted(series.trailing(self.column, self.rows, self.statistic), self.shift)
 
 
-@dataclass(frozen=True)
-class KnownMean:
-    """The mean of whatever values the previous `rows` rows have. This one tolerates gaps."""
-
-    column: str
-    rows: int
-
-    def evaluate(self, series: SeriesBatch) -> np.ndarray:
-        values = series.values(self.column)
-        frames = np.ma.masked_invalid([series.shifted(values, n + 1) for n in range(self.rows)])
-        return frames.mean(axis=0).filled(np.nan)
-
-
 @dataclass(frozen=True)
 class WeekdayMean:
     """The mean over the same weekday of the previous `weeks` weeks. This one counts days."""

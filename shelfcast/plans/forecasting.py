@@ -2,33 +2,58 @@
 
 In the output folder they keep the panel, the metric and the models for reuse, and write
 `reports/<name>/learning_curves`, `reports/<name>/importance` and `submissions/<name>`.
+
+`settings` changes a model's `Boosting`, and `panel` starts from a saved panel; see `ForecastRun`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import concurrently, small_frame, union_all
+from shelfcast.cluster import concurrently, small_frame
 from shelfcast.models.effects import expected_sales, fit_effects
 from shelfcast.models.rules import fading_demand, smoothed_demand
-from shelfcast.models.training import Model
-from shelfcast.models.workflows import MAX_ROUNDS, Outcome, Workflows
+from shelfcast.models.workflows import (
+    GLOBAL_SETTINGS,
+    RECURSIVE_SETTINGS,
+    day_by_day,
+    one_day_inputs,
+    saved_one_day_model,
+)
 from shelfcast.operators import features
-from shelfcast.operators.forecasts import Forecasts
+from shelfcast.operators.feeds import prices_after
+from shelfcast.operators.histories import Histories
 from shelfcast.operators.level_features import LevelWindows
 from shelfcast.operators.panel import extended
+from shelfcast.operators.reconciliation import reconcile, weekday_medians
 from shelfcast.operators.recursion import Predictor, forecast_directly, forecast_recursively
 from shelfcast.operators.reshape import require_days
-from shelfcast.operators.selection import time_split
-from shelfcast.plans.panel import saved_histories
-from shelfcast.plans.scoring import saved_metric
-from shelfcast.schema import CUTOFF, HORIZON, LOOK_BACK_DAYS, ROW_KEY
-from shelfcast.sources.inputs import PANEL_TABLES, RetailData
-from shelfcast.sources.submission import submission_rows, write_submission
+from shelfcast.operators.selection import occurs_in, on_days, time_split
+from shelfcast.operators.windows import WEEK
+from shelfcast.plans import ingest, maintenance
+from shelfcast.plans.forecast_run import ForecastRun, Settings
+from shelfcast.schema import (
+    CUTOFF,
+    HORIZON,
+    ID_COLUMNS,
+    LOOK_BACK_DAYS,
+    ROW_KEY,
+    SERIES_KEY,
+    InputError,
+)
+from shelfcast.sources.inputs import RetailData
+from shelfcast.sources.intake import Intake
 from shelfcast.sources.tables import Workspace
 
+CANDIDATES = tuple(
+    {"name": name, "mean_window": window, **asdict(settings)}
+    for name, settings in {"global": GLOBAL_SETTINGS, "recursive": RECURSIVE_SETTINGS}.items()
+    for window in (7, 28)
+)
+
 
 def global_forecast_job(
     spark: SparkSession,
@@ -36,10 +61,11 @@ def global_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Forecast the holdout with one squared-loss model for all series."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     return run.scored("global", run.workflows.global_forecast)
 
 
@@ -49,10 +75,11 @@ def hierarchy_feature_forecast(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Forecast the holdout with the global model and rolling sales means of every level."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     means = LevelWindows(inputs=["sold"], statistics=["mean"])
     return run.scored("hierarchy", lambda: run.workflows.global_forecast("hierarchy", means))
 
@@ -63,10 +90,11 @@ def direct_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Forecast the holdout with a Poisson model per horizon. A rerun keeps finished horizons."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     return run.scored("direct", run.workflows.direct_forecast)
 
 
@@ -76,11 +104,14 @@ def recursive_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
+    mean_window: int = features.MEAN_WINDOW,
 ) -> DataFrame:
     """Forecast the holdout day by day with one Poisson model that is fed its own forecasts."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    return run.scored("recursive", run.workflows.recursive_forecast)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
+    workflows = replace(run.workflows, mean_window=mean_window)
+    return run.scored("recursive", workflows.recursive_forecast)
 
 
 def segment_forecast_job(
@@ -89,11 +120,12 @@ def segment_forecast_job(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
     segment: str = "cat_id",
 ) -> DataFrame:
     """Forecast day by day with a model per segment. A rerun keeps finished segments."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     return run.scored(f"by_{segment}", lambda: run.workflows.segment_forecast(segment), [segment])
 
 
@@ -103,12 +135,89 @@ def next_day_forecast(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
+) -> DataFrame:
+    """Forecast each holdout day from the actual sales before it, with the saved one-day model.
+
+    The model is trained only if none is saved that ends before the cutoff, or with `rebuild`.
+    """
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
+    flows = run.workflows
+    model = saved_one_day_model(run.workspace, cutoff) or flows.recursive_model()
+    rows = day_by_day(model, flows.histories, flows.calendar, flows.days, feed_back=False)
+    return run.with_actuals(rows).select(*ROW_KEY, "sold", "forecast")
+
+
+def refresh_and_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cutoff: int = CUTOFF,
+    settings: Settings = None,
+) -> DataFrame:
+    """Refresh the saved panel, then forecast each priced day after the stored sales one day ahead.
+
+    The recursive model is read from `model_dir`, by default the output folder. If there is none, it
+    is trained on the original tables before `cutoff`; the feeds never change it. A day without a
+    report is forecast too, but later days step over it.
+    """
+    data, workspace = RetailData(spark, input_dir), Workspace(spark, output_dir)
+    models, intake = Workspace(spark, model_dir or workspace.root.path), Intake(data, workspace)
+    days = range(require_days(data.sales)[-1] + 1, data.calendar_days[-1] + 1)
+
+    def trained():
+        run = ForecastRun(spark, input_dir, models.root.path, False, cutoff, settings)
+        return run.workflows.recursive_model()
+
+    model, panel = concurrently(
+        spark,
+        lambda: saved_one_day_model(models, days.start) or trained(),
+        lambda: maintenance.refresh_panel(spark, input_dir, workspace.root.path),
+    )
+
+    def build() -> DataFrame:
+        inputs, look_back = one_day_inputs(model)
+        coming = on_days(data.calendar, days).select("d", "wm_yr_wk")
+        in_weeks = occurs_in(coming, "wm_yr_wk")
+        prices = prices_after(data.prices.where(in_weeks), intake.updates.read().where(in_weeks))
+        priced = prices.join(data.series, list(SERIES_KEY)).join(F.broadcast(coming), "wm_yr_wk")
+        recent = panel.where(F.col("d") >= days.start - look_back)
+        columns = [*ID_COLUMNS, "d", "sell_price"]
+        unreported = priced.join(recent.select(*ROW_KEY), list(ROW_KEY), "anti")
+        rows = recent.selectExpr(*columns, "sold", "0 as provisional").unionByName(
+            unreported.selectExpr(*columns, "int(null) as sold", "1 as provisional")
+        )
+        values = ["sold", "sell_price", "provisional"]
+        history = Histories.from_rows(rows, values, days=data.calendar_days).checkpointed()
+        forecasts = day_by_day(model, history, data.calendar, days, feed_back=False)
+        joined = history.since(days.start).rows().join(forecasts, list(ROW_KEY))
+        return joined.select(*ROW_KEY, "sold", "sell_price", *inputs, "forecast")
+
+    sources = [workspace.table("refreshed_panel").head(), models.table("models/recursive").head()]
+    return workspace.materialize("forecasts/new_days", sources, build)
+
+
+def csv_to_forecast(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rebuild: bool = False,
+    cutoff: int | None = None,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
-    """Forecast each holdout day from the actual sales before it, with the saved one-day model."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
-    rows = run.with_actuals(run.workflows.next_day_forecast().forecasts)
-    return rows.select(*ROW_KEY, "sold", "forecast")
+    """Take CSV deliveries through a saved panel to a global forecast, its score and a submission.
+
+    By default the panel's last 28 days are the holdout. With `panel`, no deliveries are read.
+    """
+    output_dir = Workspace(spark, output_dir).root.path
+    if panel is None:
+        ingest.csv_to_panel(spark, input_dir, output_dir, rebuild)
+        panel = ingest.DELIVERED_PANEL
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
+    return run.scored(panel, lambda: run.workflows.global_forecast(panel))
 
 
 def forecast_future_days(
@@ -116,24 +225,81 @@ def forecast_future_days(
     input_dir: str,
     output_dir: str | None = None,
     rebuild: bool = False,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
 ) -> DataFrame:
     """Train the global model on all history and forecast the priced days of the next four weeks."""
-    run = _Run(spark, input_dir, output_dir, rebuild, None, max_rounds)
-    rows = run.publish("future", run.workflows.global_forecast("future"))
+    data = RetailData(spark, input_dir)
+    cutoff = require_days(data.sales)[-1] + 1
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings)
+    past, days = run.workflows.histories, run.workflows.days
+    histories = extended(past, days, data.series, data.calendar, data.prices).checkpointed()
+    run.workflows = replace(run.workflows, histories=histories)
+    rows = run.publish("future", run.workflows.global_forecast("future", refit=True))
     return rows.select(*ROW_KEY, "sell_price", "forecast")
 
 
+def tune_model_settings(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rebuild: bool = False,
+    cutoff: int = CUTOFF,
+    candidates: Sequence[Mapping] = CANDIDATES,
+    panel: str | None = None,
+) -> DataFrame:
+    """Rank one-day models by their error on the last 28 training days, and save the best.
+
+    A candidate has a `name`, a `mean_window` and any fields of `Boosting` that differ from the
+    recursive model's. The winner becomes `models/tuned`, and `reports/tuning` has all curves.
+    """
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, panel=panel)
+
+    def trial(name: str, mean_window: int, **settings) -> tuple:
+        flows = replace(run.workflows, settings=settings, mean_window=mean_window)
+        model = flows.recursive_model(f"tuning/{name}_{mean_window}", valid_from=cutoff - HORIZON)
+        (fit,) = model.fits.values()
+        if not fit.subset_sizes[1]:
+            raise InputError(f"no complete row to validate on in the days before {cutoff}")
+        best = len(fit.booster.trees)
+        row = (name, mean_window, *fit.subset_sizes, best, len(fit.curve) - 1, fit.curve[best][1])
+        return row, f"{name}_{mean_window}", model
+
+    trials = concurrently(spark, *[partial(trial, **candidate) for candidate in candidates])
+    rows, names, models = zip(*sorted(trials, key=lambda entry: (entry[0][-1], *entry[0][:2])))
+    run.report("tuning", dict(zip(names, models)))
+    run.workspace.branch("models/tuned", f"models/tuning/{names[0]}", key=())
+    return small_frame(
+        spark,
+        [(*row, place) for place, row in enumerate(rows, 1)],
+        "settings string, mean_window int, train_rows bigint, valid_rows bigint, best_round int,"
+        " last_round int, valid_rmse double, place int",
+    )
+
+
+def reconcile_forecasts(
+    spark: SparkSession, input_dir: str, cutoff: int = CUTOFF, weeks: int = 4
+) -> DataFrame:
+    """Forecast every group by its weekday medians, then adjust all levels until they add up.
+
+    The base forecast repeats weekly, so one week is solved and repeated.
+    """
+    histories = RetailData(spark, input_dir).histories(cutoff - weeks * WEEK).checkpointed()
+    week = reconcile(weekday_medians(histories, cutoff, weeks), histories.series)
+    last_day = F.lit(cutoff + HORIZON - 1)
+    return week.withColumn("d", F.explode(F.sequence("d", last_day, F.lit(WEEK))))
+
+
 def learning_curve(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Track the global model's training and validation error round by round."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     (model,) = run.workflows.global_forecast().models.values()
     return model.learning_curves().drop("label")
 
@@ -144,11 +310,12 @@ def top_features(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
     places: int = 50,
 ) -> DataFrame:
     """Rank the recursive model's inputs by their share of the total split gain."""
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     ranking = run.workflows.recursive_model().importance()
     return ranking.where(F.col("place") <= places).select("feature", "gain_share", "place")
 
@@ -159,13 +326,14 @@ def compare_workflows(
     output_dir: str | None = None,
     rebuild: bool = False,
     cutoff: int = CUTOFF,
-    max_rounds: int = MAX_ROUNDS,
+    settings: Settings = None,
+    panel: str | None = None,
 ) -> DataFrame:
     """Run the three workflows on one panel, rank them by WRMSSE and submit the best.
 
     `rmse` covers the rows that a workflow forecast, which are fewer for the direct one.
     """
-    run = _Run(spark, input_dir, output_dir, rebuild, cutoff, max_rounds)
+    run = ForecastRun(spark, input_dir, output_dir, rebuild, cutoff, settings, panel)
     rows = dict(
         zip(
             ("global", "direct", "recursive"),
@@ -201,9 +369,10 @@ def recursive_forecast_fixed(
     predictor: Predictor = smoothed_demand,
 ) -> DataFrame:
     """Roll a given one-day predictor forward, feeding each forecast back as sales."""
-    history = features.training_view(RetailData(spark, input_dir).histories(), cutoff).rows()
+    history = features.training_view(RetailData(spark, input_dir).histories(), cutoff)
     days = range(cutoff, cutoff + horizon)
-    return forecast_recursively(history, predictor, features.RECURSIVE_FEATURES, days, look_back)
+    rows = forecast_recursively(history, predictor, features.RECURSIVE_FEATURES, days, look_back)
+    return rows.select(*ROW_KEY, "forecast")
 
 
 def direct_forecast_fixed(
@@ -234,79 +403,3 @@ def poisson_effects_fit(
         lambda: workspace.table("reports/effects").save(report),
     )
     return expected_sales(holdout, factors).select(*ROW_KEY, "forecast")
-
-
-class _Run:
-    """What the model jobs share: the saved panel, the workflows on it, and their outputs.
-
-    Without a cutoff, the forecast starts after the last day of sales.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str | None,
-        rebuild: bool,
-        cutoff: int | None,
-        max_rounds: int,
-    ):
-        self.spark = spark
-        self.data = data = RetailData(spark, input_dir)
-        self.workspace = Workspace(spark, output_dir, rebuild)
-        histories = saved_histories(data, self.workspace)
-        if cutoff is None:
-            cutoff = require_days(data.sales)[-1] + 1
-            future = range(cutoff, cutoff + HORIZON)
-            histories = extended(histories, future, data.series, data.calendar, data.prices)
-            histories = histories.checkpointed()
-        inputs = data.signature(*PANEL_TABLES)
-        self.workflows = Workflows(
-            histories, data.calendar, self.workspace, inputs, cutoff, max_rounds
-        )
-
-    def with_actuals(self, forecasts: DataFrame) -> DataFrame:
-        """Forecast rows with their ids, and with the panel's sales and price where it has a row."""
-        _, holdout = time_split(self.workflows.histories.rows(), self.workflows.cutoff)
-        actuals = holdout.select(*ROW_KEY, "sold", "sell_price")
-        return forecasts.join(self.data.series, "id").join(actuals, list(ROW_KEY), "left")
-
-    def publish(self, name: str, outcome: Outcome) -> DataFrame:
-        """Save a workflow's forecast rows, its reports and its submission, and return the rows."""
-
-        def forecasts() -> DataFrame:
-            table = self.workspace.table(f"forecasts/{name}")
-            rows = table.save(self.with_actuals(outcome.forecasts))
-            self.submit(name, rows)
-            return rows
-
-        return concurrently(self.spark, forecasts, lambda: self._report(name, outcome.models))[0]
-
-    def submit(self, name: str, rows: DataFrame) -> None:
-        wide = Forecasts.from_rows(rows, self.workflows.days, name).wide
-        write_submission(self.workspace, f"submissions/{name}", submission_rows(wide))
-
-    def scores(self, rows: Mapping[str, DataFrame]) -> dict[str, float]:
-        """The WRMSSE of each named set of forecast rows."""
-        field = [Forecasts.from_rows(rows[name], self.workflows.days, name) for name in rows]
-        return dict(self._metric().score(reduce(Forecasts.joined_by, field)).collect())
-
-    def scored(
-        self, name: str, workflow: Callable[[], Outcome], keep: Sequence[str] = ()
-    ) -> DataFrame:
-        """Run and publish a workflow, and return its rows with the actual sales and the score."""
-        rows, _ = concurrently(self.spark, lambda: self.publish(name, workflow()), self._metric)
-        wrmsse = F.lit(self.scores({name: rows})[name]).alias("wrmsse")
-        return rows.select(*ROW_KEY, *keep, "sold", "forecast", wrmsse)
-
-    def _metric(self):
-        cutoff, histories = self.workflows.cutoff, self.workflows.histories
-        return saved_metric(self.data, self.workspace, cutoff, histories=histories)
-
-    def _report(self, name: str, models: Mapping[str, Model]) -> None:
-        for report in (Model.learning_curves, Model.importance) if models else ():
-            rows = union_all(
-                report(model).withColumn("segment", F.lit(segment))
-                for segment, model in models.items()
-            )
-            self.workspace.table(f"reports/{name}/{report.__name__}").save(rows.coalesce(1))

@@ -16,6 +16,8 @@ from shelfcast.sources.deliveries import CALENDAR, PRICES, SALES, Layout
 from shelfcast.sources.inputs import RetailData
 from shelfcast.sources.tables import Workspace
 
+DELIVERED_PANEL = "delivered_panel"
+
 
 def ingest_sales_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, rebuild: bool = False
@@ -52,7 +54,7 @@ def csv_to_panel(
         sales, calendar, prices = concurrently(spark, *[part.load for part in parts])
         return join_panel(sales, calendar.withColumn("d", day_number(F.col("d"))), prices)
 
-    return workspace.materialize("delivered_panel", [part.signature for part in parts], build)
+    return workspace.materialize(DELIVERED_PANEL, [part.signature for part in parts], build)
 
 
 def csv_quarantine(

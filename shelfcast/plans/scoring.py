@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import checkpoint, concurrently, union_all
 from shelfcast.operators.audit import forecast_problems
 from shelfcast.operators.forecasts import seasonal_naive, splice_forecasts
-from shelfcast.operators.histories import Histories
 from shelfcast.operators.metric import WEIGHT_DAYS, Metric, metrics_at
 from shelfcast.schema import CUTOFF, GROUP_KEY, HORIZON, LEVELS, LOOK_BACK_DAYS, Level
 from shelfcast.sources.inputs import PANEL_TABLES, RetailData
@@ -18,16 +17,12 @@ from shelfcast.sources.tables import Workspace
 
 
 def saved_metric(
-    data: RetailData,
-    workspace: Workspace,
-    cutoff: int,
-    levels: Sequence[Level] = LEVELS,
-    histories: Histories | None = None,
+    data: RetailData, workspace: Workspace, cutoff: int, levels: Sequence[Level] = LEVELS
 ) -> Metric:
     """The workspace's metric, prepared first unless it stems from the same files and parameters."""
 
     def build() -> DataFrame:
-        return Metric.prepare(histories or data.histories().checkpointed(), cutoff, levels).table()
+        return Metric.prepare(data.histories(), cutoff, levels).table()
 
     inputs = [data.signature(*PANEL_TABLES), cutoff, levels]
     return Metric.from_table(workspace.materialize("metric_spec", inputs, build))

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cluster import concurrently
+from shelfcast.models.boosting import NoTrainingRows
+from shelfcast.models.training import Model
 from shelfcast.plans import features_sql, forecasting, forecasting_sql, panel_sql, scoring_sql
 from shelfcast.schema import LOOK_BACK_DAYS
 from shelfcast.sources.inputs import PANEL_TABLES
@@ -16,7 +18,7 @@ from shelfcast.sources.tables import Workspace
 from tests import awkward_chain
 from tests.support import run_sql
 
-ROUNDS = 30
+SETTINGS = {"max_rounds": 30}
 SCORED_JOBS = {
     "global": forecasting.global_forecast_job,
     "direct": forecasting.direct_forecast_job,
@@ -44,7 +46,7 @@ def output(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, sample_dir, output):
-    return lambda job: job(spark, sample_dir, output, max_rounds=ROUNDS)
+    return lambda job: job(spark, sample_dir, output, settings=SETTINGS)
 
 
 def submission(spark, output: str, name: str):
@@ -106,7 +108,7 @@ def test_job_forecasts_scores_and_submits(spark, run, panel, sample_dir, output,
 def test_holdout_sales_influence_no_forecast(spark, run, sample_dir, tmp_path):
     changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1914)
     jobs = [SCORED_JOBS[name] for name in ("direct", "recursive", "hierarchy")]
-    reruns = [partial(job, spark, changed, max_rounds=ROUNDS) for job in jobs]
+    reruns = [partial(job, spark, changed, settings=SETTINGS) for job in jobs]
     for job, result in zip(jobs, concurrently(spark, *reruns), strict=True):
         before, after = by_row(run(job)), by_row(result)
         assert after.forecast.equals(before.forecast) and not after.sold.equals(before.sold)
@@ -118,19 +120,19 @@ def test_other_categories_influence_no_segment(spark, run, sample_dir, tmp_path)
     changed = with_other_sales(
         sample_dir, tmp_path, lambda sales, day: pc.not_equal(sales["cat_id"], category)
     )
-    after = by_row(forecasting.segment_forecast_job(spark, changed, max_rounds=ROUNDS))
+    after = by_row(forecasting.segment_forecast_job(spark, changed, settings=SETTINGS))
     assert (after.forecast == before.forecast).equals(before.cat_id == category)
 
 
 def test_a_segment_without_training_rows_forecasts_zero(spark, awkward_dir):
-    rows = by_row(forecasting.segment_forecast_job(spark, awkward_dir, max_rounds=3))
+    rows = by_row(forecasting.segment_forecast_job(spark, awkward_dir, settings={"max_rounds": 3}))
     assert (rows.forecast == 0).equals(rows.cat_id == "PLAY") and (rows.cat_id == "PLAY").any()
 
 
-def test_the_direct_job_gets_by_without_training_rows(spark, awkward_dir):
-    rows = by_row(forecasting.direct_forecast_job(spark, awkward_dir, cutoff=210))
-    by_rule = by_row(forecasting.direct_forecast_fixed(spark, awkward_dir, cutoff=210))
-    assert len(rows) > 0 and rows.forecast.equals(by_rule.forecast)
+def test_no_rule_stands_in_for_the_direct_models(spark, awkward_dir):
+    with pytest.raises(NoTrainingRows):
+        forecasting.direct_forecast_job(spark, awkward_dir, cutoff=210)
+    assert forecasting.direct_forecast_job(spark, awkward_dir, cutoff=100).collect() == []
 
 
 def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, panel):
@@ -145,7 +147,7 @@ def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, pa
 
 def test_a_next_day_forecast_ignores_its_own_and_later_days(spark, run, sample_dir, tmp_path):
     changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1925)
-    after = by_row(forecasting.next_day_forecast(spark, changed, max_rounds=ROUNDS))
+    after = by_row(forecasting.next_day_forecast(spark, changed, settings=SETTINGS))
     before = by_row(run(forecasting.next_day_forecast))
     same = (after.forecast == before.forecast).groupby("d").all()
     assert list(same.index[same]) == list(range(1914, 1926))
@@ -158,6 +160,8 @@ def test_future_forecasts_follow_recent_demand(spark, run, panel, sample_dir, ou
     assert rows.sell_price.equals(priced.sell_price)
     recent = panel.query("d >= 1914").sold.groupby("id").mean()
     assert rows.forecast.groupby("id").mean().corr(recent) > 0.6
+    refit = Model.load(Workspace(spark, output), "models/future").fits["sold"]
+    assert refit.subset_sizes == [panel.sold.count(), 0]
     assert submission(spark, output, "future").shape == (2 * rows.index.unique("id").size, 28)
 
 
