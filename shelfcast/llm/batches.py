@@ -16,6 +16,7 @@ from shelfcast.llm.words import offsets_of
 
 # The arrays derived from this much text stay within a processor's cache.
 SLICE_SIZE = 1 << 19
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 class _ByValue:
@@ -29,7 +30,13 @@ class _ByValue:
 
 
 def share(spark: SparkSession, model) -> Broadcast:
-    """Broadcast a model of bounded size. A Python worker unpacks it once for all its tasks."""
+    """Broadcast a model of bounded size. A Python worker unpacks it once for all its tasks.
+
+    Spark's default batches of texts take several hundred megabytes per task outside the heap, so
+    this also gives the session a lower limit unless it has one of its own.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
     return spark.sparkContext.broadcast(_ByValue(model))
 
 

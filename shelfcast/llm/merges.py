@@ -33,7 +33,7 @@ class PairMap:
     """A hash table from pairs of small numbers to numbers that is probed with whole arrays."""
 
     def __init__(self, entries: Mapping[tuple[int, int], int]):
-        self._shift = 61 - len(entries).bit_length()
+        self._shift = 62 - len(entries).bit_length()
         keys = np.array([left << 32 | right for left, right in entries], np.int64)
         order, steps = np.argsort(self._home(keys)), np.arange(len(keys))
         slots = np.maximum.accumulate(self._home(keys)[order] - steps) + steps
