@@ -18,7 +18,6 @@ from shelfcast.sources.tables import Workspace
 from tests import awkward_chain
 from tests.support import run_sql
 
-SETTINGS = {"max_rounds": 30}
 SCORED_JOBS = {
     "global": forecasting.global_forecast_job,
     "direct": forecasting.direct_forecast_job,
@@ -46,7 +45,7 @@ def output(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, sample_dir, output):
-    return lambda job: job(spark, sample_dir, output, settings=SETTINGS)
+    return lambda job: job(spark, sample_dir, output)
 
 
 def submission(spark, output: str, name: str):
@@ -103,12 +102,15 @@ def test_job_forecasts_scores_and_submits(spark, run, panel, sample_dir, output,
         models = Workspace(spark, output).table(f"reports/{name}/{report}").read()
         expected = {"direct": 28, "by_cat_id": 3}.get(name, 1)
         assert models.select("segment", "label").distinct().count() == expected
+    curves = Workspace(spark, output).table(f"reports/{name}/learning_curves").read().toPandas()
+    for _, curve in curves.groupby(["segment", "label"]):
+        assert list(curve.round_no[curve.is_best]) == [curve.round_no.max() - 10]
 
 
 def test_holdout_sales_influence_no_forecast(spark, run, sample_dir, tmp_path):
     changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1914)
     jobs = [SCORED_JOBS[name] for name in ("direct", "recursive", "hierarchy")]
-    reruns = [partial(job, spark, changed, settings=SETTINGS) for job in jobs]
+    reruns = [partial(job, spark, changed) for job in jobs]
     for job, result in zip(jobs, concurrently(spark, *reruns), strict=True):
         before, after = by_row(run(job)), by_row(result)
         assert after.forecast.equals(before.forecast) and not after.sold.equals(before.sold)
@@ -120,7 +122,7 @@ def test_other_categories_influence_no_segment(spark, run, sample_dir, tmp_path)
     changed = with_other_sales(
         sample_dir, tmp_path, lambda sales, day: pc.not_equal(sales["cat_id"], category)
     )
-    after = by_row(forecasting.segment_forecast_job(spark, changed, settings=SETTINGS))
+    after = by_row(forecasting.segment_forecast_job(spark, changed))
     assert (after.forecast == before.forecast).equals(before.cat_id == category)
 
 
@@ -147,7 +149,7 @@ def test_next_day_forecasts_part_from_recursive_ones_after_the_first_day(run, pa
 
 def test_a_next_day_forecast_ignores_its_own_and_later_days(spark, run, sample_dir, tmp_path):
     changed = with_other_sales(sample_dir, tmp_path, lambda sales, day: day >= 1925)
-    after = by_row(forecasting.next_day_forecast(spark, changed, settings=SETTINGS))
+    after = by_row(forecasting.next_day_forecast(spark, changed))
     before = by_row(run(forecasting.next_day_forecast))
     same = (after.forecast == before.forecast).groupby("d").all()
     assert list(same.index[same]) == list(range(1914, 1926))

@@ -15,7 +15,7 @@ from shelfcast.sources.inputs import PANEL_TABLES, RetailData
 from shelfcast.sources.tables import Workspace
 from tests import awkward_chain
 from tests.support import files_below, run_sql
-from tests.test_forecasting import SETTINGS, by_row
+from tests.test_forecasting import by_row
 
 
 def test_deliveries_become_a_forecast_of_their_last_days(spark, sample_dir, tmp_path):
@@ -43,7 +43,7 @@ def test_new_days_are_forecast_without_retraining(spark, sample_dir, tmp_path, m
     early = tables["daily_reports"].filter(pc.field("d") < "d_1950")
     source = awkward_chain.write(tmp_path / "in", tables | {"daily_reports": early})
     output = str(tmp_path / "out")
-    forecasting.refresh_and_forecast(spark, source, output, settings=SETTINGS)
+    forecasting.refresh_and_forecast(spark, source, output)
     monkeypatch.setattr(training, "boost", None)
     pq.write_table(tables["daily_reports"], f"{source}/daily_reports.parquet")
     result = forecasting.refresh_and_forecast(spark, source, output)
