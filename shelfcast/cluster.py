@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -29,8 +28,8 @@ CONCURRENT_JOBS = 4
 WIDE_BYTES_PER_TASK = 4 << 20
 # A join key with more rows than this is dealt over several tasks.
 ROWS_PER_SALT = 50_000
-
-_STAGED: ContextVar[list[str]] = ContextVar("staged folders")
+# The thread-local Spark property that names the folder of `temporary_stages`.
+STAGE_PROPERTY = "shelfcast.stage.folder"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None):
@@ -80,8 +79,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune it, and the planner knows its true size."""
-    folder = fresh_folder(frame.sparkSession)
-    _STAGED.get([]).append(folder)
+    temporary = frame.sparkSession.sparkContext.getLocalProperty(STAGE_PROPERTY)
+    folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else fresh_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -89,15 +88,14 @@ def stage(frame: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that `stage` makes within this block when it ends."""
-    folders: list[str] = []
-    token = _STAGED.set(folders)
+    folder = fresh_folder(spark)
+    spark.sparkContext.setLocalProperty(STAGE_PROPERTY, folder)
     try:
         yield
     finally:
-        _STAGED.reset(token)
-        for folder in folders:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        spark.sparkContext.setLocalProperty(STAGE_PROPERTY, None)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def task_count(spark: SparkSession, stored_bytes: int) -> int:
@@ -184,6 +182,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        targets = [inheritable_thread_target(spark)(action) for action in actions]
-        running = [pool.submit(copy_context().run, target) for target in targets]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
