@@ -122,12 +122,16 @@ class Metric:
     def _with_sums(
         self, groups: DataFrame, wide: DataFrame, name: str, by: Sequence[str] = ()
     ) -> DataFrame:
-        """Give each group the array of its daily sums of the wide rows. What is missing adds 0."""
+        """Give each group the array of its daily sums of the wide rows. What is missing adds 0.
+
+        A row of a series counts on every level, and one that `roll_up` made only for its own group.
+        """
         labels = [day_label(day) for day in self.days]
         cells = [f"coalesce(sum({label}), 0)" if label in wide.columns else "0" for label in labels]
         key = [*by, *GROUP_KEY]
         array = F.expr(f"cast(array({', '.join(cells)}) as array<double>) as {name}")
-        sums = with_groups(wide, self.levels).groupBy(*key).agg(array)
+        grouped = wide if set(GROUP_KEY) <= set(wide.columns) else with_groups(wide, self.levels)
+        sums = grouped.groupBy(*key).agg(array)
         filled = F.coalesce(name, F.array_repeat(F.lit(0.0), len(labels)))
         return groups.join(sums.hint("merge"), key, "left").withColumn(name, filled)
 

@@ -12,6 +12,7 @@ from shelfcast.operators.features import RECURSIVE_SALES_FEATURES, next_sales_fe
 from shelfcast.operators.feeds import REPORT_ORDER
 from shelfcast.operators.forecasts import Forecasts
 from shelfcast.operators.hierarchy import roll_up
+from shelfcast.operators.hierarchy import roll_up
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.reshape import melt_days, require_days, tail_days
 from shelfcast.operators.selection import day_range, occurs_in
@@ -116,16 +117,18 @@ def stream_forecast_monitor(
     cutoff = stored_days[-1] + 1
     in_weeks = occurs_in(day_range(data.calendar, cutoff, cutoff + HORIZON - 1), "wm_yr_wk")
     metric = saved_metric(data, job.workspace, cutoff)
-    repeated = [f"{day_label(day)} as {day_label(day + HORIZON)}" for day in stored_days[-HORIZON:]]
+    sources = {day_label(day + HORIZON): day_label(day) for day in stored_days[-HORIZON:]}
+    repeated = [f"{source} as {label}" for label, source in sources.items()]
     wide = data.sales.selectExpr(
         "'benchmark' as forecaster", "0 as constant_id", *SERIES_COLUMNS, *repeated
     )
+    benchmark = Forecasts(stage(roll_up(wide, list(sources), by=["forecaster"])), ["benchmark"])
 
     def update(batch: DataFrame, name: str) -> None:
         job.intake.take_reports(batch)
         actuals = day_range(job.intake.reports.read().where(in_weeks), cutoff, cutoff + HORIZON - 1)
         days = distinct_values(actuals, "d")
-        scores = metric.against(actuals, days).level_scores(Forecasts(wide, ["benchmark"]))
+        scores = metric.against(actuals, days).level_scores(benchmark)
         score = "score" if days else "double(null) as score"
         table.save(scores.selectExpr("level_id", f"{len(days)} as n_days", score))
 
