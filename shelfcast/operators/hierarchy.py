@@ -4,6 +4,9 @@ Copying each daily row to twelve levels would multiply the panel by twelve. The
 three families instead. A level of single series needs no sum. The item levels are summed after one
 shuffle of the packed series by item. All others derive from one small table of their finest cells,
 such as store by department by day, which every task adds up before the shuffle.
+
+The aggregates work on strips of neighbouring days, with a column per day. A group's key is then
+hashed, stored and shuffled once per strip instead of once per day.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,6 +20,8 @@ from shelfcast.cluster import union_all
 from shelfcast.operators.histories import Histories
 from shelfcast.schema import GROUP_KEY, LEVELS, SERIES_KEY, Level, columns_of
 
+STRIP_DAYS = 8
+
 
 class Families(NamedTuple):
     """Levels by their id: those of single series, the other ones with items, and the rest."""
@@ -74,11 +79,12 @@ def daily_totals(
 ) -> DataFrame:
     """Per group and day on which it has rows: `n_series` and the sum of each measure."""
     families = Families.of(levels)
-    parts = [_family_totals(histories, measures, family) for family in families.summed]
+    strips = [_family_totals(histories, measures, family) for family in families.summed]
+    parts = [part.selectExpr(*GROUP_KEY, f"inline({_strip_days(measures)})") for part in strips]
     if families.single:
         parts.append(histories.with_series(_as_groups(histories, measures, families.single)).rows())
     totals = union_all(part.select(*GROUP_KEY, "d", "n_series", *measures) for part in parts)
-    return totals.where("d is not null")
+    return totals.where("n_series > 0")
 
 
 def group_histories(
@@ -99,9 +105,10 @@ def family_histories(
     totals = _family_totals(histories, measures, family)
     if "item_id" not in totals.columns:
         totals = totals.repartition(histories.partitions, *GROUP_KEY)
-    groups = totals.groupBy(*totals.drop("d", "n_series", *measures).columns)
-    entries = F.collect_list(F.when(F.col("d").isNotNull(), F.struct("d", *measures)))
-    packed = groups.agg(F.sort_array(entries).alias("entries"))
+    keys = [name for name in ("item_id", *GROUP_KEY) if name in totals.columns]
+    days = totals.selectExpr(*keys, "strip", f"{_strip_days(measures)} as days")
+    ordered = "flatten(sort_array(collect_list(struct(strip, days))).days)"
+    packed = days.groupBy(*keys).agg(F.expr(f"filter({ordered}, day -> day.n_series > 0) as entries"))
     return packed.select(*GROUP_KEY, *[f"entries.{name}" for name in ("d", *measures)])
 
 
@@ -121,18 +128,45 @@ def _as_groups(histories: Histories, measures: Sequence[str], family: Mapping[in
 
 
 def _family_totals(histories: Histories, measures: Sequence[str], family: Mapping[int, Level]):
-    """With the item among the keys of each step, the item levels shuffle no daily row.
+    """Per group and `strip`, the sums `<value>_<place>` of `n_series` and of each measure.
 
-    A series without days counts for a null day, so that its groups do not vanish.
+    With the item among the keys of each step, the item levels shuffle only packed rows.
     """
-    cell, values = level_columns(family.values()), ["n_series", *measures]
+    cell = level_columns(family.values())
     series, together = histories.series.select(*cell, "d", *measures), {"item_id"} & set(cell)
     if together:
         series = series.repartition(histories.partitions, *together)
-    days = F.inline_outer(F.arrays_zip("d", *measures))
-    rows = series.select(*cell, F.lit(1).alias("n_series"), days)
-    cells = with_groups(_sums(rows, [*cell, "d"], values), family)
-    return _sums(cells, [*together, *GROUP_KEY, "d"], values)
+    values = {}
+    for place in range(STRIP_DAYS):
+        held, entry = f"bit_get(held, {place})", f"start + bit_count(held & {(1 << place) - 1})"
+        values[f"n_series_{place}"] = held
+        values |= {f"{name}_{place}": f"if({held} = 1, {name}[{entry}], null)" for name in measures}
+    sums = [F.expr(f"sum({value}) as {name}") for name, value in values.items()]
+    cells = with_groups(_strips(series).groupBy(*cell, "strip").agg(*sums), family)
+    return _sums(cells, [*together, *GROUP_KEY, "strip"], list(values))
+
+
+def _strips(series: DataFrame) -> DataFrame:
+    """Each series once per `strip`, with its `start` in the arrays and a bit for each day `held`.
+
+    A series without days counts for a null strip, so that its groups do not vanish.
+    """
+    opens = f"not (get(d, i - 1) div {STRIP_DAYS} <=> day div {STRIP_DAYS})"
+    starts = f"array_compact(transform(d, (day, i) -> if({opens}, i, null))) as starts"
+    strips = series.selectExpr("*", starts).selectExpr("*", "explode_outer(starts) as start")
+    strips = strips.selectExpr("*", f"d[start] - d[start] % {STRIP_DAYS} as strip")
+    places = [f"get(d, start + {step}) - strip" for step in range(STRIP_DAYS)]
+    bits = " | ".join(f"if({place} < {STRIP_DAYS}, shiftleft(1, {place}), 0)" for place in places)
+    return strips.selectExpr("*", f"{bits} as held")
+
+
+def _strip_days(measures: Sequence[str]) -> str:
+    """The SQL for a strip's sums as an array with an entry per day. A strip is named by its first."""
+    entries = []
+    for place in range(STRIP_DAYS):
+        values = ", ".join(f"{name}_{place} as {name}" for name in ("n_series", *measures))
+        entries.append(f"struct(strip + {place} as d, {values})")
+    return f"array({', '.join(entries)})"
 
 
 def _sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
