@@ -42,6 +42,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             # Recording Python call sites and formatting plans for the UI slow down wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            # Python tasks start sooner than over TCP. A cluster's folder names may be too long for it.
+            "spark.python.unix.domain.socket.enabled": _is_local(master or ""),
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="shelfcast-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -184,3 +186,7 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
