@@ -4,13 +4,13 @@ Documents and items are cut into TF-IDF passages, with term weights from the who
 passage of every document is compared with the items' passages in a latent space. Around each hit,
 the longest common subsequence with the item and the presence of its answer decide.
 
-The benchmark is taken in blocks of bounded size, each with its own space and its own pass over the
-corpus. Texts are never shuffled.
+The benchmark is taken in blocks of bounded size, each with its own space. One pass over the corpus
+searches as many spaces as fit into a broadcast of bounded size. Texts are never shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -48,7 +48,9 @@ class LeakSettings:
     whole item. An item without an answer has its last `closing_words` in that role.
 
     A passage is a candidate at `candidate_share` of the cosine expected of a verbatim copy. Each
-    space is fitted on `block_passages` of the benchmark and `sample_passages` of the corpus.
+    space is fitted on `block_passages` of the benchmark and `sample_passages` of the corpus. The
+    spaces of one pass take at most `pass_bytes`, unless a single one is larger; no result depends
+    on that limit.
     """
 
     min_overlap: float = 0.7
@@ -60,6 +62,7 @@ class LeakSettings:
     sample_passages: int = 4096
     common_terms: int = 2048
     retained: float = 0.5
+    pass_bytes: int = 96 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -99,20 +102,29 @@ class Item:
 
 
 @dataclass(frozen=True)
-class _Retriever:
-    """A block of benchmark passages: their space, and the item and the length of each."""
+class _Block:
+    """Some benchmark passages: their space, and for each its item and a candidate's least cosine."""
 
     space: LatentSpace
     items: Sequence[Item]
-    lengths: np.ndarray
+    min_cosines: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Retriever:
+    """The blocks that one pass searches. They share the splitting and weighting of each text."""
+
+    blocks: Sequence[_Block]
+    idf: np.ndarray
     settings: LeakSettings
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         halves, hits = Halves.of(words), defaultdict(list)
-        of_copy = np.linalg.norm(self.space.queries, axis=1) * np.sqrt(self.lengths / PASSAGE_WORDS)
-        for row, query in self.space.search(halves, self.settings.candidate_share * of_copy):
-            hits[halves.owners[row], self.items[query]].append(int(halves.places[row]) * HALF)
+        norms = halves.norms(self.idf)
+        for block in self.blocks:
+            for row, query in block.space.search(halves, norms, block.min_cosines):
+                hits[halves.owners[row], block.items[query]].append(int(halves.places[row]) * HALF)
         found = [[] for _ in range(len(texts))]
         for (text, item), places in hits.items():
             if leak := item.check(words[text], places, self.settings):
@@ -134,10 +146,8 @@ def find_leaks(
     weights = TermWeights.count(texts)
     sample = sample_passages(texts, weights, settings.sample_passages)
     found = [small_frame(spark, [], f"doc_id bigint, text_hash bigint, {LEAK_FIELDS}")]
-    for block in batched(_item_passages(benchmark, settings), settings.block_passages):
-        items, passages = [item for item, _ in block], np.array([terms for _, terms in block])
-        space = LatentSpace.fit(passages, sample, weights, settings.common_terms, settings.retained)
-        retriever = _Retriever(space, items, (passages != NO_TERM).sum(axis=1), settings)
+    for blocks in _passes(_blocks(benchmark, sample, weights, settings), settings.pass_bytes):
+        retriever = _Retriever(blocks, weights.idf, settings)
         leaks_of = batch_function(spark, retriever.leaks, f"array<struct<{LEAK_FIELDS}>>")
         leaks = texts.select("doc_id", text_hash(), leaks_of("text").alias("leaks"))
         found.append(stage(leaks.select("doc_id", "text_hash", F.inline("leaks"))))
@@ -167,6 +177,28 @@ def drop_contaminated(
     return without(docs, find_leaks(docs, benchmark, settings))
 
 
+def _blocks(
+    benchmark: DataFrame, sample: DataFrame, weights: TermWeights, settings: LeakSettings
+) -> Iterator[_Block]:
+    for block in batched(_item_passages(benchmark, settings), settings.block_passages):
+        items, passages = [item for item, _ in block], np.array([terms for _, terms in block])
+        space = LatentSpace.fit(passages, sample, weights, settings.common_terms, settings.retained)
+        filled = (passages != NO_TERM).mean(axis=1)
+        of_copy = np.linalg.norm(space.queries, axis=1) * np.sqrt(filled)
+        yield _Block(space, items, settings.candidate_share * of_copy)
+
+
+def _passes(blocks: Iterable[_Block], max_bytes: int) -> Iterator[list[_Block]]:
+    together = []
+    for block in blocks:
+        if together and sum(held.space.nbytes for held in (*together, block)) > max_bytes:
+            yield together
+            together = []
+        together.append(block)
+    if together:
+        yield together
+
+
 def _item_passages(benchmark: DataFrame, settings: LeakSettings) -> Iterator[tuple]:
     """Stream the items, each cut evenly into passages, as pairs of the item and padded terms."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)

@@ -1,11 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import latent
+from shelfcast.llm import decontamination, latent
 from shelfcast.llm.alignment import common_subsequence_length
 from shelfcast.llm.corpus import read_table
 from shelfcast.llm.decontamination import Item, LeakSettings, drop_contaminated, find_leaks
@@ -66,6 +67,19 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
     assert len(found) >= 0.97 * len(expected) and len(expected) >= 115
 
 
+def test_blocks_share_a_pass_as_far_as_their_size_allows(spark, monkeypatch):
+    items = [prose(60, f"item {number}") for number in range(3)]
+    docs = numbered(spark, [f"{prose(50, item)} {item}" for item in [*items, "clean"]])
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    retriever = Mock(wraps=decontamination._Retriever)
+    monkeypatch.setattr(decontamination, "_Retriever", retriever)
+    for limit, blocks_per_pass in {LeakSettings.pass_bytes: [2], 1: [1, 1]}.items():
+        retriever.reset_mock()
+        leaks = find_leaks(docs, benchmark, LeakSettings(block_passages=3, pass_bytes=limit))
+        assert sorted(leaks.drop("text_hash").collect()) == [(n, n, 1.0, True) for n in range(3)]
+        assert [len(call.args[0]) for call in retriever.call_args_list] == blocks_per_pass
+
+
 def test_the_answer_tips_a_loose_paraphrase(spark):
     question = words(30, "question")
     loose = " ".join("other" if place % 5 in (1, 3) else w for place, w in enumerate(question))
