@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, verbatim or reworded, by latent semantic retrieval.
 
 Documents and items are cut into TF-IDF passages, with term weights from the whole corpus. Every
-passage of every document is compared with the items' passages in a latent space. Around each hit,
-the longest common subsequence with the item and the presence of its answer decide.
+passage of every document is compared with the items' passages in a latent space. A run of each
+item's words is also looked up exactly, so that every verbatim copy is a hit. Around each hit, the
+longest common subsequence with the item and the presence of its answer decide.
 
 The benchmark is taken in blocks of bounded size, each with its own space. One pass over the corpus
 searches as many spaces as fit into a broadcast of bounded size. Texts are never shuffled.
@@ -30,13 +31,15 @@ from shelfcast.llm.latent import (
     Halves,
     LatentSpace,
     TermWeights,
+    passage_norms,
     sample_passages,
     terms_of,
 )
-from shelfcast.llm.words import Words
+from shelfcast.llm.words import Vocabulary, Words, run_hashes
 
 LEAK_FIELDS = "item_id bigint, overlap double, answer_found boolean"
 LEAK_TYPE = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "answer_found": pa.bool_()})
+ANCHOR_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,10 @@ class LeakSettings:
     or `min_overlap_with_answer` and its answer word for word; in both cases `min_words` or the
     whole item. An item without an answer has its last `closing_words` in that role.
 
-    A passage is a candidate at `candidate_share` of the cosine expected of a verbatim copy. Each
-    space is fitted on `block_passages` of the benchmark and `sample_passages` of the corpus. The
-    spaces of one pass take at most `pass_bytes`, unless a single one is larger; no result depends
-    on that limit.
+    A passage is a candidate at `candidate_share` of the cosine expected of a verbatim copy, or of
+    the unnormalised product of the item's passage with itself. Each space is fitted on
+    `block_passages` of the benchmark and `sample_passages` of the corpus. The spaces of one pass
+    take at most `pass_bytes`, unless a single one is larger; no result depends on that limit.
     """
 
     min_overlap: float = 0.7
@@ -103,11 +106,38 @@ class Item:
 
 @dataclass(frozen=True)
 class _Block:
-    """Some benchmark passages: their space, and for each its item and a candidate's least cosine."""
+    """Some benchmark passages: their space, and for each its item and its bounds in a search."""
 
     space: LatentSpace
     items: Sequence[Item]
     min_cosines: np.ndarray
+    max_norms: np.ndarray
+
+
+class _Anchors:
+    """Each item's run of words with the most weight. Any verbatim copy of the item holds it."""
+
+    def __init__(self, items: Iterable[Item], idf: np.ndarray):
+        self._items, by_width = defaultdict(list), defaultdict(list)
+        for item in items:
+            hashes, width = np.array(item.words, np.uint64), min(len(item.words), ANCHOR_WORDS)
+            offset = int(np.convolve(idf[terms_of(hashes)], np.ones(width), "valid").argmax())
+            run = run_hashes(hashes, width)[offset]
+            self._items[width, int(run)].append((item, offset))
+            by_width[width].append(run)
+        self._runs = {width: Vocabulary(np.array(runs)) for width, runs in by_width.items()}
+
+    def search(self, words: Words) -> Iterator[tuple[int, Item, int]]:
+        """The text, the item and the place in the text of every verbatim copy."""
+        for width, known in self._runs.items():
+            places, numbers = known.find(run_hashes(words.hashes, width))
+            texts = np.searchsorted(words.offsets, places, "right") - 1
+            positions, runs = places - words.offsets[texts], known.hashes[numbers]
+            for text, position, run in zip(texts.tolist(), positions.tolist(), runs.tolist()):
+                for item, offset in self._items[width, run]:
+                    start, end = position - offset, position - offset + len(item.words)
+                    if start >= 0 and words[text][start:end].tolist() == item.words:
+                        yield text, item, start
 
 
 @dataclass(frozen=True)
@@ -115,6 +145,7 @@ class _Retriever:
     """The blocks that one pass searches. They share the splitting and weighting of each text."""
 
     blocks: Sequence[_Block]
+    anchors: _Anchors
     idf: np.ndarray
     settings: LeakSettings
 
@@ -123,8 +154,10 @@ class _Retriever:
         halves, hits = Halves.of(words), defaultdict(list)
         norms = halves.norms(self.idf)
         for block in self.blocks:
-            for row, query in block.space.search(halves, norms, block.min_cosines):
+            for row, query in block.space.search(halves, norms, block.min_cosines, block.max_norms):
                 hits[halves.owners[row], block.items[query]].append(int(halves.places[row]) * HALF)
+        for text, item, place in self.anchors.search(words):
+            hits[text, item].append(place)
         found = [[] for _ in range(len(texts))]
         for (text, item), places in hits.items():
             if leak := item.check(words[text], places, self.settings):
@@ -147,7 +180,8 @@ def find_leaks(
     sample = sample_passages(texts, weights, settings.sample_passages)
     found = [small_frame(spark, [], f"doc_id bigint, text_hash bigint, {LEAK_FIELDS}")]
     for blocks in _passes(_blocks(benchmark, sample, weights, settings), settings.pass_bytes):
-        retriever = _Retriever(blocks, weights.idf, settings)
+        anchors = _Anchors({item for block in blocks for item in block.items}, weights.idf)
+        retriever = _Retriever(blocks, anchors, weights.idf, settings)
         leaks_of = batch_function(spark, retriever.leaks, f"array<struct<{LEAK_FIELDS}>>")
         leaks = texts.select("doc_id", text_hash(), leaks_of("text").alias("leaks"))
         found.append(stage(leaks.select("doc_id", "text_hash", F.inline("leaks"))))
@@ -185,7 +219,8 @@ def _blocks(
         space = LatentSpace.fit(passages, sample, weights, settings.common_terms, settings.retained)
         filled = (passages != NO_TERM).mean(axis=1)
         of_copy = np.linalg.norm(space.queries, axis=1) * np.sqrt(filled)
-        yield _Block(space, items, settings.candidate_share * of_copy)
+        max_norms = (passage_norms(passages, weights.idf) / np.sqrt(filled)).astype(np.float32)
+        yield _Block(space, items, settings.candidate_share * of_copy, max_norms)
 
 
 def _passes(blocks: Iterable[_Block], max_bytes: int) -> Iterator[list[_Block]]:

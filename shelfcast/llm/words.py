@@ -66,11 +66,7 @@ class Words:
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of `width` words in text order, and how many each text has."""
         counts = np.maximum(self.counts - width + 1, 0)
-        runs = np.zeros(max(len(self.hashes) - width + 1, 0), np.uint64)
-        for step in range(width):
-            runs *= GOLDEN
-            runs += self.hashes[step : step + len(runs)]
-        return mix(runs[ranges(self.offsets[:-1], counts)]), counts
+        return mix(run_hashes(self.hashes, width)[ranges(self.offsets[:-1], counts)]), counts
 
 
 class Vocabulary:
@@ -114,6 +110,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` words from each place at which that many are left."""
+    runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    for step in range(width):
+        runs *= GOLDEN
+        runs += hashes[step : step + len(runs)]
+    return runs
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of consecutive runs with the given lengths."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -67,6 +67,27 @@ def test_retrieval_finds_what_checking_every_pair_finds(spark):
     assert len(found) >= 0.97 * len(expected) and len(expected) >= 115
 
 
+def test_a_short_item_is_found_in_a_third_of_the_rows_and_amid_repeated_words(spark):
+    item = words(15, "shared")
+    quote, reworded = " ".join(item), " ".join([*item[:7], "other", *item[8:]])
+    texts = [f"{prose(n % 47, n)} {'' if n % 3 else quote} {prose(40, -n - 1)}" for n in range(900)]
+    # The word-repeating junk is made up for the test.
+    texts += [f"{'buy ' * n}{copy}{' buy' * 40}" for copy in (quote, reworded) for n in range(32)]
+    leaks = find_leaks(numbered(spark, texts), frame(spark, [(1, quote)], BENCHMARK))
+    expected = {n: 1.0 for n, text in enumerate(texts) if quote in text}
+    expected |= {n: 14 / 15 for n, text in enumerate(texts) if reworded in text}
+    assert by_id(leaks, "overlap") == expected
+
+
+def test_verbatim_copies_need_no_latent_hit(spark):
+    items = [" ".join(f"w{size}x{n}" for n in range(size)) for size in (1, 3, 8, 15, 70)]
+    texts = [f"{prose(7 * number, number)} {item}" for number, item in enumerate(items)]
+    docs = numbered(spark, [*texts, "w3x0 w3x1", "w3x2"])
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    leaks = find_leaks(docs, benchmark, LeakSettings(candidate_share=1e6))
+    assert sorted(leaks.drop("text_hash").collect()) == [(n, n, 1.0, True) for n in range(5)]
+
+
 def test_blocks_share_a_pass_as_far_as_their_size_allows(spark, monkeypatch):
     items = [prose(60, f"item {number}") for number in range(3)]
     docs = numbered(spark, [f"{prose(50, item)} {item}" for item in [*items, "clean"]])
