@@ -13,16 +13,15 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small, small_frame, stage, union_all
 from shelfcast.llm.alignment import common_subsequence_length
-from shelfcast.llm.batches import batch_function
+from shelfcast.llm.batches import batch_function, flat_values, list_array, struct_array
 from shelfcast.llm.corpus import text_hash, without
 from shelfcast.llm.latent import (
     HALF,
@@ -35,7 +34,7 @@ from shelfcast.llm.latent import (
     sample_passages,
     terms_of,
 )
-from shelfcast.llm.words import Vocabulary, Words, run_hashes
+from shelfcast.llm.words import Vocabulary, Words, count_up, run_hashes
 
 LEAK_FIELDS = "item_id bigint, overlap double, answer_found boolean"
 LEAK_TYPE = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "answer_found": pa.bool_()})
@@ -214,8 +213,12 @@ def drop_contaminated(
 def _blocks(
     benchmark: DataFrame, sample: DataFrame, weights: TermWeights, settings: LeakSettings
 ) -> Iterator[_Block]:
-    for block in batched(_item_passages(benchmark, settings), settings.block_passages):
-        items, passages = [item for item, _ in block], np.array([terms for _, terms in block])
+    table = _item_blocks(benchmark, settings.block_passages)
+    for number in range(table.agg(F.max("block") + 1).first()[0] or 0):
+        block = table.where(F.col("block") == number).toArrow().sort_by("first")
+        terms, counts = flat_values(block["terms"])
+        items = np.repeat(list(_items(block, settings)), counts // PASSAGE_WORDS).tolist()
+        passages = terms.reshape(-1, PASSAGE_WORDS)
         space = LatentSpace.fit(passages, sample, weights, settings.common_terms, settings.retained)
         filled = (passages != NO_TERM).mean(axis=1)
         of_copy = np.linalg.norm(space.queries, axis=1) * np.sqrt(filled)
@@ -234,15 +237,52 @@ def _passes(blocks: Iterable[_Block], max_bytes: int) -> Iterator[list[_Block]]:
         yield together
 
 
-def _item_passages(benchmark: DataFrame, settings: LeakSettings) -> Iterator[tuple]:
-    """Stream the items, each cut evenly into passages, as pairs of the item and padded terms."""
+def _item_blocks(benchmark: DataFrame, block_passages: int) -> DataFrame:
+    """Per `block` and item, its `words`, its `answer` and the `terms` of its passages in the block.
+
+    Passages are numbered in the order of the sorted items, so blocks do not depend on partitioning.
+    `first` is the number of an item's first passage.
+    """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     rows = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
-    for row in rows.orderBy(*rows.columns).toLocalIterator():
-        words = Words.of(pa.array([row.text, row.answer], pa.string()))
-        if not words.counts[0]:
-            continue
-        solution = words[1] if words.counts[1] else words[0][-settings.closing_words :]
-        item = Item(row.item_id, words[0].tolist(), solution.tolist())
-        for terms in np.array_split(terms_of(words[0]), math.ceil(words.counts[0] / PASSAGE_WORDS)):
-            yield item, np.pad(terms, (0, PASSAGE_WORDS - len(terms)), constant_values=NO_TERM)
+    cut = batch_function(rows.sparkSession, _cut, "struct<words: array<bigint>, terms: array<int>>")
+    items = rows.orderBy(*rows.columns).select(
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"), "*"
+    )
+    items = items.withColumns({"text": cut("text"), "answer": cut("answer")["words"]})
+    items = items.select("part", "place", "item_id", "text.*", "answer")
+    items = stage(items.withColumn("passages", F.expr(f"size(terms) div {PASSAGE_WORDS}")))
+
+    def passages_before(window):
+        return F.sum("passages").over(window) - F.col("passages")
+
+    parts = items.groupBy("part").agg(F.sum("passages").alias("passages"))
+    parts = parts.select("part", passages_before(Window.orderBy("part")).alias("earlier"))
+    first = F.col("earlier") + passages_before(Window.partitionBy("part").orderBy("place"))
+    items = items.where("passages > 0").join(F.broadcast(parts), "part").withColumn("first", first)
+    ends = (F.expr(f"({end}) div {block_passages}") for end in ("first", "first + passages - 1"))
+    items = items.withColumn("block", F.explode(F.sequence(*ends)))
+    offset = (F.col("block") * block_passages - F.col("first")) * PASSAGE_WORDS
+    start, end = F.greatest(offset, F.lit(0)), offset + block_passages * PASSAGE_WORDS
+    terms = F.slice("terms", (start + 1).cast("int"), (end - start).cast("int")).alias("terms")
+    return stage(items.select("block", "first", "item_id", "words", "answer", terms))
+
+
+def _cut(texts: pa.Array) -> pa.StructArray:
+    """Each text's word hashes, and its terms cut evenly into padded passages, end to end."""
+    words = Words.of(texts)
+    counts = -(-words.counts // PASSAGE_WORDS)
+    sizes, longer = np.divmod(np.repeat(words.counts, counts), np.repeat(counts, counts))
+    sizes += count_up(counts) < longer
+    terms = np.full((len(sizes), PASSAGE_WORDS), NO_TERM, np.int32)
+    terms[np.arange(PASSAGE_WORDS) < sizes[:, None]] = terms_of(words.hashes)
+    return struct_array(
+        words=list_array(words.hashes.view(np.int64), words.counts),
+        terms=list_array(terms.ravel(), counts * PASSAGE_WORDS),
+    )
+
+
+def _items(block: pa.Table, settings: LeakSettings) -> Iterator[Item]:
+    for item_id, *hashes in zip(block["item_id"].to_pylist(), block["words"], block["answer"]):
+        words, answer = (part.values.to_numpy().view(np.uint64).tolist() for part in hashes)
+        yield Item(item_id, words, answer or words[-settings.closing_words :])

@@ -101,6 +101,28 @@ def test_blocks_share_a_pass_as_far_as_their_size_allows(spark, monkeypatch):
         assert [len(call.args[0]) for call in retriever.call_args_list] == blocks_per_pass
 
 
+def test_items_are_split_into_words_only_in_tasks(spark, monkeypatch):
+    items = [prose(70, f"item {number}") for number in range(2)]
+    split, calls = Words.of.__func__, []
+    monkeypatch.setattr(Words, "of", classmethod(lambda *args: calls.append(1) or split(*args)))
+    leaks = find_leaks(numbered(spark, items), frame(spark, enumerate(items), BENCHMARK))
+    assert by_id(leaks, "item_id") == {0: 0, 1: 1} and not calls
+
+
+def test_blocks_are_full_and_hold_every_passage_once(spark):
+    items = [prose(size, size) for size in (5, 0, 33, 300, 32, 65)]
+    benchmark = frame(spark, enumerate(items), BENCHMARK).repartition(3)
+    rows = decontamination._item_blocks(benchmark, 4).orderBy("block", "first").collect()
+    found = [
+        (row.block, terms[terms != latent.NO_TERM].tolist())
+        for row in rows
+        for terms in np.reshape(row.terms, (-1, 32))
+    ]
+    whole = [latent.terms_of(Words.of(pa.array([item]))[0]) for item in items if item]
+    passages = [part for terms in whole for part in np.array_split(terms, -(-len(terms) // 32))]
+    assert found == [(number // 4, terms.tolist()) for number, terms in enumerate(passages)]
+
+
 def test_the_answer_tips_a_loose_paraphrase(spark):
     question = words(30, "question")
     loose = " ".join("other" if place % 5 in (1, 3) else w for place, w in enumerate(question))
