@@ -1,6 +1,7 @@
 """URL filtering: host and path rules first, gradient-boosted trees on lexical features for the rest.
 
-Parsing, features, training and scoring all run in the JVM. Judging needs no shuffle.
+Parsing, features, training and scoring all run in the JVM. Judging needs no shuffle while the
+suffix statistics are small enough to broadcast.
 """
 
 import string
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import stage
+from shelfcast.cluster import lookup_join, stage
 
 ALLOW, BLOCK = "allow", "block"
 # Words in host names that mark gambling, adult, pharmacy, advertising and spam sites.
@@ -74,18 +75,20 @@ class UrlModel:
     def fit(
         cls, labelled: DataFrame, max_rows: int = 50_000, rounds: int = 12, depth: int = 4
     ) -> "UrlModel":
-        """Learn from `url` and `blocked`, on at most `max_rows` distinct URLs drawn by hash.
+        """Learn from `url` and `blocked`. The block rate and suffix statistics cover all URLs.
 
-        Rows with a null are ignored, and a URL that is labelled both ways counts as blocked.
+        The trees are fitted on at most `max_rows` distinct URLs drawn by hash. Rows with a null are
+        ignored, and a URL that is labelled both ways counts as blocked.
         """
         urls = labelled.select("url", F.col("blocked").cast("int")).dropna()
-        urls = urls.groupBy("url").agg(F.max("blocked").alias("label"))
-        sample = stage(_parsed(urls.orderBy(F.xxhash64("url"), "url").limit(max_rows)))
-        count, rate = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-        suffixes = sample.unpivot("label", list(SUFFIX_KINDS), "kind", "suffix")
+        urls = stage(urls.groupBy("url").agg(F.max("blocked").alias("label")))
+        rate = urls.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+        suffixes = _parsed(urls).unpivot("label", list(SUFFIX_KINDS), "kind", "suffix")
         totals = F.count("*").alias("seen"), F.sum("label").alias("blocked")
         suffixes = stage(suffixes.groupBy("kind", "suffix").agg(*totals))
-        if not 0 < rate < 1:
+        sample = stage(_parsed(urls.orderBy(F.xxhash64("url"), "url").limit(max_rows)))
+        count, blocked = sample.agg(*totals).first()
+        if not blocked or blocked == count:
             return cls(rate, suffixes, None)
         rows = _with_features(sample, suffixes, rate, own_label=F.col("label"))
         rows = rows.select("features", "label").repartition(1 + count // TRAINING_ROWS_PER_TASK)
@@ -178,7 +181,8 @@ def _with_features(
     for kind in SUFFIX_KINDS:
         known = suffixes.where(F.col("kind") == kind)
         known = known.select(F.col("suffix").alias(kind), F.struct("seen", "blocked").alias("n"))
-        parsed = parsed.join(F.broadcast(known.withColumnRenamed("n", f"n_{kind}")), kind, "left")
+        known = known.withColumnRenamed("n", f"n_{kind}")
+        parsed = lookup_join(parsed, known, [kind], "url", "left")
         seen, blocked = (F.coalesce(f"n_{kind}.{name}", F.lit(0)) for name in ("seen", "blocked"))
         if own_label is not None:
             seen, blocked = seen - 1, blocked - own_label

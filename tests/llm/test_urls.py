@@ -56,6 +56,21 @@ def test_held_out_urls_are_judged_right_without_python(spark, model):
     assert judged.where("blocked = (verdict = 'block')").count() >= 392
 
 
+def test_suffix_statistics_cover_urls_outside_the_sample(spark):
+    rows = [(f"http://site{number % 100}.example/{number}", number % 4 == 0) for number in range(300)]
+    model = UrlModel.fit(frame(spark, rows, LABELLED), max_rows=21, rounds=1)
+    domains = model.suffixes.where("kind = 'domain'").select("seen", "blocked").collect()
+    assert sorted(domains) == [(3, 0)] * 75 + [(3, 3)] * 25 and model.block_rate == 0.25
+
+
+def test_statistics_too_large_to_broadcast_give_the_same_scores(spark, model, monkeypatch):
+    pages = frame(spark, made_up_urls(20, 3), LABELLED)
+    expected = sorted(judge_urls(pages, {}, model).select("url", "block_score").collect())
+    monkeypatch.setattr("shelfcast.cluster.BROADCAST_ROWS", 250)
+    judged = judge_urls(pages, {}, model).select("url", "block_score")
+    assert "SortMergeJoin" in physical_plan(judged) and sorted(judged.collect()) == expected
+
+
 def test_entropy(spark):
     rows = frame(spark, zip(["", "aaaa", "abab", "ab\n😀"]), "text string")
     assert [row[0] for row in rows.select(entropy(F.col("text"))).collect()] == [0, 0, 1, 2]
