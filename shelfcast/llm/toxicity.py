@@ -9,28 +9,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfcast.cluster import stage
-from shelfcast.llm.batches import batch_function, list_array
+from shelfcast.llm.batches import batch_function, flat_values, list_array
 from shelfcast.llm.corpus import labelled_texts, text_hash
 from shelfcast.llm.trees import sigmoid
-from shelfcast.llm.words import GOLDEN, LOW_BYTES, Vocabulary, Words, mix, tally
+from shelfcast.llm.words import GOLDEN, LOW_BYTES, Vocabulary, Words, mix, offsets_of, ranges, tally
 
 STEM_BYTES = 4
+# Terms whose parameters are all 0 are tried again after this many steps.
+RETRY_EVERY = 10
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`max_rows` bounds the labelled sample and `max_terms` the model.
+    """`max_rows` bounds the labelled sample. The penalties select among its terms.
 
-    A term takes part if its G statistic against the label reaches `min_evidence`. The default is
-    what chance gives one term in a thousand. Penalties are measured in the loss of one document.
+    Penalties are measured in the loss of one document. A term whose own G statistic against the
+    label is below `min_evidence` pays more: it moves only where a gradient, of its weight or of a
+    factor, shows that much evidence. The default is what chance gives one term in a thousand.
     """
 
     max_rows: int = 20_000
-    max_terms: int = 4096
     min_evidence: float = 10.83
     factors: int = 4
     steps: int = 300
@@ -53,65 +53,92 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents that `labels` marks in `toxic`. Null labels are ignored.
 
-        Spark counts and selects the sample's terms. Only their occurrences are collected.
+        Spark draws the sample and hashes its texts. Only their distinct terms are collected.
         """
         sample = labelled_texts(docs, labels, "toxic", settings.max_rows)
-        terms_of = batch_function(docs.sparkSession, _distinct_terms, "array<bigint>")
-        sample = stage(sample.select(text_hash(), "label", terms_of("text").alias("terms")))
-        texts = sample.select("text_hash", "label").toArrow().sort_by("text_hash")
-        toxic = texts["label"].to_numpy()
-        uses = sample.select("text_hash", "label", F.explode("terms").alias("term"))
-        telling = _telling_terms(uses, len(toxic), int(toxic.sum()), settings)
-        found = uses.join(F.broadcast(telling), "term").select("text_hash", "term").toArrow()
-        terms = Vocabulary(found["term"].to_numpy())
-        rows = np.searchsorted(texts["text_hash"].to_numpy(), found["text_hash"].to_numpy())
-        rows, columns, _ = tally(rows, terms.find(found["term"].to_numpy())[1])
+        terms_of = batch_function(docs.sparkSession, _distinct_terms, "array<int>")
+        sample = sample.select(text_hash(), "label", terms_of("text").alias("terms"))
+        return cls._from_terms(sample.toArrow().sort_by("text_hash"), settings)
+
+    @classmethod
+    def _from_terms(cls, texts: pa.Table, settings: ToxicitySettings) -> "ToxicityModel":
+        toxic, (hashes, counts) = texts["label"].to_numpy(), flat_values(texts["terms"])
+        hashes = hashes.view(np.uint32)
+        rows = np.repeat(np.arange(len(toxic)), counts)[hashes.argsort(kind="stable")]
+        hashes, uses = np.unique(hashes, return_counts=True)
+        evidence = _evidence(np.add.reduceat(toxic[rows], offsets_of(uses)[:-1]), uses, toxic)
+        caution = np.sqrt(settings.min_evidence) * (evidence < settings.min_evidence)
+        # A sum over n texts is at most sqrt(n) standard errors, so the other terms never leave 0.
+        movable = np.sqrt(uses) > caution
+        rows, uses, caution = rows[np.repeat(movable, uses)], uses[movable], caution[movable]
+        terms = Vocabulary(hashes[movable].astype(np.int64))
 
         start = np.random.default_rng(0).normal(0, 0.05, (settings.factors, len(terms)))
         odds = (toxic.sum() + 0.1) / (len(toxic) - toxic.sum() + 0.9)
         model = cls(terms, np.log([odds]), np.zeros(len(terms)), start)
-        model._descend(rows, columns, toxic, settings)
-        return model
+        kept = model._descend(rows, uses, caution, toxic, settings)
+        terms = Vocabulary(terms.hashes[kept])
+        return cls(terms, model.bias, model.weights[kept], model.factors[:, kept])
 
     def scores(self, texts: pa.Array) -> pa.Array:
         owners, terms = _hashed_terms(texts)
         places, numbers = self.terms.find(terms)
         rows, columns, _ = tally(owners[places], numbers)
-        return pa.array(sigmoid(self._margins(rows, columns, len(texts))[0]))
-
-    def _margins(self, rows: np.ndarray, columns: np.ndarray, count: int) -> tuple:
-        """Log odds and factor sums. All pairs add up to half of (sum squared - sum of squares)."""
-        sums = [np.bincount(rows, factor[columns], count) for factor in self.factors]
-        alone = self.weights - 0.5 * (self.factors**2).sum(axis=0)
-        together = 0.5 * sum(total**2 for total in sums)
-        return self.bias + np.bincount(rows, alone[columns], count) + together, sums
+        margins, _ = _margins(self.bias, self.weights, self.factors, rows, columns, len(texts))
+        return pa.array(sigmoid(margins))
 
-    def _descend(self, rows, columns, labels: np.ndarray, settings: ToxicitySettings) -> None:
+    def _descend(self, rows, uses, caution, labels, settings: ToxicitySettings) -> np.ndarray:
         """Minimise logistic loss in place, by proximal steps scaled to each gradient's history.
 
-        The L1 penalties set the parameters of needless terms to exactly 0, so that long texts do
-        not gather noise.
+        `rows` lists the texts of each term in turn, `uses` of them. The L1 penalties set the
+        parameters of needless terms to exactly 0, so that long texts do not gather noise. The other
+        terms are returned. Those at 0 are retried at intervals, if the errors could move them.
+
+        A term's penalties rise by `caution` standard errors of each gradient, so that the many
+        terms without a link to the label do not learn the sample by heart.
         """
         parameters = (self.bias, self.weights, self.factors)
         penalties, rates = (0.0, settings.weight_penalty, settings.factor_penalty), (0.5, 0.5, 0.1)
         histories = [np.zeros_like(values) for values in parameters]
-
-        def per_term(per_text: np.ndarray) -> np.ndarray:
-            return np.bincount(columns, per_text[rows], len(self.terms))
-
-        for _ in range(settings.steps):
-            margins, sums = self._margins(rows, columns, len(labels))
+        starts, live = offsets_of(uses)[:-1], np.arange(len(uses))
+        chance, by_frequency = np.random.default_rng(1), np.argsort(-uses, kind="stable")
+        headroom = 1 - caution / np.sqrt(uses)
+
+        for number in range(settings.steps):
+            if number % RETRY_EVERY == 0 and 2 * number < settings.steps:
+                # Factors that are all 0 give no partner a gradient, so they start again: those of the
+                # terms in use, and of twice as many of the most frequent terms each time.
+                live = np.union1d(live, by_frequency[: 2 << number // RETRY_EVERY])
+                idle = live[~self.factors[:, live].any(axis=0)]
+                self.factors[:, idle] = chance.normal(0, 0.05, (settings.factors, len(idle)))
+            texts = rows[ranges(starts[live], uses[live])]
+            columns = np.repeat(np.arange(len(live)), uses[live])
+            own = self.bias, self.weights[live], self.factors[:, live]
+            margins, sums = _margins(*own, texts, columns, len(labels))
             errors = sigmoid(margins) - labels
-            linear = per_term(errors)
-            paired = np.reshape([per_term(errors * total) for total in sums], self.factors.shape)
-            gradients = (errors.sum(), linear, paired - linear * self.factors)
-            for values, gradient, history, penalty, rate in zip(
-                parameters, gradients, histories, penalties, rates
+
+            if number % RETRY_EVERY == 0:
+                reach = np.maximum(penalties[2], penalties[1] * np.abs(sums).max(axis=0, initial=0))
+                pull = np.add.reduceat((np.abs(errors) * reach)[rows], starts) * headroom
+                live = np.union1d(live, np.flatnonzero(pull >= penalties[1] * penalties[2]))
+
+            texts, firsts = rows[ranges(starts[live], uses[live])], offsets_of(uses[live])[:-1]
+            totals, spreads = np.empty((2, 1 + len(sums), len(live)))
+            for total, spread, by in zip(totals, spreads, (1, *sums)):
+                parts = (errors * by)[texts]
+                total[:] = np.add.reduceat(parts, firsts)
+                spread[:] = caution[live] * np.sqrt(np.add.reduceat(parts**2, firsts))
+            gradients = (errors.sum(), totals[0], totals[1:] - totals[0] * self.factors[:, live])
+            raised = (0.0, penalties[1] + spreads[0], penalties[2] + spreads[1:])
+            for values, places, gradient, history, penalty, rate in zip(
+                parameters, (0, live, live), gradients, histories, raised, rates
             ):
-                history[:] = 0.97 * history + gradient**2
-                step = rate / np.sqrt(history + 1)
-                moved = values - step * gradient
-                values[:] = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+                history[..., places] = recent = 0.97 * history[..., places] + gradient**2
+                step = rate / np.sqrt(recent + 1)
+                moved = values[..., places] - step * gradient
+                values[..., places] = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+            live = live[(self.weights[live] != 0) | self.factors[:, live].any(axis=0)]
+        return live
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,6 +151,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", score("text"))
 
 
+def _margins(bias, weights, factors, rows: np.ndarray, columns: np.ndarray, count: int) -> tuple:
+    """Log odds and factor sums. All pairs add up to half of (sum squared - sum of squares)."""
+    sums = [np.bincount(rows, factor[columns], count) for factor in factors]
+    alone = weights - 0.5 * (factors**2).sum(axis=0)
+    together = 0.5 * sum(total**2 for total in sums)
+    return bias + np.bincount(rows, alone[columns], count) + together, sums
+
+
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the 32-bit hash of every word, and of the stem of every longer word."""
     words = Words.of(texts)
@@ -135,19 +170,15 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     owners, terms, _ = tally(*_hashed_terms(texts))
-    return list_array(terms, np.bincount(owners, minlength=len(texts)))
+    return list_array(terms.astype(np.uint32).view(np.int32), np.bincount(owners, minlength=len(texts)))
 
 
-def _telling_terms(uses: DataFrame, total: int, toxic: int, settings: ToxicitySettings):
-    """The terms whose presence says most about the label."""
+def _evidence(hits: np.ndarray, uses: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The G statistic of terms that stand in `uses` texts, of which `hits` are toxic."""
 
-    def likelihood(hits: Column, size: Column) -> Column:
-        hit, miss, both = (n * F.log(F.greatest(n, F.lit(1))) for n in (hits, size - hits, size))
+    def likelihood(hits, size):
+        hit, miss, both = (n * np.log(np.maximum(n, 1)) for n in (hits, size - hits, size))
         return hit + miss - both
 
-    hits, size = F.sum("label"), F.count("*")
-    apart = likelihood(hits, size) + likelihood(toxic - hits, total - size)
-    evidence = 2 * (apart - likelihood(F.lit(toxic), F.lit(total)))
-    terms = uses.groupBy("term").agg(evidence.alias("evidence"))
-    terms = terms.where(F.col("evidence") >= settings.min_evidence)
-    return terms.orderBy(F.desc("evidence"), "term").limit(settings.max_terms).select("term")
+    apart = likelihood(hits, uses) + likelihood(labels.sum() - hits, len(labels) - uses)
+    return 2 * (apart - likelihood(labels.sum(), len(labels)))

@@ -30,6 +30,16 @@ def test_an_interaction_that_no_weights_can_express_is_learned(model):
     assert [score >= 0.5 for score in scores] == [(a in GROUPS) != (b in GROUPS) for a, b in pairs]
 
 
+def test_a_group_word_without_an_effect_of_its_own_counts_in_a_pair(spark):
+    # Made-up cases in which each group is as common in clean texts as in toxic ones.
+    cases = [("zork quil", 1), ("zork jorn", 0), ("yerg quil", 0), ("yerg jorn", 1)]
+    texts = [f"{prose(15, number // 4)} {cases[number % 4][0]}" for number in range(800)]
+    labels = frame(spark, [(number, cases[number % 4][1]) for number in range(800)], LABELS)
+    model = ToxicityModel.fit(numbered(spark, texts), labels)
+    scores = model.scores(pa.array(f"{prose(30, pair)} {pair}" for pair, _ in cases)).to_pylist()
+    assert scores == pytest.approx([toxic for _, toxic in cases], abs=0.1)
+
+
 def test_both_ends_of_a_long_text_count(model):
     clean, toxic = model.scores(pa.array([LONG_TEXT, f"ZORK! {LONG_TEXT} quil"])).to_pylist()
     assert clean < 0.5 < toxic
