@@ -41,6 +41,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_through(frame: DataFrame, operator: str, metric: str = "numOutputRows") -> list[int]:
+    """Run a frame, and give a row count of each operator of this name in its final plan."""
+
+    def counts(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName() == operator else []
+        below = node.children()
+        return own + [count for n in range(below.size()) for count in counts(below.apply(n))]
+
+    frame.collect()
+    return counts(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame, and count the rows of all its shuffles."""
+    return sum(rows_through(frame, "Exchange", "shuffleRecordsWritten"))
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
