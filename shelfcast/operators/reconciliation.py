@@ -4,16 +4,17 @@ Series values x minimise the sum over all groups of (sum of x - base forecast)²
 exactly if, for each series, its groups' means of x add up to their base forecasts per series. A
 level's means are a projection, so with a level of single series this system's eigenvalues lie
 between 1 and the number of levels. Chebyshev iteration therefore solves it in a few dozen steps of
-grouped means, a number known in advance, and no matrix is ever formed.
+grouped means, a number known in advance, and no matrix is ever formed. Every step shuffles and saves
+one row per series, which has columns for each day.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import lookup_join, stage
+from shelfcast.cluster import distinct_values, lookup_join, stage
 from shelfcast.operators.hierarchy import Families, level_columns, roll_up, with_groups
 from shelfcast.operators.histories import Histories
 from shelfcast.operators.windows import WEEK
@@ -49,41 +50,64 @@ def reconcile(
     ids = level_columns(["id", *levels])
     members = with_groups(stage(series.select(ids)), levels)
     sized = stage(base.join(members.groupBy(*GROUP_KEY).agg(F.count("*").alias("n")), [*GROUP_KEY]))
-    shares = lookup_join(members, sized, GROUP_KEY, "id").groupBy(*ids, "d")
-    shares = shares.agg(F.sum(F.col("base_forecast") / F.col("n")).alias("target"))
-    state = stage(shares.withColumns({"forecast": F.lit(0.0), "step": F.lit(0.0)}))
+    days = distinct_values(base.dropna(subset="d"), "d") or [None]
+    slots = range(len(days))
+    share = F.col("base_forecast") / F.col("n")
+    shares = [F.sum(F.when(F.col("d") == days[n], share)).alias(f"share_{n}") for n in slots]
+    shares = stage(sized.groupBy(*GROUP_KEY).agg(*shares))
+    targets = lookup_join(members, shares, GROUP_KEY, "id").groupBy(*ids)
+    targets = targets.agg(*[F.sum(f"share_{n}").alias(f"target_{n}") for n in slots])
+    fixed = [*level_columns(levels), *[f"target_{n}" for n in slots]]
+    zeros = [f"0 * target_{n} as {name}_{n}" for name in ("forecast", "step") for n in slots]
+    state = stage(targets.selectExpr(*fixed, *zeros))
+    cells = state.select(level_columns(families.coarse.values())).distinct().count()
 
     low, high = len(families.single), len(levels)
     centre, radius = (high + low) / 2, (high - low) / 2
-    worst = state.groupBy("d").agg(F.expr("sqrt(count(*) * sum(target * target)) as error"))
-    reduction = max((worst.agg(F.max("error")).first()[0] or 0) / tolerance, 1)
+    errors = [f"nvl(sqrt(count(target_{n}) * sum(target_{n} * target_{n})), 0)" for n in slots]
+    reduction = max(max(state.selectExpr(*errors).first()) / tolerance, 1)
     momentum, rate, ratio = 0.0, 1 / centre, radius / centre
     for _ in range(math.ceil(math.acosh(reduction) / math.acosh(centre / radius))):
-        step = momentum * F.col("step") + rate * (F.col("target") - F.col("means"))
-        moved = _with_level_means(state, families).withColumn("step", step)
-        moved = moved.withColumn("forecast", F.col("forecast") + F.col("step"))
-        state = stage(moved.select(state.columns))
+        moved = []
+        for n in slots:
+            step = f"{momentum}D * step_{n} + {rate}D * (target_{n} - means_{n})"
+            moved += [f"forecast_{n} + ({step}) as forecast_{n}", f"{step} as step_{n}"]
+        state = stage(_with_level_means(state, families, slots, cells).selectExpr(*fixed, *moved))
         previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
         momentum, rate = previous * ratio, 2 * ratio / radius
-    coherent = sized.join(roll_up(state, ["forecast"], levels, by=["d"]), [*GROUP_KEY, "d"])
+    daily = [F.struct(F.lit(days[n]).alias("d"), F.expr(f"forecast_{n} as forecast")) for n in slots]
+    solved = state.select(*level_columns(levels), F.inline(F.array(*daily)))
+    coherent = sized.join(roll_up(solved, ["forecast"], levels, by=["d"]), [*GROUP_KEY, "d"])
     return coherent.selectExpr(*GROUP_KEY, "d", "n as n_series", "base_forecast", "forecast")
 
 
-def _with_level_means(state: DataFrame, families: Families) -> DataFrame:
-    """Add `means`, the sum over the levels of the mean forecast in the row's group."""
+def _with_level_means(state: DataFrame, families: Families, slots: range, cells: int) -> DataFrame:
+    """Add `means_<slot>`, the sum over the levels of that day's mean forecast in the row's group.
 
-    def group(level: Level):
-        return Window.partitionBy("d", *columns_of(level))
-
-    means = len(families.single) * F.col("forecast")
+    `cells` is the number of the finest groups that the coarse levels derive from.
+    """
+    terms = [[f"{len(families.single)} * forecast_{n}"] for n in slots]
     if families.coarse:
-        cell = ["d", *level_columns(families.coarse.values())]
-        cells = state.groupBy(cell).agg(F.sum("forecast").alias("total"), F.count("*").alias("n"))
-        windows = map(group, families.coarse.values())
-        coarse = sum(F.sum("total").over(window) / F.sum("n").over(window) for window in windows)
-        state = state.join(cells.repartition("d").select(*cell, coarse.alias("coarse")), cell)
-        means += F.col("coarse")
+        coarse = list(families.coarse.values())
+        series = F.xxhash64(*level_columns(families.single.values()))
+        means, state = _coarse_means(state, coarse, slots), state.withColumn("series", series)
+        state = lookup_join(state, means, level_columns(coarse), "series", table_rows=cells)
+        terms = [[*terms[n], f"coarse_{n}"] for n in slots]
     if families.items:
-        state = state.repartition("d", "item_id")
-        means += sum(F.avg("forecast").over(group(level)) for level in families.items.values())
-    return state.withColumn("means", means)
+        state = state.repartition("item_id")
+        groups = [", ".join(columns_of(level)) for level in families.items.values()]
+        for n in slots:
+            terms[n] += [f"avg(forecast_{n}) over (partition by {group})" for group in groups]
+    return state.selectExpr("*", *[f"{' + '.join(terms[n])} as means_{n}" for n in slots])
+
+
+def _coarse_means(state: DataFrame, levels: Sequence[Level], slots: range) -> DataFrame:
+    """Per finest cell of the levels, `coarse_<slot>`: the sum of its groups' mean forecasts."""
+    cell = level_columns(levels)
+    sums = [f"struct({n} as slot, sum(forecast_{n}) as total, count(forecast_{n}) as n)" for n in slots]
+    cells = state.groupBy(cell).agg(F.expr(f"array({', '.join(sums)}) as days"))
+    daily = cells.select(*cell, F.inline("days")).repartition("slot")
+    groups = [f"over (partition by slot, {', '.join(columns_of(level))})" for level in levels]
+    means = " + ".join(f"sum(total) {group} / sum(n) {group}" for group in groups)
+    wide = [F.expr(f"max(if(slot = {n}, means, null)) as coarse_{n}") for n in slots]
+    return daily.selectExpr(*cell, "slot", f"{means} as means").groupBy(cell).agg(*wide)
