@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.cluster import broadcast_if_small, small_frame
 from shelfcast.functions.days import constant, day_label, int_array
-from shelfcast.operators.histories import Histories
+from shelfcast.operators.histories import Histories, pack_runs
 from shelfcast.operators.reshape import day_strips, fail_on_repeated_day, require_days
 from shelfcast.operators.selection import on_days
 from shelfcast.schema import ID_COLUMNS, PANEL_COLUMNS, PRICE_KEY, SERIES_COLUMNS, SERIES_KEY
@@ -142,10 +142,34 @@ def extended(
     return Histories(packed, sorted({*histories.days, *days}), histories.partitions)
 
 
-def join_panel(sales: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
-    """The panel of sales that are long already. `prices` must have one row per key."""
-    dated = sales.join(broadcast_if_small(calendar), "d")
-    return dated.join(prices, list(PRICE_KEY)).selectExpr(*PANEL_COLUMNS)
+def join_panel(
+    sales: DataFrame, calendar: DataFrame, prices: DataFrame, partitions: int | None = None
+) -> DataFrame:
+    """The panel of sales that are long already. `prices` must have one row per key.
+
+    Give `partitions` for sales that lie series by series. They then meet their prices in packed
+    form, in that many tasks, and their daily rows are not shuffled.
+    """
+    days = broadcast_if_small(calendar)
+    if partitions is None or days is calendar:
+        return sales.join(days, "d").join(prices, list(PRICE_KEY)).selectExpr(*PANEL_COLUMNS)
+    weekly = (
+        prices.join(days, "wm_yr_wk", "semi")
+        .repartition(partitions, *SERIES_KEY)
+        .groupBy(*SERIES_KEY)
+        .agg(F.collect_list(F.struct("wm_yr_wk", "sell_price")).alias("listed"))
+        .selectExpr(*SERIES_KEY, "listed.wm_yr_wk as weeks", "listed.sell_price as prices")
+    )
+    return (
+        pack_runs(sales, ID_COLUMNS, ["d", "sold"])
+        .repartition(partitions, *SERIES_KEY)
+        .join(weekly.hint("merge"), list(SERIES_KEY))
+        .selectExpr(*ID_COLUMNS, "weeks", "prices", "inline(arrays_zip(d, sold))")
+        .join(days, "d")
+        .where("array_contains(weeks, wm_yr_wk)")
+        .withColumn("sell_price", F.expr("get(prices, int(array_position(weeks, wm_yr_wk)) - 1)"))
+        .selectExpr(*PANEL_COLUMNS)
+    )
 
 
 def _priced_runs(

@@ -52,7 +52,8 @@ def csv_to_panel(
 
     def build() -> DataFrame:
         sales, calendar, prices = concurrently(spark, *[part.load for part in parts])
-        return join_panel(sales, calendar.withColumn("d", day_number(F.col("d"))), prices)
+        numbered = calendar.withColumn("d", day_number(F.col("d")))
+        return join_panel(sales, numbered, prices, task_count(spark, parts[0].source.size()))
 
     return workspace.materialize(DELIVERED_PANEL, [part.signature for part in parts], build)
 

@@ -5,6 +5,8 @@ import pytest
 from shelfcast.operators import refresh
 from shelfcast.operators.features import global_feature_rows
 from shelfcast.operators.histories import Histories
+from shelfcast.operators.panel import join_panel
+from shelfcast.schema import CALENDAR_COLUMNS, HIERARCHY_COLUMNS
 from tests.support import assert_same_rows, shuffled_rows
 
 DAYS = range(1, 1003)
@@ -32,3 +34,19 @@ def test_changed_features_shuffle_no_saved_daily_rows(spark, long):
     expected = global_feature_rows(Histories.from_rows(merged, ids=["id"], days=DAYS))
     assert_same_rows(rows, expected.where("d >= map('1', 200, '2', 700, '3', 900, 'new', 0)[id]"))
     assert shuffled_rows(rows) < 100
+
+
+def test_long_sales_meet_their_prices_in_packed_form(spark, long):
+    ids = ["0 as constant_id", *[f"id as {name}" for name in HIERARCHY_COLUMNS]]
+    sales = long.selectExpr("id", *ids, "d", "sold")
+    fields = [f"id div 14 as {name}" for name in CALENDAR_COLUMNS]
+    calendar = spark.range(5, 990).selectExpr("int(id) as d", *fields)
+    prices = spark.range(700).where("id % 13 != 0").selectExpr(
+        "string(id % 9) as store_id",
+        "string(id % 9) as item_id",
+        "id div 9 as wm_yr_wk",
+        "double(nullif(id % 17, 0)) as sell_price",
+    )
+    panel = join_panel(sales, calendar, prices, partitions=2)
+    assert_same_rows(panel, join_panel(sales, calendar, prices))
+    assert shuffled_rows(panel) < 1000
