@@ -50,3 +50,15 @@ def test_long_sales_meet_their_prices_in_packed_form(spark, long):
     panel = join_panel(sales, calendar, prices, partitions=2)
     assert_same_rows(panel, join_panel(sales, calendar, prices))
     assert shuffled_rows(panel) < 1000
+
+
+def test_runs_are_packed_before_the_shuffle_and_their_order_does_not_matter(long):
+    def packed(rows, **options):
+        return Histories.from_rows(rows, ids=["id"], days=DAYS, **options).series
+
+    expected = sorted(packed(long).collect())
+    for rows in (long, long.orderBy("sold")):
+        assert sorted(packed(rows, in_runs=True).collect()) == expected
+    assert shuffled_rows(packed(long, in_runs=True)) < 20
+    with pytest.raises(Exception, match="a day comes twice"):
+        packed(long.union(long.limit(1)), in_runs=True).collect()
