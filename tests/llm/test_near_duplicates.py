@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -13,6 +14,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfcast.llm.order_minhash import OrderMinHash
 from tests.llm.texts import LONG_TEXT, by_id, edited, frame, numbered, words
+from tests.support import rows_through, shuffled_rows
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=25).map(np.array)
 
@@ -82,6 +84,22 @@ def test_split_neighbourhoods_lose_no_link(spark, monkeypatch):
     assert by_id(found, "class_id") == brute_force_classes(texts)
 
 
+def test_shared_shingles_are_counted_exactly_without_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    draw, rows, held = random.Random(0), [], {}
+    for node in range(400):
+        label = node % 2 if node < 300 else node
+        passage = range(50 * min(label, 2), 50 * min(label, 2) + 80)
+        rows.append((node, label, [*passage, *draw.sample(range(-900, 0), 4)]))
+        held.setdefault(label, set()).update(rows[-1][2])
+    holders = Counter(shingle for own in held.values() for shingle in own)
+    table = frame(spark, rows, "node bigint, label bigint, shingles array<bigint>")
+    shared = near_duplicates._shared_shingles(table)
+    expected = {label: sum(holders[shingle] > 1 for shingle in own) for label, own in held.items()}
+    assert dict(shared.collect()) == expected
+    assert not rows_through(shared, "Generate") and shuffled_rows(shared) < 5 * len(rows)
+
+
 def test_odd_rows(spark, odd_docs):
     extra = [(9, "ONE!"), (10, " ".join(edited(LONG_TEXT.split(), 300, 0))), (11, "?"), (None, "one")]
     docs = odd_docs.unionByName(frame(spark, extra), allowMissingColumns=True)
