@@ -33,6 +33,13 @@ def nested(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, nullable(values.ravel()))
 
 
+def places_on(axis: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Where each of the days lies on a sorted `axis` that has them all."""
+    if len(axis) and axis[-1] - axis[0] == len(axis) - 1:
+        return days - axis[0]
+    return axis.searchsorted(days)
+
+
 class SeriesBatch:
     """Some series laid end to end, so that one array operation serves them all.
 
@@ -92,7 +99,7 @@ class SeriesBatch:
 
     def slots(self, axis: np.ndarray) -> np.ndarray:
         """Each entry's place in a matrix with a row per series and a column per day of `axis`."""
-        return self.owner * len(axis) + axis.searchsorted(self.columns["d"].flatten())
+        return self.owner * len(axis) + places_on(axis, np.asarray(self.columns["d"].flatten()))
 
     def on_axis(self, axis: np.ndarray, *measures) -> np.ndarray:
         """The measures by series, measure and day of `axis`. Nulls and absent days become 0."""

@@ -5,18 +5,21 @@ three families instead. A level of single series needs no sum. The item levels a
 shuffle of the packed series by item. All others derive from one small table of their finest cells,
 such as store by department by day, which every task adds up before the shuffle.
 
-The aggregates work on strips of neighbouring days, with a column per day. A group's key is then
-hashed, stored and shuffled once per strip instead of once per day.
+Daily totals are aggregated on strips of neighbouring days, with a column per day. A group's key is
+then hashed, stored and shuffled once per strip instead of once per day. Packed totals stay packed
+throughout: Spark brings a group's rows together, and the task adds up their arrays.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfcast.cluster import union_all
+from shelfcast.functions.sums import sum_neighbours
 from shelfcast.operators.histories import Histories
 from shelfcast.schema import GROUP_KEY, LEVELS, SERIES_KEY, Level, columns_of
 
@@ -101,26 +104,44 @@ def group_histories(
 def family_histories(
     histories: Histories, measures: Sequence[str], family: Mapping[int, Level]
 ) -> DataFrame:
-    """The packed rows of `group_histories` for one of the summed families."""
-    totals = _family_totals(histories, measures, family)
-    if "item_id" not in totals.columns:
-        totals = totals.repartition(histories.partitions, *GROUP_KEY)
-    keys = [name for name in ("item_id", *GROUP_KEY) if name in totals.columns]
-    days = totals.selectExpr(*keys, "strip", f"{_strip_days(measures)} as days")
-    ordered = "flatten(sort_array(collect_list(struct(strip, days))).days)"
-    packed = days.groupBy(*keys).agg(F.expr(f"filter({ordered}, day -> day.n_series > 0) as entries"))
-    return packed.select(*GROUP_KEY, *[f"entries.{name}" for name in ("d", *measures)])
+    """The packed rows of `group_histories` for one of the summed families.
+
+    Coarse groups are summed before each shuffle too, so that a task sends one row for each at most.
+    """
+    axis, tasks = np.array(histories.days, np.int32), histories.partitions
+    sums = [f"{name} array<{'bigint' if _is_whole(histories, name) else 'double'}>" for name in measures]
+
+    def in_each_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        fields = [*map(" ".join, rows.select(*keys).dtypes), "d array<int>", *sums]
+        ordered = rows.select(*keys, "d", *measures).sortWithinPartitions(*keys)
+        return ordered.mapInArrow(
+            lambda batches: sum_neighbours(batches, keys, measures, axis), ", ".join(fields)
+        )
+
+    def overall(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return in_each_task(in_each_task(rows, keys).repartition(tasks, *keys), keys)
+
+    cell = level_columns(family.values())
+    series = histories.series.select(*cell, "d", *measures)
+    if "item_id" in cell:
+        return in_each_task(with_groups(series.repartition(tasks, "item_id"), family), GROUP_KEY)
+    cells = overall(series, cell) if len(family) > 1 else series
+    return overall(with_groups(cells, family), GROUP_KEY)
 
 
 def own_sums(histories: Histories, measures: Sequence[str]) -> list[str]:
     """The SQL for a series' arrays as the sums of a group that has no other series."""
     sums = []
     for name in measures:
-        whole = isinstance(histories.series.schema[name].dataType.elementType, IntegralType)
+        whole = _is_whole(histories, name)
         sums.append(f"transform({name}, value -> nvl(value, {'0L' if whole else '0D'})) as {name}")
     return sums
 
 
+def _is_whole(histories: Histories, measure: str) -> bool:
+    return isinstance(histories.series.schema[measure].dataType.elementType, IntegralType)
+
+
 def _as_groups(histories: Histories, measures: Sequence[str], family: Mapping[int, Level]):
     ones = "array_repeat(1L, size(d)) as n_series"
     groups = with_groups(histories.series, family)

@@ -8,6 +8,7 @@ import pytest
 from shelfcast.cluster import small_frame
 from shelfcast.operators.hierarchy import daily_totals, group_histories
 from shelfcast.operators.histories import Histories
+from tests.support import assert_same_rows, shuffled_rows
 
 DAYS = [*range(1, 35), 64, 999_999_992, 999_999_999]
 LEVELS = [("store_id",), ("item_id",), ("store_id", "item_id")]
@@ -49,3 +50,19 @@ def test_packed_groups_keep_their_days_in_order_and_may_have_none(histories, exp
     found = [(*group[:2], *entry) for group in groups for entry in zip(group.d, group.sold)]
     assert found == [(*row[:3], row[4]) for row in expected]
     assert [g.group_key for g in groups if not g.d] == ["shut", "unsold", "s0/i0", "shut/unsold"]
+
+
+def test_large_groups_are_summed_without_shuffling_their_days(spark):
+    series = spark.range(0, 300, 1, 3).selectExpr(
+        "string(nullif(id % 3, 2)) as store_id",
+        "string(id % 2) as item_id",
+        "int(id % 4) as cat_id",
+        "sequence(1 + int(id % 5), 900, 1 + int(id % 3)) as d",
+        "transform(d, day -> if(day % 9 = 0, null, hash(id, day))) as sold",
+        "transform(d, day -> if(day = 7, double('nan'), id / day)) as sell_price",
+    )
+    histories, measures = Histories(series, range(1, 901), 2), ["sold", "sell_price"]
+    levels = ["store_id", "cat_id", "item_id"]
+    groups = group_histories(histories, measures, levels)
+    assert_same_rows(groups.rows(), daily_totals(histories, measures, levels).drop("n_series"))
+    assert shuffled_rows(groups.series) < 400
