@@ -1,5 +1,6 @@
 """Forecasts as they are exchanged: one wide row per forecaster and series."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -60,7 +61,9 @@ class Forecasts:
 def seasonal_naive(histories: Histories, days: Sequence[int], lag: int = HORIZON) -> Forecasts:
     """The benchmark forecast: every row repeats the sales of `lag` rows earlier."""
     lagged = histories.series.selectExpr("*", f"array_repeat(null, {lag}) || sold as forecast")
-    return Forecasts.from_rows(histories.with_series(lagged).rows(), days, "benchmark")
+    later_days = len(histories.days) - bisect_left(histories.days, min(days, default=0))
+    wanted = histories.with_series(lagged).skip(F.expr(f"greatest(size(d) - {later_days}, 0)"))
+    return Forecasts.from_rows(wanted.rows(), days, "benchmark")
 
 
 def splice_forecasts(history: DataFrame, forecasts: Forecasts, cutoff: int) -> DataFrame:
