@@ -39,6 +39,12 @@ def nested(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, nullable(values.ravel()))
 
 
+def near(marked: np.ndarray, before: int, after: int) -> np.ndarray:
+    """Which entries lie at most `before` places before a marked one, or `after` places after it."""
+    counts, width = np.pad(marked, (after + 1, before)).cumsum(), before + after + 1
+    return counts[width:] > counts[:-width]
+
+
 def places_on(axis: np.ndarray, days: np.ndarray) -> np.ndarray:
     """Where each of the days lies on a sorted `axis` that has them all."""
     if len(axis) and axis[-1] - axis[0] == len(axis) - 1:

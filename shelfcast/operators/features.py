@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import SeriesBatch
 from shelfcast.functions.calendar import NO_EVENT, date_parts, has_event
 from shelfcast.operators.histories import Histories, first_sale, first_sale_position
 from shelfcast.operators.selection import complete, drawn
@@ -137,22 +139,24 @@ def direct_training_rows(
     'train'.
     """
     targets = horizon_target_set("sold", horizon)
-    all_targets = {"all_targets": Rolling("sold", horizon, 1 - horizon, "count")}
-    rows = training_view(histories, cutoff).feature_rows(
-        DIRECT_FEATURES | targets | all_targets,
-        [*SERIES_COLUMNS, "d", "sell_price"],
-        range(cutoff - DIRECT_HISTORY_DAYS, cutoff + 1),
-    )
+    all_targets = Rolling("sold", horizon, 1 - horizon, "count")
+
+    def is_origin(series: SeriesBatch) -> np.ndarray:
+        day = series.values("d")
+        usable = (day == cutoff) | ~np.isnan(all_targets.evaluate(series))
+        for feature in (Lag("sell_price", 0), *DIRECT_FEATURES.values()):
+            usable &= ~np.isnan(feature.evaluate(series))
+        return usable & (day >= cutoff - DIRECT_HISTORY_DAYS) & (day <= cutoff)
+
+    view, keep = training_view(histories, cutoff), [*SERIES_COLUMNS, "d", "sell_price"]
+    rows = view.shifted_rows(DIRECT_FEATURES | targets, keep, is_origin)
     subset = (
         F.when(F.col("d") == cutoff, "forecast")
         .when(F.col("d") > cutoff - 2 * horizon, "valid")
         .otherwise("train")
     )
-    return (
-        histories.dated(rows, calendar)
-        .where(complete(DIRECT_NUMBERS) & ((F.col("d") == cutoff) | complete(all_targets)))
-        .select("id", "d", *DIRECT_CATEGORIES, *DIRECT_NUMBERS, *targets, subset.alias("subset"))
-    )
+    columns = [*ROW_KEY, *DIRECT_CATEGORIES, *DIRECT_NUMBERS, *targets]
+    return histories.dated(rows, calendar).select(*columns, subset.alias("subset"))
 
 
 def recursive_feature_rows(

@@ -12,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from shelfcast.cluster import checkpoint, distinct_values
-from shelfcast.functions.arrays import SeriesBatch, chunks, nullable
+from shelfcast.functions.arrays import SeriesBatch, chunks, near, nested, nullable
 from shelfcast.operators.reshape import fail_on_repeated_day
 from shelfcast.operators.selection import on_days
-from shelfcast.operators.windows import DayValue, Feature
+from shelfcast.operators.windows import DayValue, Difference, Feature, Lag, Rolling
 from shelfcast.schema import ID_COLUMNS, ROW_KEY
 
 
@@ -164,6 +164,66 @@ class Histories:
         inputs = dict.fromkeys(["d", *keep, *(feature.column for feature in features.values())])
         return self.series.selectExpr(*inputs), unpack
 
+    def shifted_rows(
+        self,
+        features: Mapping[str, Lag | Difference | Rolling],
+        keep: Sequence[str],
+        wanted: Callable[[SeriesBatch], np.ndarray],
+    ) -> DataFrame:
+        """The `feature_rows` that `wanted` marks, for features of which many differ only in shift.
+
+        Python hands over one array for all shifts of a feature, and Spark looks each of them up in
+        it. That takes a fraction of the time that a value needs on its way through Arrow. `wanted`
+        sees the columns that are kept or that a feature reads.
+        """
+        lists, sources, ahead, late = self.arrays, {}, {}, {}
+        picked = [f"get({name}, _row) as {name}" if name in lists else name for name in keep]
+        for name, feature in features.items():
+            source = sources.setdefault(feature.unshifted, f"_source_{len(sources)}")
+            if feature.shift >= 0:
+                picked.append(f"get({source}, _row - {feature.shift}) as {name}")
+            else:
+                ahead[source] = max(ahead.get(source, 0), 1 - feature.shift)
+                late[name] = f"get({source}, {-feature.shift}) as {name}"
+        picked += [f"slice({source}, _row + 1, {size}) as {source}" for source, size in ahead.items()]
+        shifts = [0, *(feature.shift for feature in features.values())]
+        arrays = {source: feature for feature, source in sources.items()}
+        packed = self._stretches(arrays, keep, wanted, max(shifts), -min(shifts))
+        rows = packed.withColumn("_row", F.explode("_rows")).selectExpr(*picked)
+        # The JVM does not compile a method with all lookups. A coalesce parts them into two.
+        return rows.coalesce(self.partitions).selectExpr(*keep, *(late.get(n, n) for n in features))
+
+    def _stretches(
+        self,
+        features: Mapping[str, Feature],
+        keep: Sequence[str],
+        wanted: Callable[[SeriesBatch], np.ndarray],
+        before: int,
+        after: int,
+    ) -> DataFrame:
+        """Packed features from `before` the wanted entries to `after` them, which lie at `_rows`."""
+        lists = self.arrays
+
+        def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                series = SeriesBatch.of(chunk)
+                marked = wanted(series)
+                entries = np.flatnonzero(near(marked, before, after))
+                owners, rows = series.owner[entries], np.flatnonzero(marked[entries])
+                starts = owners.searchsorted(np.arange(len(chunk) + 1)).astype(np.int32)
+                counts = np.bincount(owners[rows], minlength=len(chunk))
+                flat = {n: chunk[n].flatten().take(entries) for n in keep if n in lists}
+                flat |= {n: nullable(f.evaluate(series)[entries]) for n, f in features.items()}
+                cut = {name: pa.ListArray.from_arrays(starts, flat[name]) for name in flat}
+                places = nested((rows - starts[owners[rows]]).astype(np.int32), counts)
+                yield pa.record_batch({name: chunk[name] for name in keep} | cut | {"_rows": places})
+
+        inputs = dict.fromkeys(["d", *keep, *(feature.column for feature in features.values())])
+        added = [StructField(name, ArrayType(DoubleType())) for name in features]
+        output = StructType([*(self.series.schema[name] for name in keep), *added])
+        output = output.add("_rows", ArrayType(IntegerType())).toNullable()
+        return self.series.select(*inputs).mapInArrow(compute, output)
+
     def day_values(self, calendar: DataFrame) -> dict[str, Feature]:
         """The numeric columns of a table with one row per day, as features."""
         numbers = [f"double({name}) as {name}" for name in calendar.columns]

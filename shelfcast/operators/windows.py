@@ -1,10 +1,11 @@
 """Lags, differences and rolling statistics along a series.
 
 Positions count rows, so missing days are stepped over, and a feature is null unless every value it
-needs exists. `reach` says how many rows back the earliest of those values lies.
+needs exists. `reach` says how many rows back the earliest of those values lies. A feature with an
+`unshifted` form equals that form as it was `shift` rows earlier.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -33,6 +34,14 @@ class Lag:
     def reach(self) -> int:
         return self.rows
 
+    @property
+    def shift(self) -> int:
+        return self.rows
+
+    @property
+    def unshifted(self) -> "Lag":
+        return replace(self, rows=0)
+
     def evaluate(self, series: SeriesBatch) -> np.ndarray:
         return series.shifted(series.values(self.column), self.rows)
 
@@ -49,6 +58,10 @@ class Difference:
     def reach(self) -> int:
         return self.shift + self.rows
 
+    @property
+    def unshifted(self) -> "Difference":
+        return replace(self, shift=0)
+
     def evaluate(self, series: SeriesBatch) -> np.ndarray:
         values = series.values(self.column)
         return series.shifted(values, self.shift) - series.shifted(values, self.reach)
@@ -73,6 +86,10 @@ class Rolling:
     def reach(self) -> int:
         return self.shift + self.rows - 1
 
+    @property
+    def unshifted(self) -> "Rolling":
+        return replace(self, shift=0)
+
     def evaluate(self, series: SeriesBatch) -> np.ndarray:
         return series.shifted(series.trailing(self.column, self.rows, self.statistic), self.shift)
 

@@ -1,10 +1,20 @@
 """The per-horizon training rows of a series that sells as many units as the day's number."""
 
+import re
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import DIRECT_CATEGORIES, direct_training_rows
 from shelfcast.operators.histories import Histories
+from shelfcast.operators.windows import Difference, Lag, Rolling
+from shelfcast.plans.features import direct_training_set
 from shelfcast.schema import ID_COLUMNS
+from tests.support import assert_same_rows
+
+# The JVM interprets a method with more bytes than this.
+COMPILED_BYTES = 8000
 
 
 def test_origins_need_half_a_year_behind_them_and_all_targets_before_the_cutoff(spark):
@@ -21,3 +31,28 @@ def test_origins_need_half_a_year_behind_them_and_all_targets_before_the_cutoff(
     first = rows[197]
     assert (first.sold_previous_7, first.sold_mean_182_14, first.price_diff_28_0) == (189, 91.5, 7)
     assert (first.target_0, rows[272].target_27, rows[300].target_0) == (197, 299, None)
+
+
+@pytest.mark.parametrize("days", [[], [1], [12, 13, 38], list(range(50))])
+def test_looked_up_shifts_equal_computed_ones_at_gaps_nulls_and_ends(spark, days):
+    series = spark.range(0, 90, 1, 2).selectExpr(
+        "string(id) as id",
+        "filter(sequence(0, int(id % 45)), day -> day > 0 and pmod(hash(id, day), 9) > 0) as d",
+        "transform(d, day -> nullif(pmod(hash(day, id), 11), 3)) as sold",
+    )
+    features = {f"lag_{rows + 4}": Lag("sold", rows) for rows in range(-4, 4)}
+    features |= {f"mean_{shift + 2}": Rolling("sold", 3, shift) for shift in (-2, 0, 6)}
+    features |= {f"change_{shift}": Difference("sold", 2, shift) for shift in (0, 5)}
+    histories, keep = Histories(series, range(1, 45), 2), ["id", "d", "sold"]
+    found = histories.shifted_rows(features, keep, lambda batch: np.isin(batch.values("d"), days))
+    assert_same_rows(found, histories.feature_rows(features, keep).where(F.col("d").isin(days)))
+
+
+def test_daily_rows_are_made_by_compiled_spark_code_and_not_sent_from_python(spark, sample_dir, capsys):
+    rows = direct_training_set(spark, sample_dir)
+    assert rows.collect()
+    rows.explain("codegen")
+    plan = capsys.readouterr().out
+    from_python = re.search("MapInArrow.*", plan).group()
+    assert "target_27" not in from_python and "sold_mean_3_14" not in from_python
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < COMPILED_BYTES
